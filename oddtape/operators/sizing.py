@@ -1,0 +1,50 @@
+"""Joins that broadcast a side only after counting it."""
+
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from oddtape.sources.scratch import checkpoint
+
+# The session setting that limits a broadcast, in rows of a few keys and numbers.
+BROADCAST_ROWS_SETTING = "spark.oddtape.maxBroadcastRows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows, with their count and other aggregates taken in the same pass."""
+
+    rows: DataFrame
+    count: int
+    metrics: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+        return self.count <= int(limit or _DEFAULT_BROADCAST_ROWS)
+
+    def as_join_side(self, derived: DataFrame | None = None) -> DataFrame:
+        """These rows, or `derived` ones that are no more numerous, ready for a join.
+
+        They are broadcast if they are few. Otherwise the join shuffles, and adaptive execution
+        splits its hot keys.
+        """
+        side = self.rows if derived is None else derived
+        return F.broadcast(side) if self.is_small else side
+
+
+def measure(rows: DataFrame, *metrics: str) -> Measured:
+    """Compute `rows` once, counting them and evaluating the named SQL aggregates on the way."""
+    observation = Observation()
+    aggregates = map(F.expr, ("count(1) AS _count", *metrics))
+    stored = checkpoint(rows.observe(observation, *aggregates))
+    observed = dict(observation.get)
+    return Measured(stored, observed.pop("_count"), observed)
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """Compute a summary table once and prepare it for joining onto the rows it describes."""
+    return measure(rows).as_join_side()

@@ -1,0 +1,35 @@
+"""The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a mounted disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = str(location).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match `pattern`."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._new_path(self.path(pattern))) or []
+        paths = (matches[i].getPath().toString() for i in range(len(matches)))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def touch(self, name: str) -> None:
+        """Create an empty marker file, which either exists in full or not at all."""
+        self._files.create(self._new_path(self.path(name)), False).close()
+
+    def make_temporary(self, name: str) -> str:
+        """Create a new subfolder that is removed when the application ends."""
+        path = self._new_path(self.path(name))
+        if self._files.exists(path):
+            raise FileExistsError(self.path(name))
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+        return self.path(name)

@@ -1,0 +1,51 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddtape.errors import PipelineError
+from oddtape.sources.files import Folder
+
+_SETTING = "spark.checkpoint.dir"
+_own_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise PipelineError(f"set {_SETTING} to a folder that all executors share")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="oddtape-")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).make_temporary(f"oddtape-{uuid4().hex}")
+    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet. For large results that later steps scan by column."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint. Cheaper than Parquet for small results."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
