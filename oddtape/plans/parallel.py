@@ -1,0 +1,17 @@
+"""Run independent jobs of one application side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Return the jobs' results in order. All of them run to their end, even if one fails."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
