@@ -13,7 +13,7 @@ from oddtape.plans import bronze, gold, silver
 from oddtape.plans.parallel import side_by_side
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
 from oddtape.sources.files import Folder
-from oddtape.sources.inputs import read_input
+from oddtape.sources.inputs import read_input, read_ticker_lists
 from oddtape.sources.store import Store
 from oddtape.tables import Table
 
@@ -57,16 +57,21 @@ class Journal:
 
 
 def nightly_stages(
-    store: Store, source: str, settings: ForestSettings = DEFAULT_FOREST, window: int = WINDOW
+    store: Store,
+    source: str,
+    settings: ForestSettings = DEFAULT_FOREST,
+    window: int = WINDOW,
+    ticker_files: str | None = None,
 ) -> list[Stage]:
     """The five stages. Each attempt reads `source` anew, so a retry sees files that came late."""
     read = partial(read_input, store.spark, source)
+    read_lists = partial(read_ticker_lists, store.spark, source, ticker_files)
 
     def load_json_feed() -> None:
-        bronze.ingest_json_feed(store, read(tables.TICKER_LISTS), read(tables.FEED_RESPONSES))
+        bronze.ingest_json_feed(store, read_lists(), read(tables.FEED_RESPONSES))
 
     def load_wide_feed() -> None:
-        bronze.ingest_wide_feed(store, read(tables.TICKER_LISTS), read(tables.PANEL_DOWNLOADS))
+        bronze.ingest_wide_feed(store, read_lists(), read(tables.PANEL_DOWNLOADS))
 
     build_features = partial(gold.features_from_silver, store, window=window)
     return [

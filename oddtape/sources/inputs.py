@@ -61,8 +61,10 @@ def _read_with_drift(spark: SparkSession, source: str, table: Table) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON configuration files in the shape of the `ticker_lists` table."""
-    return spark.read.text(path, wholetext=True).selectExpr(
+def read_ticker_lists(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
+    """Read the `ticker_lists` table, or the JSON configuration `files` in the same shape."""
+    if files is None:
+        return read_input(spark, source, tables.TICKER_LISTS)
+    return spark.read.text(files, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS list_id", "value AS payload"
     )

@@ -11,6 +11,8 @@ change. A table has one writer at a time. Nothing is deleted, because readers ma
 it; `obsolete` lists the folders that can go.
 """
 
+import posixpath
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -53,7 +55,7 @@ class Warehouse:
         return self.root.path(_folder(table))
 
     def exists(self, table: Table) -> bool:
-        return bool(self._live_versions(table))
+        return bool(self._live_versions(_folder(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
@@ -68,7 +70,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, *, require_rows: bool = False) -> None:
         """Make `rows` the table's only content; with `require_rows`, only if there are any."""
-        version = _next_version(table, self._live_versions(table), _FULL)
+        version = _next_version(table, self._live_versions(_folder(table)), _FULL)
         writer = _sorted(table, rows.selectExpr(*table.columns)).write
         writer.parquet(self.root.path(version.folder), partitionBy=list(table.partition_by))
         if require_rows and self._scan(table.schema, version).isEmpty():
@@ -94,26 +96,29 @@ class Warehouse:
         if len(live) >= self.max_changes:
             self.replace(table, self.read(table))
 
-    def obsolete(self, table: Table) -> list[str]:
-        """Paths of replaced and abandoned writes, which no new reader will open."""
-        live = self._required_versions(table)
-        written = map(_parse_version, self.root.glob(f"{_folder(table)}/*-*-*"))
-        return [
-            self.root.path(version.folder)
-            for version in written
-            if version not in live and version.number <= live[-1].number
-        ]
-
-    def _live_versions(self, table: Table) -> list[_Version]:
+    def obsolete(self) -> list[str]:
+        """Paths of all replaced and abandoned writes, which no new reader will open."""
+        paths = []
+        written = self.root.glob(f"*/*/*-{{{_FULL},{_CHANGES}}}-*")
+        for table_folder, folders in groupby(written, posixpath.dirname):
+            live = self._live_versions(table_folder)
+            paths += [
+                self.root.path(version.folder)
+                for version in map(_parse_version, folders)
+                if live and version not in live and version.number <= live[-1].number
+            ]
+        return paths
+
+    def _live_versions(self, table_folder: str) -> list[_Version]:
         """The newest committed full version, followed by the committed changes to it."""
         live: list[_Version] = []
-        for marker in self.root.glob(f"{_folder(table)}/*/{_MARKER}"):
+        for marker in self.root.glob(f"{table_folder}/*/{_MARKER}"):
             version = _parse_version(marker.removesuffix(f"/{_MARKER}"))
             live = [version] if version.kind == _FULL else [*live, version]
         return live
 
     def _required_versions(self, table: Table) -> list[_Version]:
-        live = self._live_versions(table)
+        live = self._live_versions(_folder(table))
         if not live:
             raise MissingTableError(f"{table.name} has not been written to {self.root.location}")
         return live
@@ -136,7 +141,7 @@ def _next_version(table: Table, live: list[_Version], kind: str) -> _Version:
 
 
 def _parse_version(folder: str) -> _Version:
-    number, kind, _ = folder.rpartition("/")[2].split("-")
+    number, kind, _ = posixpath.basename(folder).split("-")
     return _Version(int(number), kind, folder)
 
 
