@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import accumulate
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 
 CLIPPED = pa.schema(
@@ -29,12 +30,13 @@ def clip_histogram(day: pa.Table, deviations: int) -> pa.Table:
     When a step drops nothing the day is `settled` and gets its statistics. When a step would
     split a bucket the day only gets that step's bounds, `lowest` and `highest`.
     """
-    buckets = day.sort_by("low").to_pylist()
-    lows, highs = ([bucket[end] for bucket in buckets] for end in ("low", "high"))
-    running = [list(accumulate(part, initial=0)) for part in zip(*map(_moments, buckets))]
-    result = {"market": buckets[0]["market"], "date": buckets[0]["date"], "steps": 0}
-    result["return_count"] = running[0][-1]
-    start, stop = 0, len(buckets)
+    day = day.sort_by("low")
+    lows, highs, counts = (_whole_numbers(day[name]) for name in ("low", "high", "returns"))
+    sums = _power_sums(day["total"], counts, lows, 1), _power_sums(day["squares"], counts, lows, 2)
+    running = [list(accumulate(part, initial=0)) for part in (counts, *sums)]
+    result = {name: day[name][0].as_py() for name in ("market", "date")}
+    result.update(return_count=sum(counts), steps=0)
+    start, stop = 0, len(day)
     while True:
         count, total, squares = (part[stop] - part[start] for part in running)
         spread = max(count * squares - total * total, 0)
@@ -54,13 +56,13 @@ def clip_histogram(day: pa.Table, deviations: int) -> pa.Table:
     return pa.Table.from_pylist([result], CLIPPED)
 
 
-def _moments(bucket: dict) -> tuple[int, int, int]:
-    """A bucket's count, sum and sum of squares."""
-    count, low = bucket["return_count"], int(bucket["low"])
-    if bucket["low"] == bucket["high"]:
-        return count, count * low, count * low * low
-    return (
-        count,
-        int(bucket["exact_sum"]) + int(bucket["outsized_sum"]),
-        int(bucket["exact_squares"]) + int(bucket["outsized_squares"]),
-    )
+def _whole_numbers(column: pa.ChunkedArray) -> list[int]:
+    return list(map(int, np.nan_to_num(column.to_numpy()).tolist()))
+
+
+def _power_sums(stated: pa.ChunkedArray, counts: list[int], values: list[int], power: int) -> list:
+    """Each bucket's sum of powers. A bucket of one value states none, as that could overflow."""
+    return [
+        count * value**power if known is None else int(known)
+        for known, count, value in zip(stated.to_pylist(), counts, values)
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from oddtape.functions.expressions import summarize
 from oddtape.functions.numeric import log_bucket
 from oddtape.kernels.sigma_clip import CLIPPED, clip_histogram
-from oddtape.operators.peers import MOMENTS, with_points
+from oddtape.operators.peers import with_points
 from oddtape.operators.sizing import measure
 from oddtape.sources.scratch import materialize
 from oddtape.tables import MARKET_DAY
@@ -30,11 +30,13 @@ def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
     remaining, scans = values, []
     while True:
         histograms = summarize(
-            remaining.selectExpr("*", f"{log_bucket('points')} AS bucket"),
+            remaining.selectExpr("*", f"IF(outsized = 0, {log_bucket('points')}, points) AS bucket"),
             [*MARKET_DAY, "bucket"],
             "min(points) AS low",
             "max(points) AS high",
-            *MOMENTS,
+            "count(1) AS returns",
+            "IF(min(points) < max(points), sum(exact), NULL) AS total",
+            "IF(min(points) < max(points), sum(exact * exact), NULL) AS squares",
         )
         clipped = measure(
             histograms.groupBy(*MARKET_DAY).applyInArrow(

@@ -18,7 +18,7 @@ from oddtape.tables import MARKET_DAY
 _OUTSIZED = "1e12"
 
 # Aggregates over the columns that `with_points` adds.
-MOMENTS = (
+_MOMENTS = (
     "count(points) AS return_count",
     "sum(exact) AS exact_sum",
     "sum(exact * exact) AS exact_squares",
@@ -38,7 +38,7 @@ def with_points(returns: DataFrame) -> DataFrame:
 
 def market_day_moments(returns: DataFrame) -> DataFrame:
     """Per market and day: the bars, the returns, and the returns' sum and sum of squares."""
-    return summarize(with_points(returns), MARKET_DAY, "count(1) AS bar_count", *MOMENTS).selectExpr(
+    return summarize(with_points(returns), MARKET_DAY, "count(1) AS bar_count", *_MOMENTS).selectExpr(
         *MARKET_DAY,
         "bar_count",
         "return_count",
@@ -53,7 +53,7 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
     `returns` must hold whole market-days. It is scanned twice, so it should be stored.
     """
     rows = with_points(returns)
-    totals = lookup(summarize(rows, MARKET_DAY, *MOMENTS))
+    totals = lookup(summarize(rows, MARKET_DAY, *_MOMENTS))
     # The peers' count squared times their variance, and the error that doubles can leave in it.
     spread = """double(peer_count * exact_squares - exact_sum * exact_sum)
         + (peer_count * outsized_squares - outsized_sum * (outsized_sum + 2 * double(exact_sum)))"""

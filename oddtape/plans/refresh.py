@@ -1,10 +1,10 @@
 """The nightly refresh: rebuild all five tables from the raw feeds, and resume after a failure."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,7 +108,7 @@ def run_stages(
                 if attempt > retries:
                     raise
                 _log.warning("%s failed (%s); retrying in %g s", stage.name, error, retry_delay)
-                time.sleep(retry_delay)
+                sleep(retry_delay)
             else:
                 journal.note(stage, run, attempt, "finished")
                 _log.info("%s finished", stage.name)

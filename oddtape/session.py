@@ -9,6 +9,15 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A long-running stream checkpoints a few small results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id they have seen, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A shuffled bar takes a dozen bytes, so the default of 1 MB would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the Python call site of every expression slows planning down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
