@@ -6,6 +6,8 @@ random number that orders them), `training_rows` (the size of the whole group) a
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +50,16 @@ class PoolTask:
             }
         )
 
-    def own_scores(self, pool: pa.Table) -> pa.Table:
-        """The pool's rows with their `raw_score` under the forest grown on them."""
+    def own_scores(self, pool: pa.Table, percent: float) -> pa.Table:
+        """Add each row's `raw_score` under the pool's forest, and their percentile `percent`."""
         pool, samples, rng = self._deal(pool)
         points = self._points(pool)
         forest = Forest(grow(points, samples, rng))
         scores = forest.raw_scores(forest.path_lengths(points))
-        return pool.append_column("raw_score", pa.array(scores))
+        place = (len(scores) - 1) * Fraction(str(percent)) / 100
+        below, above = np.sort(scores)[[floor(place), ceil(place)]]
+        offsets = np.full(len(scores), below + (above - below) * float(place - floor(place)))
+        return pool.append_column("raw_score", [scores]).append_column("score_offset", [offsets])
 
     def _deal(self, pool: pa.Table) -> tuple[pa.Table, np.ndarray, np.random.Generator]:
         pool = pool.sort_by([(name, "ascending") for name in ("lot", "ticker", "date")])

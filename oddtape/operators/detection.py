@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from oddtape.functions.expressions import summarize
 from oddtape.operators import forest
 from oddtape.operators.forest import Forests
-from oddtape.operators.percentiles import percentiles, with_small_group_percentile
+from oddtape.operators.percentiles import percentiles
 from oddtape.operators.sizing import lookup
 from oddtape.settings import DEFAULT_FOREST, ForestSettings
 from oddtape.sources.scratch import materialize
@@ -31,7 +31,7 @@ class Detector:
     offsets: DataFrame
 
     def detect(self, rows: DataFrame) -> DataFrame:
-        """Add `training_rows`, `anomaly_flag` and `anomaly_score`; groups without a model drop out."""
+        """Add `training_rows`, `anomaly_flag` and `anomaly_score`. Unknown groups drop out."""
         return self.flag(raw_scores(self.forests, rows))
 
     def flag(self, scored: DataFrame) -> DataFrame:
@@ -75,12 +75,7 @@ def train(
 
 def detect_per_ticker(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Judge each row against its own ticker's rows alone."""
-    scored = with_small_group_percentile(
-        forest.score_within_tickers(rows, settings),
-        ["ticker"],
-        "raw_score",
-        settings.contamination_pct,
-    ).withColumnRenamed("percentile", "score_offset")
+    scored = forest.score_within_tickers(rows, settings)
     return scored.selectExpr(*rows.columns, "training_rows", *_VERDICT)
 
 

@@ -117,7 +117,7 @@ def training_samples(
 
 
 def score_within_tickers(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Add `training_rows` and each row's `raw_score` under a forest of its own ticker.
+    """Add `training_rows`, `raw_score` and `score_offset` from a forest of the row's own ticker.
 
     The calendar bounds a ticker's rows, so one task grows the forest, uses it and discards it.
     The scores are those of `fit(rows, ["ticker"]).score(rows)`.
@@ -125,9 +125,11 @@ def score_within_tickers(rows: DataFrame, settings: ForestSettings = DEFAULT_FOR
     task = _pool_task(["ticker"], settings)
     counted = rows.selectExpr("*", "count(1) OVER (PARTITION BY ticker) AS training_rows")
     pools = _with_lots(counted, ["ticker"], settings)
+    percent = settings.contamination_pct
+    schema = f"{_ddl(pools)}, raw_score double, score_offset double"
     return (
         pools.groupBy("ticker")
-        .applyInArrow(lambda pool: task.own_scores(pool), f"{_ddl(pools)}, raw_score double")
+        .applyInArrow(lambda pool: task.own_scores(pool, percent), schema)
         .drop(*_POOL_COLUMNS)
     )
 

@@ -5,7 +5,8 @@ aggregated and joined back, and each row subtracts its own share from them.
 
 That subtraction must be exact, or one bad price would drown its peers' variance in rounding
 error. Returns are therefore totalled as decimal basis points. Only a price that grows a hundred
-million times in a day is too large for that; such *outsized* returns are totalled apart, as doubles.
+million times in a day is too large for that. Such *outsized* returns are totalled apart, as
+doubles.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,8 @@ def with_points(returns: DataFrame) -> DataFrame:
 
 def market_day_moments(returns: DataFrame) -> DataFrame:
     """Per market and day: the bars, the returns, and the returns' sum and sum of squares."""
-    return summarize(with_points(returns), MARKET_DAY, "count(1) AS bar_count", *_MOMENTS).selectExpr(
+    days = summarize(with_points(returns), MARKET_DAY, "count(1) AS bar_count", *_MOMENTS)
+    return days.selectExpr(
         *MARKET_DAY,
         "bar_count",
         "return_count",
@@ -53,30 +55,29 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
     `returns` must hold whole market-days. It is scanned twice, so it should be stored.
     """
     rows = with_points(returns)
-    totals = lookup(summarize(rows, MARKET_DAY, *_MOMENTS))
-    # The peers' count squared times their variance, and the error that doubles can leave in it.
-    spread = """double(peer_count * exact_squares - exact_sum * exact_sum)
-        + (peer_count * outsized_squares - outsized_sum * (outsized_sum + 2 * double(exact_sum)))"""
-    noise = "peer_count * outsized_squares * 1e-14"
-    ratio = "try_divide(peer_count * points - total, sqrt(spread))"
+    days = summarize(rows, MARKET_DAY, *_MOMENTS).selectExpr(
+        "*",
+        "double(exact_sum) + outsized_sum AS day_total",
+        f"{_spread('return_count', '0', '0')} AS day_spread",
+    )
+    # The peers' spread follows from the day's in doubles, unless the row itself causes most of it.
+    spread = f"""IF(2 * distance * distance < peer_count * day_spread,
+        rint((peer_count * day_spread - distance * distance) / return_count),
+        {_spread("peer_count", "exact", "outsized")})"""
+    peer_total = "double(exact_sum - exact) + (outsized_sum - outsized)"
     return (
-        rows.join(totals, list(MARKET_DAY))
+        rows.join(lookup(days), list(MARKET_DAY))
         .selectExpr(
-            *returns.columns,
-            "points",
+            "*",
             "return_count - int(points IS NOT NULL) AS peer_count",
-            "exact_sum - exact AS exact_sum",
-            "exact_squares - exact * exact AS exact_squares",
-            "outsized_sum - outsized AS outsized_sum",
-            "outsized_squares - outsized * outsized AS outsized_squares",
+            "return_count * points - day_total AS distance",
         )
-        .selectExpr("*", "double(exact_sum) + outsized_sum AS total", f"{spread} AS noisy_spread")
-        .selectExpr("*", f"IF(noisy_spread <= {noise}, 0, noisy_spread) AS spread")
-        .selectExpr("*", f"{once(ratio)} AS ratio")
+        .selectExpr("*", f"{spread} AS spread")
+        .selectExpr("*", f"{once('try_divide(distance, sqrt(spread))')} AS ratio")
         .selectExpr(
             *returns.columns,
             "peer_count",
-            "try_divide(total, peer_count * 100D) AS peer_mean",
+            f"try_divide({peer_total}, peer_count * 100D) AS peer_mean",
             "try_divide(spread, peer_count * 10000D * peer_count) AS peer_variance",
             "try_divide(sqrt(spread), peer_count * 100D) AS peer_stddev",
             f"{round2('ratio')} AS daily_market_zscore",
@@ -87,3 +88,14 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
 def with_peer_zscore(returns: DataFrame) -> DataFrame:
     """Add `daily_market_zscore` alone; see `with_peer_stats`."""
     return with_peer_stats(returns).drop("peer_count", "peer_mean", "peer_variance", "peer_stddev")
+
+
+def _spread(count: str, exact: str, outsized: str) -> str:
+    """Count squared times the variance of a day's returns, less the one given by its two parts."""
+    total, squares = f"(exact_sum - {exact})", f"(exact_squares - {exact} * {exact})"
+    far_total = f"(outsized_sum - {outsized})"
+    far_squares = f"{count} * (outsized_squares - {outsized} * {outsized})"
+    # Shaving the doubles by their rounding error keeps equal outsized returns at a spread of 0.
+    far_spread = f"{far_squares} * (1 - 1e-14) - {far_total} * ({far_total} + 2 * double({total}))"
+    spread = f"double({count} * {squares} - {total} * {total}) + ({far_spread})"
+    return f"IF({exact} IS NULL, NULL, greatest({spread}, 0))"

@@ -55,46 +55,15 @@ def percentiles(
     )
 
 
-def with_small_group_percentile(
-    rows: DataFrame, keys: Sequence[str], column: str, percent: float
-) -> DataFrame:
-    """Add the same `percentile` to every row by a window, for groups of known, bounded size."""
-    group = f"PARTITION BY {listed(keys)}"
-    low, high = (
-        f"max(IF(value_rank = {side}(place), {column}, NULL)) OVER ({group})"
-        for side in ("floor", "ceil")
-    )
-    return (
-        rows.selectExpr(
-            "*",
-            f"{_place(f'count(1) OVER ({group})', _exact(percent))} AS place",
-            f"row_number() OVER ({group} ORDER BY {column}) - 1 AS value_rank",
-        )
-        .selectExpr("*", f"{low} AS below", f"{high} AS above")
-        .selectExpr(
-            *rows.columns, "below + (above - below) * double(place - floor(place)) AS percentile"
-        )
-    )
-
-
-def _exact(percent: float) -> str:
-    """A decimal literal, since in doubles 7% of 100 rows is a little more than 7."""
-    if not 0 <= percent <= 100:
-        raise ValueError(f"a percentile must lie between 0 and 100, got {percent}")
-    return f"{Decimal(str(percent)):f}BD"
-
-
-def _place(row_count: str, percent: str) -> str:
-    """Where a percentile lies among the ascending values, counted from 0."""
-    return f"(({row_count} - 1) * {percent} * 0.01BD)"
-
-
 def _first_histogram(
     values: DataFrame, keys: Sequence[str], percents: Sequence[float]
 ) -> DataFrame:
     """Each key's histogram, once for the rank below and the rank above every percentile."""
-    exact_percents = listed(map(_exact, sorted(set(percents))))
-    place = _place("row_count", "exact_pct")
+    if not all(0 <= percent <= 100 for percent in percents):
+        raise ValueError(f"percents must lie between 0 and 100, got {list(percents)}")
+    # Decimals, because in doubles 7% of 100 rows is a little more than 7.
+    exact_percents = listed(f"{Decimal(str(percent)):f}BD" for percent in sorted(set(percents)))
+    place = "((row_count - 1) * exact_pct * 0.01BD)"
     bucketed = values.selectExpr("*", f"{log_bucket('value')} AS bucket")
     return (
         summarize(bucketed, [*keys, "bucket"], *_HISTOGRAM)

@@ -9,7 +9,7 @@ from oddtape.operators import detection, incremental, sketches
 from oddtape.operators.conform import LAST_DELIVERED, daily_closes
 from oddtape.operators.detection import Detector
 from oddtape.operators.features import MODEL_COLUMNS, build_features, scorable
-from oddtape.operators.sizing import Measured
+from oddtape.operators.sizing import Measured, measure
 from oddtape.plans import silver
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
 from oddtape.sources.store import Store
@@ -41,7 +41,7 @@ def update_features(
     updates: DataFrame,
     window: int = WINDOW,
     publish: Callable[[Measured], None] | None = None,
-) -> DataFrame:
+) -> Measured:
     """Merge `updates` into the current bars, and rewrite only the features that they change.
 
     Returns those rows with their `change`. `publish` is given them first, to update any table
@@ -58,7 +58,7 @@ def update_features(
         warehouse.merge(tables.STOCK_FEATURES, changes.rows)
     if winners.count:
         warehouse.merge(tables.CURRENT_BARS, winners.rows)
-    return changes.rows
+    return changes
 
 
 def model_input(store: Store, window: int = WINDOW) -> DataFrame:
@@ -84,7 +84,7 @@ def score_new_rows(warehouse: Warehouse, window: int = WINDOW) -> DataFrame:
     """Add the saved models' verdicts on all feature rows that have none yet, and return them."""
     scored = warehouse.read(tables.SCORES).select(*TICKER_DAY)
     unscored = model_input(warehouse, window).join(scored, list(TICKER_DAY), "left_anti")
-    verdicts = incremental.measure_dated(load_detector(warehouse).detect(unscored))
+    verdicts = measure(load_detector(warehouse).detect(unscored))
     if verdicts.count:
         warehouse.merge(tables.SCORES, verdicts.rows)
     return verdicts.rows.selectExpr(*tables.SCORES.columns)

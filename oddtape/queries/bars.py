@@ -34,9 +34,10 @@ def upsert_bars(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     silver.store_current_bars(warehouse, read_versions(spark, source))
     winners = silver.upsert_bars(warehouse, read_versions(spark, source, BAR_UPDATES))
+    actions = winners.as_join_side(winners.rows.select(*TICKER_DAY, "action"))
     return (
         warehouse.read(CURRENT_BARS)
-        .join(winners.select(*TICKER_DAY, "action"), list(TICKER_DAY), "left")
+        .join(actions, list(TICKER_DAY), "left")
         .selectExpr(*CURRENT_BARS.columns, "coalesce(action, 'kept') AS action")
     )
 

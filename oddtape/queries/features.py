@@ -34,9 +34,10 @@ def incremental_features(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     gold.store_bars_and_features(warehouse, read_versions(spark, source))
     changes = gold.update_features(warehouse, read_versions(spark, source, BAR_UPDATES))
+    labels = changes.as_join_side(changes.rows.select(*TICKER_DAY, "change"))
     return (
         warehouse.read(STOCK_FEATURES)
-        .join(changes.select(*TICKER_DAY, "change"), list(TICKER_DAY), "left")
+        .join(labels, list(TICKER_DAY), "left")
         .selectExpr(*STOCK_FEATURES.columns, "coalesce(change, 'same') AS change")
     )
 

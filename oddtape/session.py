@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A shuffled bar takes a dozen bytes, so the default of 1 MB would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,6 +27,10 @@ from oddtape.tables import Table
 _MARKER = "_COMMITTED"
 _FULL = "full"
 _CHANGES = "changes"
+_COMBINED = "combined"
+
+# The size of the changes, relative to the full folder, from which a table is written anew.
+_REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -38,7 +42,8 @@ class _Version(NamedTuple):
 class Warehouse:
     """The tables under one root folder.
 
-    After `max_changes` merges a table is written out in full again, which keeps reads cheap.
+    To keep reads cheap, `max_changes` folders of changes are combined into one, or into a new
+    full folder once they are large.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_changes: int = 8) -> None:
@@ -62,7 +67,7 @@ class Warehouse:
         full, *changes = self._required_versions(table)
         rows = self._scan(table.schema, full)
         if changes:
-            log = self._scan(f"{table.schema}, _version int, _removed boolean", *changes)
+            log = self._change_log(table, changes)
             upserts = last_by(log, table.key, ["_version"]).where("NOT _removed")
             rows = rows.join(log.select(*table.key), list(table.key), "left_anti")
             rows = rows.unionByName(upserts.drop("_version", "_removed"))
@@ -94,12 +99,12 @@ class Warehouse:
         _sorted(table, changes).write.parquet(self.root.path(version.folder))
         self._commit(version)
         if len(live) >= self.max_changes:
-            self.replace(table, self.read(table))
+            self._compact(table, [*live, version])
 
     def obsolete(self) -> list[str]:
         """Paths of all replaced and abandoned writes, which no new reader will open."""
         paths = []
-        written = self.root.glob(f"*/*/*-{{{_FULL},{_CHANGES}}}-*")
+        written = self.root.glob(f"*/*/*-{{{_FULL},{_CHANGES},{_COMBINED}}}-*")
         for table_folder, folders in groupby(written, posixpath.dirname):
             live = self._live_versions(table_folder)
             paths += [
@@ -109,12 +114,26 @@ class Warehouse:
             ]
         return paths
 
+    def _compact(self, table: Table, live: list[_Version]) -> None:
+        full_size, *change_sizes = (self.root.size(version.folder) for version in live)
+        if sum(change_sizes) >= _REWRITE_SHARE * full_size:
+            self.replace(table, self.read(table))
+            return
+        version = _next_version(table, live, _COMBINED)
+        newest = last_by(self._change_log(table, live[1:]), table.key, ["_version"])
+        _sorted(table, newest).write.parquet(self.root.path(version.folder))
+        self._commit(version)
+
+    def _change_log(self, table: Table, changes: list[_Version]) -> DataFrame:
+        return self._scan(f"{table.schema}, _version int, _removed boolean", *changes)
+
     def _live_versions(self, table_folder: str) -> list[_Version]:
-        """The newest committed full version, followed by the committed changes to it."""
+        """The newest committed full version, followed by the changes that still apply to it."""
         live: list[_Version] = []
         for marker in self.root.glob(f"{table_folder}/*/{_MARKER}"):
-            version = _parse_version(marker.removesuffix(f"/{_MARKER}"))
-            live = [version] if version.kind == _FULL else [*live, version]
+            version = _parse_version(posixpath.dirname(marker))
+            builds_on = {_FULL: [], _COMBINED: live[:1], _CHANGES: live}[version.kind]
+            live = [*builds_on, version]
         return live
 
     def _required_versions(self, table: Table) -> list[_Version]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddtape import tables
 from oddtape.operators.detection import IS_FLAGGED
 from oddtape.operators.features import MODEL_COLUMNS, scorable
-from oddtape.operators.incremental import matching
+from oddtape.operators.incremental import matching, measure_dated
 from oddtape.operators.sizing import Measured, measure
 from oddtape.plans import gold
 from oddtape.settings import WINDOW
@@ -24,13 +24,16 @@ def maintain_alerts(
     The warehouse must hold current bars, features, models and scores. Ticker-days that the nightly
     run has scored are left to it. The others go to the live scores and, while they are flagged,
     to the alerts. A row that later data clears or makes unscorable is withdrawn.
+
+    Restart the stream after a refit. It then loads the new models and gives up the rows that the
+    refit has scored.
     """
     detector = gold.load_detector(warehouse)
-    nightly_scores = warehouse.read(tables.SCORES).select(*TICKER_DAY)
+    nightly_scores = warehouse.read(tables.SCORES)
     key = list(TICKER_DAY)
 
     def publish(changes: Measured) -> None:
-        settled = changes.as_join_side(matching(nightly_scores, changes, key))
+        settled = changes.as_join_side(matching(nightly_scores, changes, key).select(*key))
         pending = measure(changes.rows.join(settled, key, "left_anti"))
         if not pending.count:
             return
@@ -41,6 +44,9 @@ def maintain_alerts(
         warehouse.merge(tables.LIVE_ALERTS, verdicts, remove_when=f"({IS_FLAGGED}) IS NOT TRUE")
         warehouse.merge(tables.LIVE_SCORES, verdicts, remove_when="anomaly_flag IS NULL")
 
+    for table in filter(warehouse.exists, (tables.LIVE_ALERTS, tables.LIVE_SCORES)):
+        live = measure_dated(warehouse.read(table))
+        warehouse.merge(table, matching(nightly_scores, live, key), remove_when="true")
     warehouse.create_if_missing(tables.LIVE_SCORES)
     return maintain(
         versions,

@@ -21,8 +21,10 @@ def read_landing(
     return with_standard_names(reader.parquet(folder))
 
 
-def replay(spark: SparkSession, source: str, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a whole stored input table, unchanged, in about `batches` batches.
+def replay(
+    spark: SparkSession, source: str, table: Table, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream a whole stored input table, unchanged, in `batches` or a few more batches.
 
     This backfills a streaming job without one huge first batch.
     """
@@ -30,4 +32,4 @@ def replay(spark: SparkSession, source: str, table: Table, batches: int = REPLAY
     folder = scratch_path(spark, table.name)
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_landing(spark, folder, table, max(ceil(files / batches), 1))
+    return read_landing(spark, folder, table, max(files // batches, 1))

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            # On tiny tables the JVM's optimizing compiler costs far more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             # No result may depend on the session's zone, so it is as far from UTC as possible.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -139,6 +139,9 @@ def test_alerts_are_raised_and_withdrawn(spark, odd_source, warehouse, tmp_path)
             for name, factor in factors.items()
         ]
         land(tmp_path, tables.BAR_UPDATES, rows)
+        return flags_after_restart()
+
+    def flags_after_restart():
         catch_up(alerts.maintain_alerts, warehouse, tmp_path, tables.BAR_UPDATES)
         scores = warehouse.read(tables.LIVE_SCORES)
         assert tuples(warehouse.read(tables.LIVE_ALERTS)) == tuples(scores.where("anomaly_flag < 0"))
@@ -151,4 +154,7 @@ def test_alerts_are_raised_and_withdrawn(spark, odd_source, warehouse, tmp_path)
     break_next_merge(warehouse, tables.LIVE_SCORES)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         deliver(2, {"AAA": 1.001, "aaa": None})
-    assert deliver(3, {}) == dict.fromkeys(["AAA", *calm], 1)
+    assert flags_after_restart() == dict.fromkeys(["AAA", *calm], 1)
+
+    gold.detect_anomalies(warehouse)
+    assert flags_after_restart() == {}

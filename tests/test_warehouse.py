@@ -36,17 +36,20 @@ def test_a_write_that_fails_midway_is_never_seen(spark, warehouse):
     assert tuples(warehouse.read(PAIRS)) == [("a", 1), ("b", 2)]
 
 
-def test_merges_apply_in_order_and_survive_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("bulk", "obsolete"), [(0, [1, 2, 3, 4]), (20_000, [2, 3, 4])])
+def test_merges_apply_in_order_and_only_large_ones_rewrite_the_table(
+    spark, tmp_path, bulk, obsolete
+):
     warehouse = Warehouse(spark, str(tmp_path), max_changes=3)
-    warehouse.replace(PAIRS, pairs(spark, a=1, b=1))
+    expected = initial = {"a": 1, "b": 1} | {f"k{number}": number for number in range(bulk)}
+    warehouse.replace(PAIRS, pairs(spark, **initial))
     first_view = warehouse.read(PAIRS)
-    expected = {"a": 1, "b": 1}
     for changes in [{"a": 2, "c": None}, {"a": -1, "x": -1}, {"a": 4, "b": -1}, {"c": 5}]:
         warehouse.merge(PAIRS, pairs(spark, **changes), remove_when="v < 0")
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert tuples(warehouse.read(PAIRS)) == sorted(expected.items())
-    assert tuples(first_view) == [("a", 1), ("b", 1)]
-    assert [int(Path(path).name[:8]) for path in warehouse.obsolete()] == [1, 2, 3, 4]
+    assert tuples(first_view) == sorted(initial.items())
+    assert [int(Path(path).name[:8]) for path in warehouse.obsolete()] == obsolete
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
