@@ -110,7 +110,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     else:
         wide_client = PanelClient(pkgutil.resolve_name(args.wide_client))
     json_client = UrlClient(args.json_url, args.token_variable)
-    fetch.fetch_history(_lists(spark, args), args.source, json_client, wide_client, args.connections)
+    ticker_lists = _lists(spark, args)
+    fetch.fetch_history(ticker_lists, args.source, json_client, wide_client, args.connections)
 
 
 @_command("ingest-json", "--source!", "--store!", "--ticker-files")

@@ -82,7 +82,9 @@ class PanelClient:
         return None, flat.to_csv(index_label="Date", date_format="%Y-%m-%d", lineterminator="\n")
 
 
-def ask_each(requests: Iterator[pd.DataFrame], client: Client, months: int) -> Iterator[pd.DataFrame]:
+def ask_each(
+    requests: Iterator[pd.DataFrame], client: Client, months: int
+) -> Iterator[pd.DataFrame]:
     """Send a partition's requests one after the other, passing each answer on as it comes."""
     for batch in requests:
         for symbols in map(list, batch["symbols"]):

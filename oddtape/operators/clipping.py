@@ -24,13 +24,13 @@ def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
     """Repeatedly drop the returns more than `deviations` from the mean of those that remain."""
     if deviations < 1:
         raise ValueError("clipping within one deviation could remove every return")
-    values = with_points(
-        materialize(returns.selectExpr(*MARKET_DAY, "daily_variation_pct"))
-    ).where("points IS NOT NULL")
+    stored = materialize(returns.selectExpr(*MARKET_DAY, "daily_variation_pct"))
+    values = with_points(stored).where("points IS NOT NULL")
+    bucket = f"IF(outsized = 0, {log_bucket('points')}, points) AS bucket"
     remaining, scans = values, []
     while True:
         histograms = summarize(
-            remaining.selectExpr("*", f"IF(outsized = 0, {log_bucket('points')}, points) AS bucket"),
+            remaining.selectExpr("*", bucket),
             [*MARKET_DAY, "bucket"],
             "min(points) AS low",
             "max(points) AS high",

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from oddtape.functions.expressions import summarize
 from oddtape.functions.numeric import basis_points
 from oddtape.operators.conform import LATEST_FEED_TIME, daily_closes
 from oddtape.operators.series import (

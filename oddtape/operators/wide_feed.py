@@ -39,8 +39,9 @@ def _with_width(downloads: DataFrame) -> DataFrame:
 
 def _columns(downloads: DataFrame) -> DataFrame:
     """One row per `Field_TICKER` cell of each header."""
+    titles = f"posexplode({_HEADER}) AS (place, title)"
     return (
-        downloads.selectExpr("download_id", "fetched_at", f"posexplode({_HEADER}) AS (place, title)")
+        downloads.selectExpr("download_id", "fetched_at", titles)
         .where("place > 0 AND contains(title, '_')")
         .selectExpr(
             "download_id",

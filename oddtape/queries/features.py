@@ -113,7 +113,7 @@ def daily_top_movers(spark: SparkSession, source: str, count: int = 10) -> DataF
 
 
 def market_stress_days(spark: SparkSession, source: str, limit: float = ZSCORE_LIMIT) -> DataFrame:
-    """How much of each market moved abnormally per day, which a fixed share of flags cannot show."""
+    """How much of each market moved abnormally per day, which a fixed share of flags hides."""
     return screens.stress_days(series.with_own_features(closes(spark, source)), limit)
 
 

@@ -56,7 +56,7 @@ def ingest_wide_feed(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_full_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Run the nightly refresh once, and return its features with their scores where they have any."""
+    """Run the nightly refresh once, and return its features with any scores that they have."""
     warehouse = Warehouse.temporary(spark)
     journal = refresh.Journal(spark, warehouse.root.path("journal"))
     refresh.run_stages(spark, refresh.nightly_stages(warehouse, source), journal, retries=0)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from oddtape.errors import EmptyTableError, PipelineError
 from oddtape.functions.expressions import listed
 from oddtape.sources.inputs import standard_name, with_standard_names
-from oddtape.sources.scratch import materialize, scratch_path
+from oddtape.sources.scratch import is_local, materialize, scratch_path
 from oddtape.tables import Table
 
 # Session settings under this prefix are JDBC options, as in `spark.oddtape.jdbc.url`.
@@ -150,7 +150,7 @@ def embedded_options(spark: SparkSession) -> dict[str, str]:
     Other processes cannot open it, so it only serves a local session.
     """
     location = urlparse(scratch_path(spark, "database"))
-    if spark.sparkContext.master.partition("[")[0] != "local" or location.scheme not in ("", "file"):
+    if not is_local(spark) or location.scheme not in ("", "file"):
         raise PipelineError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
     return {"url": f"jdbc:derby:{location.path};create=true"}

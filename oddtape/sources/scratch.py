@@ -13,12 +13,17 @@ _SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, str] = {}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise PipelineError(f"set {_SETTING} to a folder that all executors share")
     return _local_folder()
 

@@ -61,7 +61,8 @@ def odd_versions() -> tuple[list[tuple], list[tuple]]:
             rng.choice([stored, updates]).append(version(*bar[:3], close, next(ids), fetched_at))
     for poll in range(300):
         polled_at = datetime.combine(dates[33], time(14, poll // 100))
-        stored.append(version("eua", "FUND", dates[33], rng.choice([9.0, 9.5]), next(ids), polled_at))
+        close = rng.choice([9.0, 9.5])
+        stored.append(version("eua", "FUND", dates[33], close, next(ids), polled_at))
     stored += rng.sample(stored, 30)
     stored += [
         version("eua", "AAA", None, 5.0, next(ids)),

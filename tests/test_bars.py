@@ -21,7 +21,8 @@ def fetched(spark, rows):
 def test_the_newest_version_wins_whole_even_with_nulls(spark):
     later = NIGHT + timedelta(microseconds=1)
     rows = [version("eua", "A", day(0), 1.0, 9), version("eua", "A", day(0), 2.0, 1, later)]
-    rows += [version("brasil", "A", day(0), None, 2, later)] * 2 + [version("eua", "A", None, 1.0, 3)]
+    rows += [version("brasil", "A", day(0), None, 2, later)] * 2
+    rows += [version("eua", "A", None, 1.0, 3)]
     current = versions.current_with_counts(fetched(spark, rows))
     assert tuples(current, "market", "close", "bar_id", "version_count") == [("brasil", None, 2, 3)]
 
@@ -39,7 +40,8 @@ def test_history_is_the_same_when_busy_bars_are_cut_into_slices(
 
 
 def test_the_first_broken_rule_names_the_status(spark):
-    schema = "date date, open double, high double, low double, close double, volume bigint, s string"
+    prices = "open double, high double, low double, close double"
+    schema = f"date date, {prices}, volume bigint, expected string"
     rows = [
         (None, -1.0, 1.0, 2.0, None, -1, "no_date"),
         (day(0), -1.0, 1.0, 2.0, None, -1, "no_close"),
@@ -50,13 +52,15 @@ def test_the_first_broken_rule_names_the_status(spark):
         (day(0), None, None, 2.0, 1.0, -1, "bad_volume"),
         (day(0), None, None, None, 1.0, None, "ok"),
     ]
-    assert tuples(quality.with_status(frame(spark, schema, rows)).where("status != s")) == []
+    checked = quality.with_status(frame(spark, schema, rows))
+    assert tuples(checked.where("status != expected")) == []
 
 
 def test_stale_runs_end_at_a_change_or_a_null(spark):
     closes = [1.0] * 3 + [2.0] * 3 + [None] * 3 + [2.0] * 2 + [5.0] + [2.0] * 4
     bars = frame(spark, CLOSES, [("eua", "A", day(2 * i), close) for i, close in enumerate(closes)])
-    assert tuples(quality.stale_runs(bars, 3), "start_date", "end_date", "bar_count", "ongoing") == [
+    runs = quality.stale_runs(bars, min_bars=3)
+    assert tuples(runs, "start_date", "end_date", "bar_count", "ongoing") == [
         (day(0), day(4), 3, False),
         (day(6), day(10), 3, False),
         (day(24), day(30), 4, True),

@@ -74,7 +74,8 @@ def test_peer_zscores_leave_the_own_return_out(spark):
 def test_equal_peers_have_no_variance_however_large_the_own_return(spark):
     days = [(own, 0.1, 0.1, 0.1) for own in (5.0, 999_900.01, 9e9, 1e15, 1e100)]
     stats = peers.with_peer_stats(market_days(spark, *days)).where("ticker = 'T00000'")
-    assert tuples(stats, "peer_mean", "peer_variance", "daily_market_zscore") == [(0.1, 0, None)] * 5
+    found = tuples(stats, "peer_mean", "peer_variance", "daily_market_zscore")
+    assert found == [(0.1, 0, None)] * 5
 
 
 def test_returns_that_cancel_total_exactly_zero(spark):
@@ -129,7 +130,8 @@ def test_clipping_matches_the_definition(spark):
 
 def test_feature_quantiles_are_within_their_rank_error(spark, odd_source):
     rows = run_sql(odd_source, features_sql.MODEL_INPUT)
-    months = grouped(({**row, "month": row["date"].replace(day=1)} for row in rows), "market", "month")
+    monthly = [{**row, "month": row["date"].replace(day=1)} for row in rows]
+    months = grouped(monthly, "market", "month")
     estimates = records(queries.approx_feature_quantiles(spark, odd_source))
     assert len(estimates) == len(months) * len(FEATURES) * len(sketches.PROFILE_PERCENTS)
     for found in estimates:

@@ -55,7 +55,7 @@ def test_each_failure_gets_its_own_outcome(spark):
         "no_payload": [None, "", " \t\r\n"],
         "not_json": ["<html>", SOUND[:-1], SOUND + "]", SOUND + SOUND, f"{SOUND},1", "\f", "[NaN]"],
         "no_results": ["null", "7", f"[{SOUND}]", '{"results": []}', SOUND.replace("res", "Res")],
-        "no_bars": [json_answer([]), json_answer({"0": 1}), json_answer("[1]"), '{"results":[null]}'],
+        "no_bars": [json_answer([]), json_answer({"0": 1}), json_answer("[1]"), '{"results":[0]}'],
         "ok": [SOUND, f"\n{SOUND}\n", json_answer([None], 5), '{"a": 1, "a": 2, ' + SOUND[1:]],
     }
     expected = [(outcome, payload) for outcome in cases for payload in cases[outcome]]
@@ -66,8 +66,8 @@ def test_each_failure_gets_its_own_outcome(spark):
 
 def test_audit_counts_bars_and_missing_closes(spark):
     bars = [{"date": epoch(day(3)), "close": "x"}, {"date": epoch(day(1)), "close": None}, {}, 4]
-    audit = json_feed.audit(responses(spark, [(1, "A", NIGHT, json_answer(bars)), (2, "B", NIGHT, "")]))
-    assert tuples(audit) == [
+    rows = responses(spark, [(1, "A", NIGHT, json_answer(bars)), (2, "B", NIGHT, "")])
+    assert tuples(json_feed.audit(rows)) == [
         (1, "A", 200, "ok", 4, 3, day(1), day(3)),
         (2, "B", 200, "no_payload", 0, 0, None, None),
     ]
@@ -75,7 +75,7 @@ def test_audit_counts_bars_and_missing_closes(spark):
 
 def test_a_field_that_is_no_fitting_number_is_null_and_spoils_nothing_else(spark):
     bars = [
-        {"date": 5, "open": 1, "high": 2.5, "low": 1e-7, "close": 24.610000610351562, "volume": 3e3},
+        {"date": 5, "open": 1, "high": 2, "low": 1e-7, "close": 24.610000610351562, "volume": 3e3},
         {"date": "5", "open": "1", "high": True, "low": [1], "close": 2, "volume": 2**63},
         {"date": 5.5, "Close": 2, "volume": 2**63 - 1, "adjustedClose": 1.5},
         None,
@@ -83,7 +83,7 @@ def test_a_field_that_is_no_fitting_number_is_null_and_spoils_nothing_else(spark
     rows = responses(spark, [(1, "A", NIGHT, json_answer(bars, {"data": 1}))])
     found = json_feed.latest_bars(rows, tickers(spark, "A"))
     assert tuples(found, *tables.JSON_BARS.columns) == [
-        ("A", 0, 5, 1, 2.5, 1e-7, 24.610000610351562, 3000, None),
+        ("A", 0, 5, 1, 2, 1e-7, 24.610000610351562, 3000, None),
         ("A", 1, None, None, None, None, 2, None, None),
         ("A", 2, None, None, None, None, None, 2**63 - 1, 1.5),
         ("A", 3, None, None, None, None, None, None, None),
@@ -104,8 +104,8 @@ def test_refetch_compares_the_last_two_distinct_responses(spark):
 
     old = json_answer([bar(0, 1), bar(1, None), bar(2, 9), bar(2, 3), bar(3, 4), {"close": 7}])
     new = json_answer([bar(1, None), bar(2, 3), bar(3, 4, volume=1), bar(4, None)])
-    rows = [(1, "A", NIGHT, SOUND), (2, "A", NIGHT, old), (0, "A", LATER, new), (0, "A", LATER, new)]
-    rows += [(7, "B", NIGHT, old)] * 2
+    rows = [(1, "A", NIGHT, SOUND), (2, "A", NIGHT, old)]
+    rows += [(0, "A", LATER, new), (7, "B", NIGHT, old)] * 2
     assert tuples(json_feed.refetch_differences(responses(spark, rows))) == [
         ("A", day(0), "dropped", 1, None),
         ("A", day(3), "changed", 4, 4),
@@ -135,7 +135,8 @@ def test_wide_files_become_one_row_per_ticker_and_valid_line(spark):
     ]
     found = wide_feed.latest_bars(downloads(spark, files), tickers(spark, "A", "B_B", "D", "day"))
     march = datetime(2026, 3, 2)
-    assert tuples(found, "ticker", "index", "date", "open", "close", "volume", "adjusted_close") == [
+    columns = ("ticker", "index", "date", "open", "close", "volume", "adjusted_close")
+    assert tuples(found, *columns) == [
         ("A", 0, march, None, 1.5, 1200, 1.25),
         ("A", 1, march, None, None, None, None),
         ("B_B", 0, march, None, None, None, None),

@@ -40,7 +40,8 @@ def test_only_passing_failures_are_retried(monkeypatch, statuses, answer):
 
     monkeypatch.setattr(quote_clients, "urlopen", respond)
     monkeypatch.setenv("QUOTE_TOKEN", "made-up-token")
-    client = UrlClient("https://quotes.invalid/?s={symbols}&range={months}mo", "QUOTE_TOKEN", pause=0)
+    url = "https://quotes.invalid/?s={symbols}&range={months}mo"
+    client = UrlClient(url, "QUOTE_TOKEN", pause=0)
     assert client(["A&B", "C"], 3) == answer and len(requests) == len(statuses)
     assert requests[0].full_url == "https://quotes.invalid/?s=A%26B,C&range=3mo"
     assert requests[0].get_header("Authorization") == "Bearer made-up-token"

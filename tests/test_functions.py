@@ -71,7 +71,8 @@ def test_only_real_and_fully_spelled_days_are_dates(evaluate):
 
 def test_only_finite_decimal_notation_is_a_number(evaluate):
     good = {"24.610000610351562": 24.610000610351562, "-1": -1, "+.5": 0.5, "5.": 5, "1E3": 1000}
-    bad = ["", "n/a", "NaN", "inf", "-Infinity", "12d", "12f", "0x1p3", "1e400", "9" * 400, ".", None]
+    bad = ["", "n/a", "NaN", "inf", "-Infinity", "12d", "12f", "0x1p3", ".", None]
+    bad += ["1e400", "9" * 400]
     assert evaluate(number, "string", [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 

@@ -181,7 +181,8 @@ def test_approximate_threshold(spark, odd_source, raw_scores):
         (found,) = estimates[market]
         count, offset = len(scores), found["score_offset"]
         assert found["row_count"] == count
-        assert found["rows_below"] == sum(s < offset - TOLERANCE for s in scores) <= 0.031 * count + 1
+        assert found["rows_below"] == sum(s < offset - TOLERANCE for s in scores)
+        assert found["rows_below"] <= 0.031 * count + 1
         assert found["rows_at_or_below"] == sum(s <= offset + TOLERANCE for s in scores)
         assert found["rows_at_or_below"] >= 0.029 * count - 1
 

@@ -50,7 +50,7 @@ def test_a_stored_version_beats_its_replay_and_older_ones(spark, warehouse):
 
     silver.store_current_bars(warehouse, fetched(version("eua", "A", day(0), 1.0, 5)))
     stale = [version("eua", "A", day(0), 2.0, 5), version("eua", "A", day(0), 3.0, 4)]
-    assert silver.upsert_bars(warehouse, fetched(*stale)).isEmpty()
+    assert silver.upsert_bars(warehouse, fetched(*stale)).count == 0
     assert tuples(warehouse.read(tables.CURRENT_BARS), "close") == [(1.0,)]
 
 
@@ -63,7 +63,7 @@ def test_a_feature_update_is_completed_by_repeating_it_even_without_broadcasts(
     with session_setting(spark, BROADCAST_ROWS_SETTING, "0"), pytest.raises(OSError):
         gold.update_features(warehouse, updates)
     for _ in range(2):
-        assert gold.update_features(warehouse, updates).isEmpty()
+        assert gold.update_features(warehouse, updates).count == 0
     for table, sql in {
         tables.STOCK_FEATURES: features_sql.UPDATED_FEATURES,
         tables.CURRENT_BARS: bars_sql.UPSERTED_BARS,
@@ -86,7 +86,7 @@ def test_a_feature_update_is_completed_by_repeating_it_even_without_broadcasts(
     ],
     ids=["bars", "zscores", "monitor", "moments"],
 )
-def test_a_stream_resumes_after_failing_within_a_batch(warehouse, tmp_path, job, broken, result, sql):
+def test_a_stream_resumes_after_failing_in_a_batch(warehouse, tmp_path, job, broken, result, sql):
     first, second = made_up.odd_versions()
     land(tmp_path, tables.STOCK_BARS, first)
     catch_up(job, warehouse, tmp_path, tables.STOCK_BARS)
@@ -144,7 +144,7 @@ def test_alerts_are_raised_and_withdrawn(spark, odd_source, warehouse, tmp_path)
     def flags_after_restart():
         catch_up(alerts.maintain_alerts, warehouse, tmp_path, tables.BAR_UPDATES)
         scores = warehouse.read(tables.LIVE_SCORES)
-        assert tuples(warehouse.read(tables.LIVE_ALERTS)) == tuples(scores.where("anomaly_flag < 0"))
+        assert_same_rows(warehouse.read(tables.LIVE_ALERTS), scores.where("anomaly_flag = -1"))
         return dict(tuples(scores, "ticker", "anomaly_flag"))
 
     calm = {"C_C": 1.01, "": 0.99, "FUND": 1.002}
