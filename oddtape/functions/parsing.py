@@ -7,19 +7,24 @@ from oddtape.functions.expressions import once
 # Spark's cast alone would also accept `NaN`, `inf`, `12d` and hexadecimal.
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# The usual spellings, which cannot overflow and need no further check.
+_PLAIN_NUMBER = r"\A-?\d{1,18}+\.?\d*+\z"
+_PLAIN_WHOLE_NUMBER = r"\A-?\d{1,18}+(\.0*+)?\z"
+
 
 def number(text: str) -> str:
     """The finite double that `text` spells in decimal notation, or null."""
-    parsed = f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
-    # A number can only overflow with an exponent or with hundreds of digits.
-    may_overflow = f"octet_length({text}) > 300 OR contains({text}, 'e') OR contains({text}, 'E')"
-    return f"IF(({may_overflow}) AND abs({parsed}) = double('inf'), NULL, {parsed})"
+    parsed = f"try_cast({text} AS double)"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}'
+        OR {text} RLIKE r'{_DECIMAL_NUMBER}' AND abs({parsed}) < double('inf') THEN {parsed} END"""
 
 
 def whole_number(text: str) -> str:
     """The bigint that `text` spells, also as `1200.0` or `1.2e3`; null for `1200.5`."""
     exact = f"try_cast({text} AS decimal(38, 19))"
-    return f"CASE WHEN {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_WHOLE_NUMBER}' THEN bigint(substring_index({text}, '.', 1))
+        WHEN {text} != '' AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"""
 
 
 def json_number(variant: str, key: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oddtape.functions.expressions import listed, summarize
 from oddtape.kernels.forest_tasks import PoolTask, load_forests, score_batch
-from oddtape.operators.sizing import lookup, measure
+from oddtape.operators.sizing import lookup, may_broadcast, measure
 from oddtape.settings import DEFAULT_FOREST, FEATURES, ForestSettings
 from oddtape.tables import TICKER_DAY
 
@@ -43,7 +43,8 @@ class Forests:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `mean_path_length` and `raw_score`, which are null for a group without a forest."""
-        scored = self._score_in_place(rows) if self._nodes.is_small else self._score_shuffled(rows)
+        is_small = may_broadcast(rows.sparkSession, self._nodes.count)
+        scored = self._score_in_place(rows) if is_small else self._score_shuffled(rows)
         return scored.selectExpr(*rows.columns, "score.mean_path_length", "score.raw_score")
 
     @cached_property

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.ordering import top_by
 from oddtape.operators.peers import market_day_moments, with_peer_zscore
-from oddtape.operators.series import OVER_HISTORY, with_own_features
+from oddtape.operators.series import with_own_features
 from oddtape.operators.sizing import Measured, measure
 from oddtape.operators.versions import VERSION_ORDER, current
 from oddtape.settings import WINDOW
@@ -56,25 +56,29 @@ def revise_series(
     carried = [name for name in values if name in bars.rows.columns]
     starts = summarize(bars.rows, ["ticker"], "min(date) AS since")
     history = stored.join(bars.as_join_side(starts), "ticker").selectExpr(
-        *TICKER_DAY, "since", f"struct({listed(values)}) AS was"
+        *TICKER_DAY,
+        *carried,
+        "today_close AS close",
+        "date >= since AS is_reached",
+        "false AS is_fresh",
+        f"struct({listed(values)}) AS was",
+    )
+    lead_in = top_by(history.where("NOT is_reached"), ["ticker"], "date DESC", context)
+    fresh = bars.rows.selectExpr(
+        *TICKER_DAY, *carried, "close", "true AS is_reached", "true AS is_fresh", "NULL AS was"
     )
-    lead_in = top_by(history.where("date < since"), ["ticker"], "date DESC", context)
-    stacked = (
+    # A new bar sorts right after the stored row that it replaces, and takes over its `was`.
+    in_order = "OVER (PARTITION BY ticker ORDER BY date, is_fresh)"
+    merged = (
         lead_in.drop("position")
-        .unionByName(history.where("date >= since"))
-        .unionByName(
-            bars.rows.selectExpr(*TICKER_DAY, f"struct({listed(carried)}, close) AS fresh"),
-            allowMissingColumns=True,
+        .unionByName(history.where("is_reached"))
+        .unionByName(fresh)
+        .selectExpr(
+            "* EXCEPT (was, is_fresh)",
+            f"IF(date = lag(date) {in_order}, lag(was) {in_order}, was) AS was",
+            f"date <=> lead(date) {in_order} AS is_replaced",
         )
-    )
-    merged = summarize(
-        stacked.repartition("ticker"), TICKER_DAY, "max(was) AS was", "max(fresh) AS fresh"
-    ).selectExpr(
-        *TICKER_DAY,
-        *(f"IF(fresh IS NULL, was.{name}, fresh.{name}) AS {name}" for name in carried),
-        "IF(fresh IS NULL, was.today_close, fresh.close) AS close",
-        f"count(fresh) {OVER_HISTORY} > 0 AS is_reached",
-        "was",
+        .where("NOT is_replaced")
     )
     derived = derive(merged)
     produced = derived.columns

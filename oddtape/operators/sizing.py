@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddtape.sources.scratch import checkpoint
@@ -13,6 +13,18 @@ BROADCAST_ROWS_SETTING = "spark.oddtape.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or _DEFAULT_BROADCAST_ROWS)
+
+
+def join_side(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast `rows` if their known count is small.
+
+    Otherwise the join shuffles, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, row_count) else rows
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows, with their count and other aggregates taken in the same pass."""
@@ -21,19 +33,9 @@ class Measured:
     count: int
     metrics: dict[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
-        return self.count <= int(limit or _DEFAULT_BROADCAST_ROWS)
-
     def as_join_side(self, derived: DataFrame | None = None) -> DataFrame:
-        """These rows, or `derived` ones that are no more numerous, ready for a join.
-
-        They are broadcast if they are few. Otherwise the join shuffles, and adaptive execution
-        splits its hot keys.
-        """
-        side = self.rows if derived is None else derived
-        return F.broadcast(side) if self.is_small else side
+        """These rows, or `derived` ones that are no more numerous, ready for a join."""
+        return join_side(self.rows if derived is None else derived, self.count)
 
 
 def measure(rows: DataFrame, *metrics: str) -> Measured:

@@ -21,10 +21,6 @@ class Folder:
         paths = (matches[i].getPath().toString() for i in range(len(matches)))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def size(self, name: str) -> int:
-        """The bytes in a subfolder."""
-        return self._files.getContentSummary(self._new_path(self.path(name))).getLength()
-
     def touch(self, name: str) -> None:
         """Create an empty marker file, which either exists in full or not at all."""
         self._files.create(self._new_path(self.path(name)), False).close()

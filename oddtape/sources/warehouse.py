@@ -1,10 +1,10 @@
 """Parquet tables that change in one step or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new numbered folder, which counts once its marker file is there:
+to a new numbered folder, which counts once a marker with its number of rows is there:
 
-    gold/stock_features/00000001-full-5f0c.../_COMMITTED
-    gold/stock_features/00000002-changes-91ab.../_COMMITTED
+    gold/stock_features/00000001-full-5f0c.../_COMMITTED-304887
+    gold/stock_features/00000002-changes-91ab.../_COMMITTED-7992
 
 A table is its newest full folder plus the changes after it, so a merge writes only the rows that
 change. A table has one writer at a time. Nothing is deleted, because readers may still be using
@@ -16,20 +16,21 @@ from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from oddtape.errors import EmptyTableError, MissingTableError
-from oddtape.operators.ordering import last_by
+from oddtape.operators.sizing import join_side
 from oddtape.sources.files import Folder
 from oddtape.sources.scratch import scratch_path
 from oddtape.tables import Table
 
-_MARKER = "_COMMITTED"
-_FULL = "full"
-_CHANGES = "changes"
-_COMBINED = "combined"
+_MARKER = "_COMMITTED-"
 
-# The size of the changes, relative to the full folder, from which a table is written anew.
+# A folder holds the whole table, one merge, or all merges since the last full folder.
+_FULL, _CHANGES, _COMBINED = "full", "changes", "combined"
+
+# The share of changed rows from which a table is written anew in full.
 _REWRITE_SHARE = 0.25
 
 
@@ -37,6 +38,7 @@ class _Version(NamedTuple):
     number: int
     kind: str
     folder: str
+    row_count: int
 
 
 class Warehouse:
@@ -64,76 +66,96 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        full, *changes = self._required_versions(table)
-        rows = self._scan(table.schema, full)
-        if changes:
-            log = self._change_log(table, changes)
-            upserts = last_by(log, table.key, ["_version"]).where("NOT _removed")
-            rows = rows.join(log.select(*table.key), list(table.key), "left_anti")
-            rows = rows.unionByName(upserts.drop("_version", "_removed"))
-        return rows.selectExpr(*table.columns)
+        live = self._required_versions(table)
+        if len(live) == 1:
+            return self._scan(table.schema, live).selectExpr(*table.columns)
+        return self._newest_rows(table, live).where("NOT _removed").selectExpr(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, *, require_rows: bool = False) -> None:
         """Make `rows` the table's only content; with `require_rows`, only if there are any."""
-        version = _next_version(table, self._live_versions(_folder(table)), _FULL)
-        writer = _sorted(table, rows.selectExpr(*table.columns)).write
-        writer.parquet(self.root.path(version.folder), partitionBy=list(table.partition_by))
-        if require_rows and self._scan(table.schema, version).isEmpty():
+        live = self._live_versions(_folder(table))
+        number = live[-1].number + 1 if live else 1
+        version = self._write(table, number, _FULL, rows.selectExpr(*table.columns))
+        if require_rows and not version.row_count:
             raise EmptyTableError(f"no rows for {table.name}; the stored table is unchanged")
         self._commit(version)
 
     def create_if_missing(self, table: Table) -> None:
         if not self.exists(table):
-            self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
+            self._commit(_Version(1, _FULL, _new_folder(table, 1, _FULL), 0))
 
     def merge(self, table: Table, rows: DataFrame, remove_when: str = "false") -> None:
-        """Insert or overwrite `rows` by the table's key, which each may hold only once.
+        """Insert or overwrite `rows` by the table's key, which they may hold only once.
 
         Where the SQL condition `remove_when` holds, the key is removed instead.
         """
-        live = self._required_versions(table)
-        version = _next_version(table, live, _CHANGES)
-        changes = rows.selectExpr(
-            *table.columns, f"{version.number} AS _version", f"({remove_when}) IS TRUE AS _removed"
+        full, *changes = live = self._required_versions(table)
+        number = live[-1].number + 1
+        tagged = rows.selectExpr(
+            *table.columns, f"{number} AS _version", f"({remove_when}) IS TRUE AS _removed"
         )
-        _sorted(table, changes).write.parquet(self.root.path(version.folder))
-        self._commit(version)
-        if len(live) >= self.max_changes:
-            self._compact(table, [*live, version])
+        changes.append(self._write(table, number, _CHANGES, tagged))
+        self._commit(changes[-1])
+        if len(changes) < self.max_changes:
+            return
+        if _row_count(changes) >= _REWRITE_SHARE * full.row_count:
+            self.replace(table, self.read(table))
+        else:
+            newest = self._newest_rows(table, changes)
+            self._commit(self._write(table, number + 1, _COMBINED, newest))
 
     def obsolete(self) -> list[str]:
         """Paths of all replaced and abandoned writes, which no new reader will open."""
         paths = []
         written = self.root.glob(f"*/*/*-{{{_FULL},{_CHANGES},{_COMBINED}}}-*")
         for table_folder, folders in groupby(written, posixpath.dirname):
-            live = self._live_versions(table_folder)
-            paths += [
-                self.root.path(version.folder)
-                for version in map(_parse_version, folders)
-                if live and version not in live and version.number <= live[-1].number
-            ]
+            live = [version.folder for version in self._live_versions(table_folder)]
+            older = (folder for folder in folders if live and folder < live[-1])
+            paths += [self.root.path(folder) for folder in older if folder not in live]
         return paths
 
-    def _compact(self, table: Table, live: list[_Version]) -> None:
-        full_size, *change_sizes = (self.root.size(version.folder) for version in live)
-        if sum(change_sizes) >= _REWRITE_SHARE * full_size:
-            self.replace(table, self.read(table))
-            return
-        version = _next_version(table, live, _COMBINED)
-        newest = last_by(self._change_log(table, live[1:]), table.key, ["_version"])
-        _sorted(table, newest).write.parquet(self.root.path(version.folder))
-        self._commit(version)
+    def _newest_rows(self, table: Table, versions: list[_Version]) -> DataFrame:
+        """The rows of `versions` whose key no later one holds, with `_version` and `_removed`."""
+        tagged_schema = f"{table.schema}, _version int, _removed boolean"
+        rows = self._scan(tagged_schema, [each for each in versions if each.kind != _FULL])
+        if versions[0].kind == _FULL and versions[0].row_count:
+            full = self._scan(table.schema, versions[:1])
+            rows = full.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(rows)
+        later = [each for each in versions if each.row_count][1:]
+        if not later:
+            return rows
+        later_keys = self._scan(tagged_schema, later).selectExpr(
+            *(f"{name} AS later_{name}" for name in table.key), "_version AS later_version"
+        )
+        same_key = " AND ".join(f"{name} = later_{name}" for name in table.key)
+        is_replaced = F.expr(f"{same_key} AND _version < later_version")
+        return rows.join(join_side(later_keys, _row_count(later)), is_replaced, "left_anti")
+
+    def _scan(self, schema: str, versions: list[_Version]) -> DataFrame:
+        paths = [self.root.path(version.folder) for version in versions]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, table: Table, number: int, kind: str, rows: DataFrame) -> _Version:
+        """Write a folder. Sorting each file lets Parquet's statistics skip most of it later."""
+        folder, written = _new_folder(table, number, kind), Observation()
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
+        rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
+            self.root.path(folder), partitionBy=list(table.partition_by) if kind == _FULL else None
+        )
+        return _Version(number, kind, folder, written.get["row_count"])
 
-    def _change_log(self, table: Table, changes: list[_Version]) -> DataFrame:
-        return self._scan(f"{table.schema}, _version int, _removed boolean", *changes)
+    def _commit(self, version: _Version) -> None:
+        self.root.touch(f"{version.folder}/{_MARKER}{version.row_count}")
 
     def _live_versions(self, table_folder: str) -> list[_Version]:
         """The newest committed full version, followed by the changes that still apply to it."""
         live: list[_Version] = []
-        for marker in self.root.glob(f"{table_folder}/*/{_MARKER}"):
-            version = _parse_version(posixpath.dirname(marker))
-            builds_on = {_FULL: [], _COMBINED: live[:1], _CHANGES: live}[version.kind]
-            live = [*builds_on, version]
+        for marker in self.root.glob(f"{table_folder}/*/{_MARKER}*"):
+            folder, row_count = marker.split(f"/{_MARKER}")
+            number, kind, _ = posixpath.basename(folder).split("-")
+            builds_on = {_FULL: [], _COMBINED: live[:1], _CHANGES: live}[kind]
+            live = [*builds_on, _Version(int(number), kind, folder, int(row_count))]
         return live
 
     def _required_versions(self, table: Table) -> list[_Version]:
@@ -142,28 +164,14 @@ class Warehouse:
             raise MissingTableError(f"{table.name} has not been written to {self.root.location}")
         return live
 
-    def _scan(self, schema: str, *versions: _Version) -> DataFrame:
-        paths = [self.root.path(version.folder) for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _commit(self, version: _Version) -> None:
-        self.root.touch(f"{version.folder}/{_MARKER}")
-
 
 def _folder(table: Table) -> str:
     return table.name.replace(".", "/")
 
 
-def _next_version(table: Table, live: list[_Version], kind: str) -> _Version:
-    number = live[-1].number + 1 if live else 1
-    return _Version(number, kind, f"{_folder(table)}/{number:08d}-{kind}-{uuid4().hex}")
-
-
-def _parse_version(folder: str) -> _Version:
-    number, kind, _ = posixpath.basename(folder).split("-")
-    return _Version(int(number), kind, folder)
+def _new_folder(table: Table, number: int, kind: str) -> str:
+    return f"{_folder(table)}/{number:08d}-{kind}-{uuid4().hex}"
 
 
-def _sorted(table: Table, rows: DataFrame) -> DataFrame:
-    """Sort each file, so that Parquet statistics let a filter skip most of it."""
-    return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+def _row_count(versions: list[_Version]) -> int:
+    return sum(version.row_count for version in versions)
