@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
 from oddtape.errors import PipelineError
+from oddtape.execution.scratch import shared_folder
 from oddtape.kernels.quote_clients import PanelClient, UrlClient
 from oddtape.operators.conform import LATEST_FEED_TIME
 from oddtape.operators.report import Selection
@@ -27,7 +28,6 @@ from oddtape.sources.inputs import (
     read_ticker_lists,
     read_versions,
 )
-from oddtape.sources.scratch import shared_folder
 from oddtape.sources.store import Store
 from oddtape.sources.warehouse import Warehouse
 from oddtape.streaming import alerts, bars, feeds

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape.errors import PipelineError
-from oddtape.sources.files import Folder
+from oddtape.execution.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, str] = {}

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddtape.sources.scratch import checkpoint
+from oddtape.execution.scratch import checkpoint
 
 # The session setting that limits a broadcast, in rows of a few keys and numbers.
 BROADCAST_ROWS_SETTING = "spark.oddtape.maxBroadcastRows"

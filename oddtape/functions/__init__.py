@@ -1,5 +1,5 @@
-"""Formulas over single rows.
+"""Formulas over single rows, and helpers for applying them.
 
-Each function takes Spark SQL expressions and returns one, for use in `selectExpr` or `F.expr`.
+A formula takes Spark SQL expressions and returns one, for use in `selectExpr` or `F.expr`.
 They use built-in functions only and do not depend on the session's time zone or ANSI mode.
 """

@@ -11,12 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import measure
 from oddtape.functions.expressions import summarize
 from oddtape.functions.numeric import log_bucket
 from oddtape.kernels.sigma_clip import CLIPPED, clip_histogram
 from oddtape.operators.peers import with_points
-from oddtape.operators.sizing import measure
-from oddtape.sources.scratch import materialize
 from oddtape.tables import MARKET_DAY
 
 

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import summarize
 from oddtape.operators import forest
 from oddtape.operators.forest import Forests
 from oddtape.operators.percentiles import percentiles
-from oddtape.operators.sizing import lookup
 from oddtape.settings import DEFAULT_FOREST, ForestSettings
-from oddtape.sources.scratch import materialize
 
 IS_FLAGGED = "anomaly_flag = -1"
 BY_MARKET = ("market",)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators import forest
 from oddtape.operators.detection import IS_FLAGGED, Detector, calibrate, raw_scores, train
@@ -12,7 +14,6 @@ from oddtape.operators.features import MODEL_COLUMNS
 from oddtape.operators.percentiles import percentiles
 from oddtape.operators.retention import lookback_of_market
 from oddtape.operators.screens import is_unusual
-from oddtape.operators.sizing import lookup
 from oddtape.settings import (
     DEFAULT_FOREST,
     FEATURES,
@@ -20,7 +21,6 @@ from oddtape.settings import (
     ZSCORE_LIMIT,
     ForestSettings,
 )
-from oddtape.sources.scratch import materialize
 from oddtape.tables import TICKER_DAY
 
 _EFFECTS = dict(zip(FEATURES, ("return_effect", "self_effect", "market_effect")))

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddtape.execution.scratch import materialize
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.peers import with_peer_zscore
 from oddtape.operators.series import with_bar_number, with_own_features
 from oddtape.operators.versions import current_closes
 from oddtape.settings import FEATURES, MARKETS, WINDOW
-from oddtape.sources.scratch import materialize
 from oddtape.tables import STOCK_FEATURES, TICKER_DAY
 
 # What identifies a model's input row, followed by what the model sees of it.

@@ -15,9 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddtape.execution.sizing import lookup, may_broadcast, measure
 from oddtape.functions.expressions import listed, summarize
 from oddtape.kernels.forest_tasks import PoolTask, load_forests, score_batch
-from oddtape.operators.sizing import lookup, may_broadcast, measure
 from oddtape.settings import DEFAULT_FOREST, FEATURES, ForestSettings
 from oddtape.tables import TICKER_DAY
 

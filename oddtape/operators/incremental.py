@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import Measured, measure
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.ordering import top_by
 from oddtape.operators.peers import market_day_moments, with_peer_zscore
 from oddtape.operators.series import with_own_features
-from oddtape.operators.sizing import Measured, measure
 from oddtape.operators.versions import VERSION_ORDER, current
 from oddtape.settings import WINDOW
 from oddtape.tables import MARKET_DAY, TICKER_DAY

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import listed, summarize
-from oddtape.operators.sizing import lookup
-from oddtape.sources.scratch import materialize
 
 
 def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,9 +11,9 @@ doubles.
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import once, summarize
 from oddtape.functions.numeric import basis_points, round2
-from oddtape.operators.sizing import lookup
 from oddtape.tables import MARKET_DAY
 
 _OUTSIZED = "1e12"

@@ -10,9 +10,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import measure
 from oddtape.functions.expressions import listed, summarize
 from oddtape.functions.numeric import log_bucket
-from oddtape.operators.sizing import measure
 
 _BUCKETS = 65_536
 _HISTOGRAM = ("count(1) AS bucket_rows", "min(value) AS bucket_low", "max(value) AS bucket_high")

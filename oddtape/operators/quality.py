@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import lookup
 from oddtape.functions.numeric import basis_points
 from oddtape.operators.conform import LATEST_FEED_TIME, daily_closes
 from oddtape.operators.series import (
@@ -10,9 +12,7 @@ from oddtape.operators.series import (
     with_percent_change,
     with_returns,
 )
-from oddtape.operators.sizing import lookup
 from oddtape.settings import WINDOW
-from oddtape.sources.scratch import materialize
 from oddtape.tables import MARKET_DAY, TICKER_DAY
 
 

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.screens import is_unusual
-from oddtape.operators.sizing import lookup
 from oddtape.settings import FEATURES, ZSCORE_LIMIT
 from oddtape.tables import MARKET_DAY
 

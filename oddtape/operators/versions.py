@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import lookup, measure
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.ordering import in_slices, last_by
-from oddtape.operators.sizing import lookup, measure
-from oddtape.sources.scratch import materialize
 from oddtape.tables import BAR_FIELDS, BAR_HISTORY, MARKET_DAY, TICKER_DAY
 
 # The order of a bar's versions, oldest first.

@@ -7,11 +7,11 @@ bars where it is read. Cells are never shuffled.
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import measure
 from oddtape.functions.dates import iso_day
 from oddtape.functions.expressions import listed, once, summarize
 from oddtape.functions.parsing import number, whole_number
 from oddtape.operators.ordering import last_by
-from oddtape.operators.sizing import measure
 
 # Bar columns and the header fields that fill them, in lower case.
 _FIELDS = {

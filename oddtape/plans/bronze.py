@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from oddtape import tables
 from oddtape.errors import EmptyTableError
+from oddtape.execution.sizing import measure
 from oddtape.operators import json_feed, wide_feed
-from oddtape.operators.sizing import measure
 from oddtape.operators.universe import listed_tickers
 from oddtape.settings import JSON_MARKET, WIDE_MARKET
 from oddtape.sources.store import Store

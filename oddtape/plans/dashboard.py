@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from oddtape import tables
+from oddtape.execution.parallel import side_by_side
+from oddtape.execution.scratch import materialize
 from oddtape.operators import report
 from oddtape.operators.report import OPENING_VIEW, Selection
-from oddtape.plans.parallel import side_by_side
-from oddtape.sources.scratch import materialize
 from oddtape.sources.store import Store
 
 

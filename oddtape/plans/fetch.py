@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from oddtape import tables
+from oddtape.execution.parallel import side_by_side
 from oddtape.kernels.quote_clients import Client
 from oddtape.operators import json_feed, wide_feed
 from oddtape.operators.conform import BAR_COLUMNS, conform
 from oddtape.operators.universe import listed_tickers
-from oddtape.plans.parallel import side_by_side
 from oddtape.settings import JSON_MARKET, LOOKBACK_MONTHS, WIDE_MARKET
 from oddtape.sources import quotes
 from oddtape.sources.inputs import input_path, read_input
@@ -20,8 +20,8 @@ def fetch_history(
     wide_client: Client,
     connections: int = quotes.CONNECTIONS,
     symbols_per_download: int = quotes.SYMBOLS_PER_DOWNLOAD,
-) -> DataFrame:
-    """Append both feeds' answers to `landing`, and return each listed ticker's newest bars.
+) -> None:
+    """Append both feeds' answers to the input tables in `landing`.
 
     Earlier answers stay, so a ticker whose request fails tonight keeps its last good history.
     """
@@ -39,6 +39,13 @@ def fetch_history(
         lambda: responses.write.parquet(input_path(landing, tables.FEED_RESPONSES), mode="append"),
         lambda: downloads.write.parquet(input_path(landing, tables.PANEL_DOWNLOADS), mode="append"),
     )
+
+
+def landed_bars(ticker_lists: DataFrame, landing: str) -> DataFrame:
+    """Each listed ticker's newest bars among the answers in `landing`, in the silver shape."""
+    spark = ticker_lists.sparkSession
+    json_tickers = listed_tickers(ticker_lists, JSON_MARKET)
+    wide_tickers = listed_tickers(ticker_lists, WIDE_MARKET)
     return conform(
         json_feed.latest_bars(read_input(spark, landing, tables.FEED_RESPONSES), json_tickers),
         wide_feed.latest_bars(read_input(spark, landing, tables.PANEL_DOWNLOADS), wide_tickers),

@@ -5,11 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from oddtape import tables
+from oddtape.execution.sizing import Measured, measure
 from oddtape.operators import detection, incremental, sketches
 from oddtape.operators.conform import LAST_DELIVERED, daily_closes
 from oddtape.operators.detection import Detector
 from oddtape.operators.features import MODEL_COLUMNS, build_features, scorable
-from oddtape.operators.sizing import Measured, measure
 from oddtape.plans import silver
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
 from oddtape.sources.store import Store

@@ -9,10 +9,10 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
+from oddtape.execution.files import Folder
+from oddtape.execution.parallel import side_by_side
 from oddtape.plans import bronze, gold, silver
-from oddtape.plans.parallel import side_by_side
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
-from oddtape.sources.files import Folder
 from oddtape.sources.inputs import read_input, read_ticker_lists
 from oddtape.sources.store import Store
 from oddtape.tables import Table

@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
+from oddtape.execution.scratch import materialize
 from oddtape.operators import clipping, features, peers, screens, series, sketches
 from oddtape.operators.features import MODEL_COLUMNS
 from oddtape.operators.versions import current_closes
 from oddtape.plans import gold
 from oddtape.settings import ZSCORE_LIMIT
 from oddtape.sources.inputs import read_versions
-from oddtape.sources.scratch import materialize
 from oddtape.sources.warehouse import Warehouse
 from oddtape.tables import BAR_UPDATES, STOCK_FEATURES, TICKER_DAY
 

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
+from oddtape.execution.parallel import side_by_side
+from oddtape.execution.scratch import materialize
 from oddtape.operators import detection, diagnostics, forest, sketches, versions
 from oddtape.operators.detection import BY_MARKET
 from oddtape.operators.features import MODEL_COLUMNS, build_features, scorable
 from oddtape.plans import gold
-from oddtape.plans.parallel import side_by_side
 from oddtape.queries.features import closes, model_input
 from oddtape.settings import DEFAULT_FOREST
 from oddtape.sources.inputs import read_versions
-from oddtape.sources.scratch import materialize
 from oddtape.sources.warehouse import Warehouse
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddtape.execution.scratch import materialize
 from oddtape.operators import detection, report
 from oddtape.operators.features import build_features, scorable
 from oddtape.operators.report import OPENING_VIEW, REPORT_COLUMNS, Selection
@@ -11,7 +12,6 @@ from oddtape.operators.series import with_bar_number
 from oddtape.plans import dashboard, gold
 from oddtape.queries.features import closes, model_input, scorable_features
 from oddtape.settings import WIDE_MARKET
-from oddtape.sources.scratch import materialize
 from oddtape.sources.warehouse import Warehouse
 
 

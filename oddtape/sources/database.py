@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddtape.errors import EmptyTableError, PipelineError
+from oddtape.execution.scratch import is_local, materialize, scratch_path
 from oddtape.functions.expressions import listed
-from oddtape.sources.inputs import standard_name, with_standard_names
-from oddtape.sources.scratch import is_local, materialize, scratch_path
+from oddtape.functions.names import standard_name, with_standard_names
 from oddtape.tables import Table
 
 # Session settings under this prefix are JDBC options, as in `spark.oddtape.jdbc.url`.
@@ -23,6 +23,8 @@ _DEFAULT_OPTIONS = {
     "preferTimestampNTZ": "true",
 }
 
+_WRITE_ATTEMPTS = 3
+
 # Columns by whose range a read is split across connections, best first.
 _SPLIT_COLUMNS = ("index", "date")
 
@@ -31,7 +33,8 @@ class Database:
     """A database reached with Spark's JDBC `options`, such as `url`, `user` and `password`.
 
     `numPartitions` is the number of parallel connections. A table `layer.name` lives in the
-    database schema `layer`, unless `table_names` maps it to another name.
+    database schema `layer`, unless `table_names` maps it to another name. The database must quote
+    names in the standard way, as PostgreSQL and Derby do.
     """
 
     def __init__(
@@ -60,7 +63,7 @@ class Database:
         """Drop the table and write it again.
 
         The rows are computed first, so a failure in them leaves the old table alone. A task that
-        is retried after its commit inserts twice, so the row count is checked afterwards.
+        is retried after its commit inserts twice, so a wrong row count repeats the write.
         """
         rows = materialize(rows.selectExpr(*table.columns))
         expected = rows.count()
@@ -72,10 +75,12 @@ class Database:
             rows, column_types = _fit_to_derby(rows)
             if column_types:
                 options["createTableColumnTypes"] = column_types
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
-        (written,) = self._first_row(f"SELECT COUNT(*) AS row_count FROM {name}")
-        if written != expected:
-            raise PipelineError(f"{name} holds {written} rows, not {expected}; write it again")
+        for _ in range(_WRITE_ATTEMPTS):
+            rows.write.format("jdbc").options(**options).mode("overwrite").save()
+            (written,) = self._first_row(f"SELECT COUNT(*) AS row_count FROM {name}")
+            if written == expected:
+                return
+        raise PipelineError(f"{name} holds {written} rows instead of {expected}")
 
     def _scan(self, relation: str) -> DataFrame:
         whole = self._reader(relation).load()

@@ -8,9 +8,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.sizing import measure
 from oddtape.functions.expressions import summarize
 from oddtape.kernels.quote_clients import Client, ask_each
-from oddtape.operators.sizing import measure
 
 CONNECTIONS = 8
 SYMBOLS_PER_DOWNLOAD = 50

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddtape.errors import EmptyTableError, MissingTableError
-from oddtape.operators.sizing import join_side
-from oddtape.sources.files import Folder
-from oddtape.sources.scratch import scratch_path
+from oddtape.execution.files import Folder
+from oddtape.execution.scratch import scratch_path
+from oddtape.execution.sizing import join_side
 from oddtape.tables import Table
 
 _MARKER = "_COMMITTED-"

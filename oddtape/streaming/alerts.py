@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oddtape import tables
+from oddtape.execution.scratch import checkpoint
+from oddtape.execution.sizing import Measured, measure
 from oddtape.operators.detection import IS_FLAGGED
 from oddtape.operators.features import MODEL_COLUMNS, scorable
 from oddtape.operators.incremental import matching, measure_dated
-from oddtape.operators.sizing import Measured, measure
 from oddtape.plans import gold
 from oddtape.settings import WINDOW
-from oddtape.sources.scratch import checkpoint
 from oddtape.sources.warehouse import Warehouse
 from oddtape.streaming.runtime import maintain
 from oddtape.tables import TICKER_DAY

@@ -4,8 +4,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddtape.sources.inputs import read_input, with_standard_names
-from oddtape.sources.scratch import scratch_path
+from oddtape.execution.scratch import scratch_path
+from oddtape.functions.names import with_standard_names
+from oddtape.sources.inputs import read_input
 from oddtape.tables import Table
 
 REPLAY_BATCHES = 3

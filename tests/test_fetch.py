@@ -11,7 +11,7 @@ import pytest
 from oddtape import tables
 from oddtape.kernels import quote_clients
 from oddtape.kernels.quote_clients import PanelClient, UrlClient
-from oddtape.plans.fetch import fetch_history
+from oddtape.plans.fetch import fetch_history, landed_bars
 from oddtape.sources.inputs import read_input
 from tests.made_up import epoch, json_answer
 from tests.support import day, frame, tuples
@@ -55,14 +55,15 @@ def test_every_listed_ticker_is_fetched_for_its_markets_lookback(spark, tmp_path
     (tmp_path / "A3-3.json").write_text(json_answer([{"date": epoch(day(0)), "close": 3}]))
     symbols = '{"brasil": ["A3", "A3", "GONE3"], "eua": ["A", "B", "C", "D", "E"]}'
     landing = str(tmp_path / "landing")
-    bars = fetch_history(
-        frame(spark, tables.TICKER_LISTS.schema, [(1, symbols)]),
+    ticker_lists = frame(spark, tables.TICKER_LISTS.schema, [(1, symbols)])
+    fetch_history(
+        ticker_lists,
         landing,
         UrlClient(tmp_path.as_uri() + "/{symbols}-{months}.json", retries=0),
         PanelClient(download),
         symbols_per_download=2,
     )
-    assert tuples(bars, "market", "ticker", "date", "close") == [
+    assert tuples(landed_bars(ticker_lists, landing), "market", "ticker", "date", "close") == [
         ("brasil", "A3", day(0), 3),
         *(("eua", ticker, day(0), 12) for ticker in "ABCDE"),
     ]

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from oddtape import tables
+from oddtape.execution.sizing import BROADCAST_ROWS_SETTING
 from oddtape.operators import detection, diagnostics, forest
 from oddtape.operators.features import MODEL_COLUMNS
-from oddtape.operators.sizing import BROADCAST_ROWS_SETTING
 from oddtape.queries import bars_sql, features_sql, models, streams
 from oddtape.settings import FEATURES, ForestSettings
 from tests import made_up

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddtape import tables
-from oddtape.operators.sizing import BROADCAST_ROWS_SETTING
+from oddtape.execution.sizing import BROADCAST_ROWS_SETTING
 from oddtape.plans import gold, silver
 from oddtape.queries import bars_sql, conform_sql, features_sql, streams_sql
 from oddtape.sources.inputs import input_path, read_versions

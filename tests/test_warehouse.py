@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from oddtape.errors import MissingTableError, PipelineError
-from oddtape.sources.scratch import materialize, shared_folder
+from oddtape.execution.scratch import materialize, shared_folder
 from oddtape.sources.warehouse import Warehouse
 from oddtape.tables import Table
 from tests.support import frame, tuples
