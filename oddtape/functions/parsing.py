@@ -8,7 +8,7 @@ from oddtape.functions.expressions import once
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # The usual spellings, which cannot overflow and need no further check.
-_PLAIN_NUMBER = r"\A-?\d{1,18}+\.?\d*+\z"
+_PLAIN_NUMBER = r"\A-?\d{1,18}+(\.\d*+)?\z"
 _PLAIN_WHOLE_NUMBER = r"\A-?\d{1,18}+(\.0*+)?\z"
 
 

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import measure
 from oddtape.functions.expressions import summarize
 from oddtape.functions.numeric import log_bucket
@@ -21,11 +20,14 @@ from oddtape.tables import MARKET_DAY
 
 
 def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
-    """Repeatedly drop the returns more than `deviations` from the mean of those that remain."""
+    """Repeatedly drop the returns more than `deviations` from the mean of those that remain.
+
+    `returns` may be scanned more than once, so it should be stored.
+    """
     if deviations < 1:
         raise ValueError("clipping within one deviation could remove every return")
-    stored = materialize(returns.selectExpr(*MARKET_DAY, "daily_variation_pct"))
-    values = with_points(stored).where("points IS NOT NULL")
+    narrow = returns.selectExpr(*MARKET_DAY, "daily_variation_pct")
+    values = with_points(narrow).where("points IS NOT NULL")
     bucket = f"IF(outsized = 0, {log_bucket('points')}, points) AS bucket"
     remaining, scans = values, []
     while True:

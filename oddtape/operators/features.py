@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from oddtape.execution.scratch import materialize
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.peers import with_peer_zscore
-from oddtape.operators.series import with_bar_number, with_own_features
+from oddtape.operators.series import (
+    with_bar_number,
+    with_both_returns,
+    with_own_features,
+    with_self_zscore,
+)
 from oddtape.operators.versions import current_closes
 from oddtape.settings import FEATURES, MARKETS, WINDOW
 from oddtape.tables import STOCK_FEATURES, TICKER_DAY
@@ -23,6 +28,18 @@ def build_features(closes: DataFrame, window: int = WINDOW) -> DataFrame:
     return with_peer_zscore(materialize(with_own_features(closes, window)))
 
 
+def build_adjusted_features(closes: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Like `build_features`, but a return follows `adjusted_close` wherever that gives one."""
+    returns = with_both_returns(closes).selectExpr(
+        "market",
+        *TICKER_DAY,
+        "today_close",
+        "adjusted_variation_pct IS NOT NULL AS is_adjusted",
+        "coalesce(adjusted_variation_pct, daily_variation_pct) AS daily_variation_pct",
+    )
+    return with_peer_zscore(materialize(with_self_zscore(returns, window)))
+
+
 def scorable(
     features: DataFrame, window: int = WINDOW, markets: Sequence[str] = MARKETS
 ) -> DataFrame:

@@ -5,13 +5,7 @@ from pyspark.sql import DataFrame
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import lookup
 from oddtape.functions.numeric import basis_points
-from oddtape.operators.conform import LATEST_FEED_TIME, daily_closes
-from oddtape.operators.series import (
-    OVER_HISTORY,
-    with_bar_number,
-    with_percent_change,
-    with_returns,
-)
+from oddtape.operators.series import OVER_HISTORY, with_bar_number, with_both_returns
 from oddtape.settings import WINDOW
 from oddtape.tables import MARKET_DAY, TICKER_DAY
 
@@ -89,12 +83,29 @@ def stale_runs(closes: DataFrame, min_bars: int = WINDOW + 1) -> DataFrame:
     )
 
 
-def split_suspects(bars: DataFrame, min_gap_pct: float = 10) -> DataFrame:
-    """Days on which the close and the adjusted close moved at least `min_gap_pct` apart."""
-    closes = daily_closes(bars, [*LATEST_FEED_TIME, "adjusted_close"])
-    returns = with_percent_change(
-        with_returns(closes), "adjusted_close", "previous_adjusted", "adjusted_variation_pct"
+def price_spikes(closes: DataFrame, min_factor: float = 5) -> DataFrame:
+    """Closes that are `min_factor` times above, or below, both neighbouring positive closes.
+
+    A true jump or a split lasts. A price that comes straight back is almost surely a feed error.
+    """
+    neighbours = closes.where("close > 0 AND close < double('inf')").selectExpr(
+        "market",
+        *TICKER_DAY,
+        f"lag(close) {OVER_HISTORY} AS previous_close",
+        "close",
+        f"lead(close) {OVER_HISTORY} AS next_close",
     )
+    factor = f"{float(min_factor)}D"
+    direction = f"""CASE
+        WHEN close >= {factor} * previous_close AND close >= {factor} * next_close THEN 'up'
+        WHEN {factor} * close <= previous_close AND {factor} * close <= next_close THEN 'down'
+    END"""
+    return neighbours.selectExpr("*", f"{direction} AS direction").where("direction IS NOT NULL")
+
+
+def split_suspects(closes: DataFrame, min_gap_pct: float = 10) -> DataFrame:
+    """Days on which the close and the adjusted close moved at least `min_gap_pct` apart."""
+    returns = with_both_returns(closes)
     gap = f"({basis_points('daily_variation_pct')} - {basis_points('adjusted_variation_pct')})"
     return returns.selectExpr(
         "market",

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from oddtape.functions.expressions import summarize
+from oddtape.execution.sizing import lookup
+from oddtape.functions.expressions import once, summarize
+from oddtape.functions.numeric import round2
 from oddtape.operators.features import MODEL_COLUMNS
 from oddtape.operators.ordering import numbered, top_by
 from oddtape.settings import FEATURES, WINDOW, ZSCORE_LIMIT
@@ -20,6 +22,21 @@ def unusual_moves(scorable: DataFrame, limit: float = ZSCORE_LIMIT) -> DataFrame
     return numbered(unusual, ["market"], ["-abs(self_zscore)", *TICKER_DAY], "position")
 
 
+def masked_moves(
+    scorable: DataFrame, clipped_baseline: DataFrame, limit: float = ZSCORE_LIMIT
+) -> DataFrame:
+    """The rows that would be unusual if outliers among their peers did not widen the spread."""
+    baseline = clipped_baseline.select(*MARKET_DAY, "clipped_mean", "clipped_stddev")
+    ratio = "try_divide(daily_variation_pct - clipped_mean, clipped_stddev)"
+    return (
+        scorable.where(f"abs(self_zscore) >= {float(limit)} AND NOT {is_unusual(limit)}")
+        .join(lookup(baseline), list(MARKET_DAY))
+        .selectExpr("*", f"{once(ratio)} AS ratio")
+        .selectExpr(*MODEL_COLUMNS, f"{round2('ratio')} AS clipped_zscore")
+        .where(f"abs(clipped_zscore) >= {float(limit)}")
+    )
+
+
 def top_movers(features: DataFrame, count: int = 10) -> DataFrame:
     """The `count` tickers that departed furthest from their market on each day."""
     order = "abs(daily_market_zscore) DESC, abs(daily_variation_pct) DESC, ticker"

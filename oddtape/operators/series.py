@@ -20,7 +20,7 @@ def with_bar_number(bars: DataFrame) -> DataFrame:
     return bars.selectExpr("*", f"row_number() {OVER_HISTORY} AS bar_number")
 
 
-def with_percent_change(bars: DataFrame, price: str, previous: str, change: str) -> DataFrame:
+def _with_percent_change(bars: DataFrame, price: str, previous: str, change: str) -> DataFrame:
     """Add the preceding row's `price` as `previous`, and the rounded percent `change` from it."""
     return (
         bars.selectExpr("*", f"lag({price}) {OVER_HISTORY} AS {previous}")
@@ -36,7 +36,14 @@ def with_returns(bars: DataFrame) -> DataFrame:
     is null, yesterday's is zero or the result is not finite.
     """
     closes = bars.withColumnRenamed("close", "today_close")
-    return with_percent_change(closes, "today_close", "yesterday_close", "daily_variation_pct")
+    return _with_percent_change(closes, "today_close", "yesterday_close", "daily_variation_pct")
+
+
+def with_both_returns(bars: DataFrame) -> DataFrame:
+    """Like `with_returns`, and add the return of `adjusted_close` as `adjusted_variation_pct`."""
+    return _with_percent_change(
+        with_returns(bars), "adjusted_close", "yesterday_adjusted", "adjusted_variation_pct"
+    )
 
 
 def with_trailing_windows(returns: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -92,8 +99,12 @@ def with_trailing_stats(returns: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def with_self_zscore(returns: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add `rolling_observation` and `self_zscore` alone; see `with_trailing_stats`."""
+    stats = with_trailing_stats(returns, window)
+    return stats.drop("rolling_avg_variation", "rolling_stddev_variation")
+
+
 def with_own_features(bars: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add the features that depend on the ticker alone: return, trailing count, `self_zscore`."""
-    return with_trailing_stats(with_returns(bars), window).drop(
-        "yesterday_close", "rolling_avg_variation", "rolling_stddev_variation"
-    )
+    return with_self_zscore(with_returns(bars).drop("yesterday_close"), window)

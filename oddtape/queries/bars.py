@@ -69,6 +69,11 @@ def stale_price_runs(spark: SparkSession, source: str) -> DataFrame:
     return quality.stale_runs(versions.current_closes(read_versions(spark, source)))
 
 
+def price_spikes(spark: SparkSession, source: str, min_factor: float = 5) -> DataFrame:
+    """One-day closes far off both neighbours: feed errors that would each cause two flags."""
+    return quality.price_spikes(versions.current_closes(read_versions(spark, source)), min_factor)
+
+
 def bar_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
     """How late each market-day's bars came and how many were corrected."""
     return versions.arrival_lag(read_versions(spark, source))

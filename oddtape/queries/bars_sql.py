@@ -100,3 +100,15 @@ SELECT market, date, count(*) AS bar_count, count(*) FILTER (first_lag > 0) AS l
        max(last_lag)::INT AS max_last_lag
 FROM bars GROUP BY ALL
 """
+
+PRICE_SPIKES = f"""
+WITH neighbours AS (
+    SELECT market, ticker, date, lag(close) OVER by_date AS previous_close, close,
+           lead(close) OVER by_date AS next_close
+    FROM {CURRENT} WHERE close > 0 AND isfinite(close)
+    WINDOW by_date AS (PARTITION BY ticker ORDER BY date)
+    QUALIFY previous_close + next_close IS NOT NULL)
+SELECT *, IF(close > next_close, 'up', 'down') AS direction FROM neighbours
+WHERE close >= 5 * greatest(previous_close, next_close)
+   OR 5 * close <= least(previous_close, next_close)
+"""

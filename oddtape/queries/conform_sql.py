@@ -1,6 +1,6 @@
 """The results of `conform` in DuckDB's SQL, over views named like the input tables."""
 
-from oddtape.queries.features_sql import features_of, percent_change
+from oddtape.queries.features_sql import CLOSE_CHANGE, features_of, percent_change
 
 _PRICES = "open_price AS open, high_price AS high, low_price AS low, close_price AS close, volume"
 
@@ -37,10 +37,17 @@ FROM {_BRONZE} WHERE date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 
 FEATURES_FROM_BRONZE = f"SELECT * FROM {features_of(_DAILY_BARS)}"
 
+_ADJUSTED_CHANGE = percent_change("adjusted_close")
+
+SPLIT_ADJUSTED_FEATURES = f"""
+SELECT * FROM {features_of(_DAILY_BARS, f"coalesce({_ADJUSTED_CHANGE}, {CLOSE_CHANGE})")}
+JOIN (SELECT ticker, date, {_ADJUSTED_CHANGE} IS NOT NULL AS is_adjusted FROM {_DAILY_BARS})
+USING (ticker, date)
+"""
+
 SPLIT_SUSPECTS = f"""
 SELECT market, ticker, date, plain::DOUBLE AS daily_variation_pct,
        adjusted::DOUBLE AS adjusted_variation_pct, (plain - adjusted)::DOUBLE AS gap_pct
-FROM (SELECT *, {percent_change("close")} AS plain, {percent_change("adjusted_close")} AS adjusted
-      FROM {_DAILY_BARS})
+FROM (SELECT *, {CLOSE_CHANGE} AS plain, {_ADJUSTED_CHANGE} AS adjusted FROM {_DAILY_BARS})
 WHERE abs(plain - adjusted) >= 10
 """

@@ -84,7 +84,7 @@ def peer_return_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def clipped_market_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Each market-day's mean and deviation without outliers, so a bad price masks nothing."""
-    return clipping.clipped_baseline(_bare_returns(spark, source))
+    return clipping.clipped_baseline(materialize(_bare_returns(spark, source).drop("ticker")))
 
 
 def scorable_features(spark: SparkSession, source: str) -> DataFrame:
@@ -107,6 +107,13 @@ def unusual_moves(spark: SparkSession, source: str, limit: float = ZSCORE_LIMIT)
     return screens.unusual_moves(model_input(spark, source), limit)
 
 
+def masked_moves(spark: SparkSession, source: str, limit: float = ZSCORE_LIMIT) -> DataFrame:
+    """Unusual moves that only show once the market-day's outliers are clipped away."""
+    own = materialize(series.with_own_features(closes(spark, source)))
+    rows = features.scorable(peers.with_peer_zscore(own))
+    return screens.masked_moves(rows, clipping.clipped_baseline(own), limit)
+
+
 def daily_top_movers(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
     """The tickers that departed furthest from their market on each day."""
     return screens.top_movers(features.build_features(closes(spark, source)), count)

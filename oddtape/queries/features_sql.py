@@ -13,17 +13,20 @@ def percent_change(price: str) -> str:
     return rounded(f"({price} - {previous}) / nullif({previous}, 0) * 100")
 
 
-def returns_of(bars: str) -> str:
+CLOSE_CHANGE = percent_change("close")
+
+
+def returns_of(bars: str, change: str = CLOSE_CHANGE) -> str:
     """Returns in percent and, as `x`, in whole basis points."""
     return f"""(
     SELECT * EXCLUDE (pct), pct::DOUBLE AS daily_variation_pct, (pct * 100)::HUGEINT AS x FROM (
         SELECT market, ticker, date, close AS today_close,
                lag(close) OVER (PARTITION BY ticker ORDER BY date) AS yesterday_close,
-               {percent_change("close")} AS pct
+               {change} AS pct
         FROM {bars}))"""
 
 
-def statistics_of(bars: str, window: int = 14) -> str:
+def statistics_of(bars: str, window: int = 14, change: str = CLOSE_CHANGE) -> str:
     """Every trailing and peer statistic, from integer sums."""
     return f"""(
     SELECT market, ticker, date, today_close, daily_variation_pct, n AS rolling_observation,
@@ -40,17 +43,17 @@ def statistics_of(bars: str, window: int = 14) -> str:
         SELECT *, count(x) OVER past AS n, sum(x) OVER past AS s, sum(x * x) OVER past AS q,
                count(x) OVER peers - (x IS NOT NULL)::INT AS m, sum(x) OVER peers - x AS ps,
                sum(x * x) OVER peers - x * x AS pq
-        FROM {returns_of(bars)}
+        FROM {returns_of(bars, change)}
         WINDOW peers AS (PARTITION BY market, date),
                past AS (PARTITION BY ticker ORDER BY date
                         ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)))"""
 
 
-def features_of(bars: str) -> str:
+def features_of(bars: str, change: str = CLOSE_CHANGE) -> str:
     return f"""(
     SELECT market, ticker, date, today_close, daily_variation_pct, self_zscore,
            rolling_observation, daily_market_zscore
-    FROM {statistics_of(bars)})"""
+    FROM {statistics_of(bars, change=change)})"""
 
 
 def scorable_of(features: str) -> str:
@@ -172,3 +175,11 @@ SELECT market, date, return_count, len(kept) AS kept_count, rounds,
        list_stddev_pop(kept::DOUBLE[]) / 100 AS clipped_stddev
 FROM steps QUALIFY rounds = max(rounds) OVER (PARTITION BY market, date)
 """
+
+MASKED_MOVES = f"""
+SELECT market, ticker, date, daily_variation_pct, self_zscore, daily_market_zscore,
+       {rounded("(daily_variation_pct - clipped_mean) / nullif(clipped_stddev, 0)")}::DOUBLE
+           AS clipped_zscore
+FROM {SCORABLE} JOIN ({CLIPPED_MARKET_BASELINE}) USING (market, date)
+WHERE abs(self_zscore) >= 3 AND abs(daily_market_zscore) < 3 AND abs(clipped_zscore) >= 3
+"""

@@ -45,8 +45,9 @@ def maintain_alerts(
         warehouse.merge(tables.LIVE_SCORES, verdicts, remove_when="anomaly_flag IS NULL")
 
     for table in filter(warehouse.exists, (tables.LIVE_ALERTS, tables.LIVE_SCORES)):
-        live = measure_dated(warehouse.read(table))
-        warehouse.merge(table, matching(nightly_scores, live, key), remove_when="true")
+        refitted = measure(matching(nightly_scores, measure_dated(warehouse.read(table)), key))
+        if refitted.count:
+            warehouse.merge(table, refitted.rows, remove_when="true")
     warehouse.create_if_missing(tables.LIVE_SCORES)
     return maintain(
         versions,

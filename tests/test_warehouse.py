@@ -52,6 +52,12 @@ def test_merges_apply_in_order_and_only_large_ones_rewrite_the_table(
     assert [int(Path(path).name[:8]) for path in warehouse.obsolete()] == obsolete
 
 
+def test_files_are_sorted_for_skipping(spark, warehouse):
+    table = Table("test.sorted", "v bigint", sort_by=("v",))
+    warehouse.replace(table, spark.range(50, numPartitions=1).selectExpr("-id AS v"))
+    assert warehouse.read(table).toArrow()["v"].to_pylist() == list(range(-49, 1))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
