@@ -50,19 +50,19 @@ def seed_stability(
     rows: DataFrame, seeds: Sequence[int], settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Train once per seed, all in the same passes, and summarize each stored row's verdicts."""
-    each_seed = f"explode(array({listed(f'{seed:d}L' for seed in sorted(set(seeds)))})) AS seed"
-    _, verdicts = train(rows.selectExpr(*MODEL_COLUMNS, each_seed), settings, ["market", "seed"])
-    keys = ["market", *TICKER_DAY]
-    # Adding the few scores in sorted order makes the mean repeatable to the last bit.
-    mean = "aggregate(scores, 0D, (total, score) -> total + score) / size(scores)"
+    literals = [f"{seed:d}L" for seed in sorted(set(seeds))]
+    runs = rows.selectExpr(*MODEL_COLUMNS, f"explode(array({listed(literals)})) AS seed")
+    _, verdicts = train(runs, settings, ["market", "seed"])
+    # Adding the scores seed by seed makes the mean repeatable to the last bit.
+    total = " + ".join(f"max(IF(seed = {seed}, anomaly_score, NULL))" for seed in literals)
+    lowest, highest = "min(anomaly_score)", "max(anomaly_score)"
     return summarize(
-        verdicts, keys, "sort_array(collect_list(anomaly_score)) AS scores"
-    ).selectExpr(
-        *keys,
-        "size(filter(scores, score -> score < 0)) AS votes",
-        "array_min(scores) AS min_score",
-        f"least(greatest({mean}, array_min(scores)), array_max(scores)) AS mean_score",
-        "array_max(scores) AS max_score",
+        verdicts,
+        ["market", *TICKER_DAY],
+        f"int(count_if({IS_FLAGGED})) AS votes",
+        f"{lowest} AS min_score",
+        f"least(greatest(({total}) / {len(literals)}, {lowest}), {highest}) AS mean_score",
+        f"{highest} AS max_score",
     )
 
 

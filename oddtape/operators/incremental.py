@@ -5,9 +5,11 @@ Stored tables are narrowed by date range and by key before anything is shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from oddtape.execution.scratch import checkpoint
 from oddtape.execution.sizing import Measured, measure
 from oddtape.functions.expressions import listed, summarize
 from oddtape.operators.ordering import top_by
@@ -54,8 +56,7 @@ def revise_series(
     """
     values = [name for name in stored.columns if name not in TICKER_DAY]
     carried = [name for name in values if name in bars.rows.columns]
-    starts = summarize(bars.rows, ["ticker"], "min(date) AS since")
-    history = stored.join(bars.as_join_side(starts), "ticker").selectExpr(
+    history = _history_around(stored, bars, context).selectExpr(
         *TICKER_DAY,
         *carried,
         "today_close AS close",
@@ -63,16 +64,13 @@ def revise_series(
         "false AS is_fresh",
         f"struct({listed(values)}) AS was",
     )
-    lead_in = top_by(history.where("NOT is_reached"), ["ticker"], "date DESC", context)
     fresh = bars.rows.selectExpr(
         *TICKER_DAY, *carried, "close", "true AS is_reached", "true AS is_fresh", "NULL AS was"
     )
     # A new bar sorts right after the stored row that it replaces, and takes over its `was`.
     in_order = "OVER (PARTITION BY ticker ORDER BY date, is_fresh)"
     merged = (
-        lead_in.drop("position")
-        .unionByName(history.where("is_reached"))
-        .unionByName(fresh)
+        history.unionByName(fresh)
         .selectExpr(
             "* EXCEPT (was, is_fresh)",
             f"IF(date = lag(date) {in_order}, lag(was) {in_order}, was) AS was",
@@ -85,7 +83,7 @@ def revise_series(
     revised = derived.where("is_reached").selectExpr(
         *(name if name in produced else f"was.{name}" for name in stored.columns), "was"
     )
-    return measure_dated(_changed(revised, values))
+    return measure(revised.where(f"struct({listed(values)}) IS DISTINCT FROM was"))
 
 
 def revise_features(stored: DataFrame, bars: Measured, window: int = WINDOW) -> Measured:
@@ -93,17 +91,18 @@ def revise_features(stored: DataFrame, bars: Measured, window: int = WINDOW) ->
 
     A bar reaches its ticker's following rows, and every peer on each day whose return it moves.
     """
-    values = [name for name in stored.columns if name not in TICKER_DAY]
     own = revise_series(stored, bars, lambda closes: with_own_features(closes, window), window + 1)
     days = _moved_days(own)
-    untouched = stored.selectExpr("*", f"struct({listed(values)}) AS was")
-    rescored = with_peer_zscore(_rows_of_days(untouched, own, days).drop("daily_market_zscore"))
-    on_calm_days = own.rows.join(days.as_join_side(), list(MARKET_DAY), "left_anti")
-    return measure_dated(
-        _changed(rescored, values)
-        .unionByName(on_calm_days)
-        .selectExpr(*stored.columns, "IF(was IS NULL, 'new', 'restated') AS change")
+    labelled = own.rows.selectExpr(*stored.columns, "IF(was IS NULL, 'new', 'restated') AS change")
+    unlabelled = stored.selectExpr("*", "NULL AS change")
+    peers = _rows_of_days(unlabelled, replace(own, rows=labelled), days)
+    rescored = (
+        with_peer_zscore(peers.withColumnRenamed("daily_market_zscore", "old_zscore"))
+        .where("change IS NOT NULL OR daily_market_zscore IS DISTINCT FROM old_zscore")
+        .selectExpr(*stored.columns, "coalesce(change, 'restated') AS change")
     )
+    on_calm_days = labelled.join(days.as_join_side(), list(MARKET_DAY), "left_anti")
+    return measure_dated(rescored.unionByName(on_calm_days))
 
 
 def revise_moments(stored_returns: DataFrame, revised: Measured) -> DataFrame:
@@ -113,8 +112,30 @@ def revise_moments(stored_returns: DataFrame, revised: Measured) -> DataFrame:
     return days.rows.join(days.as_join_side(totals), list(MARKET_DAY), "left")
 
 
-def _changed(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    return rows.where(f"struct({listed(values)}) IS DISTINCT FROM was")
+def _history_around(stored: DataFrame, bars: Measured, context: int) -> DataFrame:
+    """The stored rows `since` each ticker's earliest new bar, and at least `context` before it.
+
+    Those lie within a few weeks for most tickers. Older data is read only for the others: new
+    tickers and those with long gaps.
+    """
+    usual_days = context * 7 // 5 + 7
+    is_near = f"datediff(since, date) <= {usual_days}"
+    earliest = (bars.metrics["first_day"] or 0) - usual_days
+    starts = summarize(bars.rows, ["ticker"], "min(date) AS since")
+    near = checkpoint(
+        stored.where(f"date >= date_from_unix_date({earliest})")
+        .join(bars.as_join_side(starts), "ticker")
+        .where(is_near)
+    )
+    lead_ins = starts.selectExpr("*", "0 AS found").unionByName(
+        near.where("date < since").selectExpr("ticker", "since", "1 AS found")
+    )
+    counts = summarize(lead_ins, ["ticker", "since"], "sum(found) AS found")
+    short = measure(counts.where(f"found < {context:d}").drop("found"))
+    if not short.count:
+        return near
+    far = stored.join(short.as_join_side(), "ticker").where(f"NOT ({is_near})")
+    return near.unionByName(top_by(far, ["ticker"], "date DESC", context).drop("position"))
 
 
 def _moved_days(revised: Measured) -> Measured:

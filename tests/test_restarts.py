@@ -1,6 +1,8 @@
 """Incremental and streaming jobs end in the same tables, wherever they are stopped."""
 
+import random
 from datetime import datetime, timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from oddtape.queries import bars_sql, conform_sql, features_sql, streams_sql
 from oddtape.sources.inputs import input_path, read_versions
 from oddtape.streaming import alerts, bars, feeds
 from oddtape.streaming.landing import read_landing
-from tests import made_up
+from tests import brute_force, made_up
 from tests.made_up import NIGHT, json_answer, version
 from tests.support import (
     assert_same_rows,
@@ -21,6 +23,7 @@ from tests.support import (
     frame,
     land,
     project,
+    records,
     run_sql,
     session_setting,
     tuples,
@@ -71,6 +74,24 @@ def test_a_feature_update_is_completed_by_repeating_it_even_without_broadcasts(
         assert_same_rows(warehouse.read(table), project(run_sql(odd_source, sql), table.columns))
 
 
+@pytest.mark.parametrize("window", [2, 14])
+def test_updates_find_their_history_across_long_gaps(spark, warehouse, window):
+    rng, ids = random.Random(window), count()
+
+    def delivery(size):
+        days = [*range(20), *range(200, 205), *range(400, 1_000, 30), *range(1_000, 1_010)]
+        rows = [
+            version(rng.choice("xxxy"), rng.choice("ABCDEFG"), day(rng.choice(days)), c, next(ids))
+            for c in rng.choices([None, 0.0, *made_up.walk(rng, 40)], k=size)
+        ]
+        return frame(spark, tables.CURRENT_BARS.schema, rows)
+
+    gold.store_bars_and_features(warehouse, delivery(500), window)
+    gold.update_features(warehouse, delivery(12), window)
+    expected = brute_force.features(records(warehouse.read(tables.CURRENT_BARS)), window)
+    assert_same_rows(warehouse.read(tables.STOCK_FEATURES), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "broken", "result", "sql"),
     [
