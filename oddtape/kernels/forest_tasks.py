@@ -1,7 +1,8 @@
 """The forest's work on one Arrow table or batch.
 
-A *pool* holds one group's training rows, or a uniform sample of them, with the columns `lot` (a
-random number that orders them), `training_rows` (the size of the whole group) and `forest_seed`.
+A *pool* holds a uniform sample of one group's training rows, for the batch of trees that starts at
+`first_tree`. It also has the columns `lot` (a random number that orders the rows), `training_rows`
+(the size of the whole group) and `forest_seed`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddtape.kernels.trees import LEAF, Forest, draw, grow
+from oddtape.kernels.trees import LEAF, Forest, draw, grow, roll
 
 # Four-byte entries that the lookup grids of all forests in one task may have together.
 _GRID_BUDGET = 32_000_000
 
+# The order of rows that happen to have the same lot.
+_TIE_ORDER = [("ticker", "ascending"), ("date", "ascending")]
+
 
 @dataclass(frozen=True)
 class PoolTask:
@@ -26,18 +30,20 @@ class PoolTask:
     keys: Sequence[str]
     features: Sequence[str]
     trees: int
+    trees_per_task: int
     sample_size: int
 
     def samples(self, pool: pa.Table) -> pa.Table:
         """The pool's rows once for each `tree` that draws them."""
         pool, samples, _ = self._deal(pool)
-        tree = np.repeat(np.arange(self.trees, dtype=np.int32), samples.shape[1])
-        return pool.take(samples.ravel()).append_column("tree", pa.array(tree))
+        trees = pool["first_tree"][0].as_py() + np.arange(len(samples), dtype=np.int32)
+        return pool.take(samples.ravel()).append_column("tree", [trees.repeat(samples.shape[1])])
 
     def nodes(self, pool: pa.Table) -> pa.Table:
         """The group's keys and one row per node of its forest."""
-        pool, samples, rng = self._deal(pool)
-        nodes = grow(self._points(pool), samples, rng)
+        pool, samples, dice = self._deal(pool)
+        nodes = grow(self._points(pool), samples, dice)
+        nodes["tree"] += pool["first_tree"][0].as_py()
         is_leaf = nodes["feature"] == LEAF
         first_row = np.zeros(len(is_leaf), dtype=int)
         return pa.table(
@@ -50,22 +56,36 @@ class PoolTask:
             }
         )
 
-    def own_scores(self, pool: pa.Table, percent: float) -> pa.Table:
-        """Add each row's `raw_score` under the pool's forest, and their percentile `percent`."""
-        pool, samples, rng = self._deal(pool)
-        points = self._points(pool)
-        forest = Forest(grow(points, samples, rng))
+    def own_scores(self, group: pa.Table, percent: float) -> pa.Table:
+        """Grow a whole group's forest; add each row's `raw_score` and the scores' percentile.
+
+        The group is the pool of every batch, so it has `lots`, an array with one lot per batch.
+        """
+        group = group.sort_by(_TIE_ORDER)
+        lots = pc.list_flatten(group["lots"]).to_numpy().reshape(len(group), -1).T
+        first_trees = range(0, self.trees, self.trees_per_task)
+        batches = [self._deal_batch(group, *batch) for batch in zip(first_trees, lots)]
+        points = self._points(group)
+        forest = Forest(grow(points, *map(np.concatenate, zip(*batches))))
         scores = forest.raw_scores(forest.path_lengths(points))
         place = (len(scores) - 1) * Fraction(str(percent)) / 100
         below, above = np.sort(scores)[[floor(place), ceil(place)]]
         offsets = np.full(len(scores), below + (above - below) * float(place - floor(place)))
-        return pool.append_column("raw_score", [scores]).append_column("score_offset", [offsets])
-
-    def _deal(self, pool: pa.Table) -> tuple[pa.Table, np.ndarray, np.random.Generator]:
-        pool = pool.sort_by([(name, "ascending") for name in ("lot", "ticker", "date")])
-        rng = np.random.default_rng(pool["forest_seed"][0].as_py() % 2**64)
-        row_count = pool["training_rows"][0].as_py()
-        return pool, draw(row_count, self.trees, self.sample_size, rng), rng
+        rows = group.drop_columns(["forest_seed", "lots"])
+        return rows.append_column("raw_score", [scores]).append_column("score_offset", [offsets])
+
+    def _deal(self, pool: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        pool = pool.sort_by(_TIE_ORDER)
+        return pool, *self._deal_batch(pool, pool["first_tree"][0].as_py(), pool["lot"].to_numpy())
+
+    def _deal_batch(
+        self, pool: pa.Table, first_tree: int, lots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All that is random about a batch of trees: each tree's row numbers, and its dice."""
+        rng = np.random.default_rng([first_tree, pool["forest_seed"][0].as_py() % 2**64])
+        trees = min(self.trees_per_task, self.trees - first_tree)
+        places = draw(pool["training_rows"][0].as_py(), trees, self.sample_size, rng)
+        return np.argsort(lots, kind="stable")[places], roll(places, len(self.features), rng)
 
     def _points(self, pool: pa.Table) -> np.ndarray:
         return np.column_stack([pool[name].to_numpy() for name in self.features])

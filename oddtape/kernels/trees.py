@@ -41,13 +41,23 @@ def draw(row_count: int, trees: int, sample_size: int, rng: np.random.Generator)
     return np.unique(draws, return_inverse=True)[1].reshape(draws.shape)
 
 
-def grow(points: np.ndarray, samples: np.ndarray, rng: np.random.Generator) -> Nodes:
-    """Grow one tree on each row of `samples`, which holds row numbers of `points`.
+def roll(samples: np.ndarray, features: int, rng: np.random.Generator) -> np.ndarray:
+    """Uniform numbers for every node that could split: one per feature, one for the threshold."""
+    trees, size = samples.shape
+    return rng.random((trees, 2 ** _max_depth(size), features + 1))
+
+
+def _max_depth(sample_size: int) -> int:
+    return (max(sample_size, 2) - 1).bit_length()
+
+
+def grow(points: np.ndarray, samples: np.ndarray, dice: np.ndarray) -> Nodes:
+    """Grow one tree on each row of `samples` (row numbers of `points`) and of `dice`.
 
     Returns the nodes in the order of depth, tree and node. Node k has the children 2k and 2k + 1.
     """
     trees, size = samples.shape
-    max_depth = (max(size, 2) - 1).bit_length()
+    max_depth = _max_depth(size)
     values = np.stack([column[samples.T.ravel()] for column in points.T])
     rows = np.arange(samples.size)
     tree, node = np.arange(trees), np.ones(trees, dtype=int)
@@ -57,7 +67,7 @@ def grow(points: np.ndarray, samples: np.ndarray, rng: np.random.Generator) -> N
     for depth in range(max_depth + 1):
         feature, threshold = np.full(len(node), LEAF), np.full(len(node), np.nan)
         if depth < max_depth:
-            feature, threshold = _choose_splits(values, owner, len(node), rng)
+            feature, threshold = _choose_splits(values, owner, dice[tree, node])
         row_count = np.bincount(owner)[1:]
         levels.append((tree, node, np.full(len(node), depth), row_count, feature, threshold))
         is_split = feature != LEAF
@@ -72,17 +82,17 @@ def grow(points: np.ndarray, samples: np.ndarray, rng: np.random.Generator) -> N
 
 
 def _choose_splits(
-    values: np.ndarray, owner: np.ndarray, nodes: int, rng: np.random.Generator
+    values: np.ndarray, owner: np.ndarray, dice: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give each node a random feature that varies among its rows, and a threshold in its range."""
-    shape = (len(values), nodes + 1)
+    shape = (len(values), len(dice) + 1)
     lows, highs = np.full(shape, np.inf), np.full(shape, -np.inf)
     for column, low, high in zip(values, lows, highs):
         np.minimum.at(low, owner, column)
         np.maximum.at(high, owner, column)
-    feature = np.argmax((lows < highs) + rng.random(shape), axis=0)[1:]
-    low, high = (ends[feature, np.arange(1, nodes + 1)] for ends in (lows, highs))
-    share = rng.random(nodes)
+    feature = np.argmax((lows < highs).T[1:] + dice[:, :-1], axis=1)
+    low, high = (ends[feature, np.arange(1, len(dice) + 1)] for ends in (lows, highs))
+    share = dice[:, -1]
     threshold = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
     return np.where(low < high, feature, LEAF), np.where(low < high, threshold, np.nan)
 

@@ -1,9 +1,10 @@
 """Isolation Forests for groups of any size, one forest per group.
 
-A tree sees only a few hundred rows, so a whole forest needs a pool of fixed size however large its
-group is. Spark counts each group, picks the pool by hash, and grows each forest in a task of its
-own. Scoring sends the forests to the rows and shuffles nothing. All randomness derives from the
-seed and the rows' keys, so row order, partitioning and task retries change no result.
+A tree sees only a few hundred rows, so a batch of trees needs a pool of fixed size however large
+its group is. Spark counts each group, picks every batch's pool by its own hash, and grows the
+batches in parallel. Scoring sends the forests to the rows and shuffles nothing. All randomness
+derives from the seed and the rows' keys, so row order, partitioning and task retries change no
+result.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +24,12 @@ from oddtape.tables import TICKER_DAY
 
 _NODE_SCHEMA = "tree int, node int, depth int, row_count bigint, feature string, threshold double"
 _SCORE_TYPE = "struct<mean_path_length: double, raw_score: double>"
-_POOL_COLUMNS = ("forest_seed", "lot")
+
+_TREES_PER_TASK = 10
+
+# A row's lot is a uniform 64-bit number, independent between the batches of trees.
+_ROW_SEED = f"xxhash64(forest_seed, {listed(TICKER_DAY)}) AS row_seed"
+_LOT = "xxhash64(row_seed, first_tree)"
 
 # Rows that are scored together when the forests are too many to broadcast.
 _ROWS_PER_SHARD = 200_000
@@ -101,7 +107,8 @@ def fit(rows: DataFrame, keys: Sequence[str], settings: ForestSettings = DEFAULT
     task = _pool_task(keys, settings)
     pools = _pools(rows, keys, settings)
     schema = f"{_ddl(pools.select(*keys))}, {_NODE_SCHEMA}"
-    return Forests(pools.groupBy(*keys).applyInArrow(lambda pool: task.nodes(pool), schema), keys)
+    nodes = pools.groupBy(*keys, "first_tree").applyInArrow(lambda pool: task.nodes(pool), schema)
+    return Forests(nodes, keys)
 
 
 def training_samples(
@@ -111,7 +118,7 @@ def training_samples(
     task = _pool_task(keys, settings)
     pools = _pools(rows, keys, settings)
     return (
-        pools.groupBy(*keys)
+        pools.groupBy(*keys, "first_tree")
         .applyInArrow(lambda pool: task.samples(pool), f"{_ddl(pools)}, tree int")
         .selectExpr(*dict.fromkeys([*keys, "tree", *TICKER_DAY, *FEATURES]))
     )
@@ -124,39 +131,51 @@ def score_within_tickers(rows: DataFrame, settings: ForestSettings = DEFAULT_FOR
     The scores are those of `fit(rows, ["ticker"]).score(rows)`.
     """
     task = _pool_task(["ticker"], settings)
-    counted = rows.selectExpr("*", "count(1) OVER (PARTITION BY ticker) AS training_rows")
-    pools = _with_lots(counted, ["ticker"], settings)
-    percent = settings.contamination_pct
-    schema = f"{_ddl(pools)}, raw_score double, score_offset double"
-    return (
-        pools.groupBy("ticker")
-        .applyInArrow(lambda pool: task.own_scores(pool, percent), schema)
-        .drop(*_POOL_COLUMNS)
+    size = "count(1) OVER (PARTITION BY ticker) AS training_rows"
+    lots = f"transform({_first_trees(settings)}, first_tree -> {_LOT}) AS lots"
+    groups = (
+        rows.selectExpr("*", size, _forest_seed(["ticker"], settings))
+        .selectExpr("*", _ROW_SEED)
+        .selectExpr("* EXCEPT (row_seed)", lots)
     )
+    percent = settings.contamination_pct
+    schema = f"{_ddl(rows)}, training_rows bigint, raw_score double, score_offset double"
+    return groups.groupBy("ticker").applyInArrow(lambda own: task.own_scores(own, percent), schema)
 
 
 def _pools(rows: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """Each group's rows with the lowest lots: enough for all trees, and barely more."""
-    needed = settings.trees * settings.sample_size
+    """Per group and batch of trees, the rows with the lowest lots: enough, and not many more."""
+    needed = _TREES_PER_TASK * settings.sample_size
     # Twelve standard deviations to spare put the chance of a short pool below 1e-30.
     wanted = needed + 12 * sqrt(needed) + 100
-    sizes = lookup(summarize(rows, keys, "count(1) AS training_rows"))
-    narrow = rows.selectExpr(*dict.fromkeys([*keys, *TICKER_DAY, *FEATURES]))
-    return _with_lots(narrow.join(sizes, list(keys)), keys, settings).where(
-        f"lot / pow(2, 64) + 0.5D <= {wanted}D / training_rows"
+    groups = summarize(rows, keys, "count(1) AS training_rows").selectExpr(
+        "*",
+        _forest_seed(keys, settings),
+        f"({wanted}D / training_rows - 0.5D) * pow(2, 64) AS highest_lot",
+    )
+    return (
+        rows.selectExpr(*dict.fromkeys([*keys, *TICKER_DAY, *FEATURES]))
+        .join(lookup(groups), list(keys))
+        .selectExpr("*", _ROW_SEED)
+        .selectExpr("*", f"explode({_first_trees(settings)}) AS first_tree")
+        .selectExpr("*", f"{_LOT} AS lot")
+        .where("lot <= highest_lot")
+        .drop("row_seed", "highest_lot")
     )
 
 
-def _with_lots(rows: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
+def _forest_seed(keys: Sequence[str], settings: ForestSettings) -> str:
     seed = "seed" if "seed" in keys else settings.seed
     group = [key for key in keys if key != "seed"]
-    return rows.selectExpr(
-        "*", f"xxhash64({listed([f'bigint({seed})', *group])}) AS forest_seed"
-    ).selectExpr("*", f"xxhash64(forest_seed, {listed(TICKER_DAY)}) AS lot")
+    return f"xxhash64({listed([f'bigint({seed})', *group])}) AS forest_seed"
+
+
+def _first_trees(settings: ForestSettings) -> str:
+    return f"sequence(0, {settings.trees - 1:d}, {_TREES_PER_TASK})"
 
 
 def _pool_task(keys: Sequence[str], settings: ForestSettings) -> PoolTask:
-    return PoolTask(list(keys), FEATURES, settings.trees, settings.sample_size)
+    return PoolTask(list(keys), FEATURES, settings.trees, _TREES_PER_TASK, settings.sample_size)
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -5,14 +5,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddtape.kernels.trees import LEAF, Forest, draw, expected_depth, grow
+from oddtape.kernels.trees import LEAF, Forest, draw, expected_depth, grow, roll
 
 VALUES = st.sampled_from([0.0, 5e-324, 1.0, np.nextafter(1, 2), -1e308, 1e308]) | st.floats(-9, 9)
 
 
 def forest_on(points, seed, trees=100):
     rng = np.random.default_rng(seed)
-    return grow(rng.permutation(points), draw(len(points), trees, 256, rng), rng)
+    samples = draw(len(points), trees, 256, rng)
+    return grow(rng.permutation(points), samples, roll(samples, 3, rng))
 
 
 def test_expected_depths():
