@@ -1,10 +1,12 @@
-"""How streams are started, and how they forget nothing without counting anything twice."""
+"""What all streams share: dropping repeated rows, the two kinds of sink, and starting."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from oddtape.execution.scratch import is_local
 from oddtape.kernels.copies import first_in_batch
 from oddtape.sources.warehouse import Warehouse
 from oddtape.tables import Table
@@ -56,4 +58,22 @@ def _start(
     """Look for input every `interval`, such as "1 minute"; without one, stop once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = warehouse.root.path(f"streams/{table.name}")
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with _local_state_partitions(warehouse.spark):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a local stream a state partition per core, unless the session names a number.
+
+    Spark never merges state partitions, and one machine spends minutes on the default 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
