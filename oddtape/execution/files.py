@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,11 +17,15 @@ class Folder:
         return f"{self.location}/{name}"
 
     def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match `pattern`."""
+        """The names that match `pattern`, in ascending order."""
+        return sorted(self.glob_backwards(pattern))
+
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The same names from the last to the first, each fetched only when it is needed."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._new_path(self.path(pattern))) or []
-        paths = (matches[i].getPath().toString() for i in range(len(matches)))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        for place in reversed(range(len(matches))):
+            yield "/".join(matches[place].getPath().toString().split("/")[-depth:])
 
     def touch(self, name: str) -> None:
         """Create an empty marker file, which either exists in full or not at all."""

@@ -12,6 +12,7 @@ it; `obsolete` lists the folders that can go.
 """
 
 import posixpath
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
@@ -151,13 +152,21 @@ class Warehouse:
     def _live_versions(self, table_folder: str) -> list[_Version]:
         """The newest committed full version, followed by the changes that still apply to it."""
         live: list[_Version] = []
-        for marker in self.root.glob(f"{table_folder}/*/{_MARKER}*"):
-            folder, row_count = marker.split(f"/{_MARKER}")
-            number, kind, _ = posixpath.basename(folder).split("-")
-            builds_on = {_FULL: [], _COMBINED: live[:1], _CHANGES: live}[kind]
-            live = [*builds_on, _Version(int(number), kind, folder, int(row_count))]
+        for version in self._committed(table_folder):
+            live.insert(0, version)
+            if version.kind == _COMBINED:
+                live.insert(0, next(self._committed(table_folder, _FULL)))
+            if version.kind != _CHANGES:
+                break
         return live
 
+    def _committed(self, table_folder: str, kinds: str = "*") -> Iterator[_Version]:
+        """Committed versions, newest first, so that a long history costs a reader nothing."""
+        for folder in self.root.glob_backwards(f"{table_folder}/*-{kinds}-*"):
+            number, kind, _ = posixpath.basename(folder).split("-")
+            for marker in self.root.glob(f"{folder}/{_MARKER}*"):
+                yield _Version(int(number), kind, folder, int(marker.rpartition(_MARKER)[2]))
+
     def _required_versions(self, table: Table) -> list[_Version]:
         live = self._live_versions(_folder(table))
         if not live:
