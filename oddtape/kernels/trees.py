@@ -101,7 +101,7 @@ class Forest:
     """One forest, laid out for scoring. `nodes` are in the order that `grow` gives.
 
     Its first rows walk the trees. If many follow, it switches to lookup grids, which give the same
-    lengths over ten times faster, provided that they have at most `grid_budget` entries.
+    lengths several times faster, provided that they have at most `grid_budget` entries.
     """
 
     def __init__(self, nodes: Nodes, grid_budget: int = 0) -> None:
