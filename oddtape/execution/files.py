@@ -13,6 +13,11 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and host, as code outside the JVM needs it."""
+        return self._files.makeQualified(self._new_path(self.location)).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
