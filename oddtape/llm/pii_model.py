@@ -16,6 +16,8 @@ from oddtape.llm.pii_labelers import LABELERS
 
 # Each trait of a candidate, and its number of values. A vote is 0 against, 1 none and 2 for.
 TRAITS = dict.fromkeys(LABELERS, 3) | {"length_band": 8, "digit_band": 4, "lead": 5}
+_NO_VOTE = 1
+_HIDDEN_SHARE = 0.25
 
 # Before any votes, a labeler is taken to have been right in 8 of 10.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
@@ -36,13 +38,18 @@ def fit_kind(tally: Sequence[Mapping[str, int]]) -> KindModel:
     values = np.array([[row[trait] for trait in TRAITS] for row in tally], int)
     values = values.reshape(-1, len(TRAITS))
     counts = np.array([row["count"] for row in tally], float)
-    reliabilities, probabilities = estimate_reliabilities(values[:, : len(LABELERS)] - 1, counts)
+    votes = values[:, : len(LABELERS)] - _NO_VOTE
+    reliabilities, probabilities = estimate_reliabilities(votes, counts)
 
     # The classifier starts from the weighted vote, which decides patterns that it never saw.
     prior = [np.zeros(size) for size in TRAITS.values()]
     prior[: len(LABELERS)] = np.outer(_logit(reliabilities), [-1, 0, 1])
-    one_hot = np.hstack([np.eye(size)[column] for size, column in zip(TRAITS.values(), values.T)])
-    fitted = fit_logistic(one_hot, probabilities, counts, np.concatenate(prior))
+    # The votes alone would explain every label, so each row is also shown with them hidden.
+    hidden = np.where(np.arange(len(TRAITS)) < len(LABELERS), _NO_VOTE, values)
+    columns = np.vstack([values, hidden]).T
+    one_hot = np.hstack([np.eye(size)[column] for size, column in zip(TRAITS.values(), columns)])
+    shown = np.concatenate([counts, _HIDDEN_SHARE * counts])
+    fitted = fit_logistic(one_hot, np.tile(probabilities, 2), shown, np.concatenate(prior))
     by_trait = np.split(fitted, np.cumsum(list(TRAITS.values())))
     return KindModel(
         dict(zip(LABELERS, reliabilities.tolist())),
