@@ -105,6 +105,6 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def numbers(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Numbers or booleans as a NumPy array."""
+def to_numpy(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values as a NumPy array, copied only if they must be."""
     return array.to_numpy(zero_copy_only=False)

@@ -21,12 +21,12 @@ from oddtape.llm.batches import (
     bytes_of,
     lengths_of,
     lists,
-    numbers,
     offsets_of,
     ranges,
     row_sums,
     run_starts,
     sized,
+    to_numpy,
 )
 from oddtape.llm.corpus import texts, whole_text
 from oddtape.llm.vocabulary import BYTE_OF_LETTER, FIRST_ADDED_LETTER, Vocabulary, split_segments
@@ -163,7 +163,7 @@ def _encode_batches(vocabulary: Vocabulary, packed: bool, batches: Batches) -> B
         ids = _chained(_encode_segments(vocabulary, segments), places, counts)
         lengths = lengths_of(ids)
         if packed:
-            ids = binaries(numbers(ids.flatten()).astype("<u4"), lengths)
+            ids = binaries(to_numpy(ids.flatten()).astype("<u4"), lengths)
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, "ids": ids})
 
 
@@ -182,11 +182,11 @@ def _decode_batches(spellings: pa.Array, joint: bytes, batches: Batches) -> Batc
     for batch in sized(batches, "ids", _DECODED_AT_ONCE):
         column, lengths = batch["ids"], lengths_of(batch["ids"])
         if pa.types.is_list(column.type):
-            ids = numbers(column.flatten().fill_null(_NONE))
+            ids = to_numpy(column.flatten().fill_null(_NONE))
         elif (lengths % 4).any():
             raise ValueError("packed ids must be whole 32-bit integers")
         else:
             ids, lengths = bytes_of(column).view("<u4"), lengths // 4
         tokens = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        known = lists(tokens.drop_null(), row_sums(numbers(tokens.is_valid()), lengths))
+        known = lists(tokens.drop_null(), row_sums(to_numpy(tokens.is_valid()), lengths))
         yield batch.append_column("text", pc.binary_join(known, pa.scalar(joint)))

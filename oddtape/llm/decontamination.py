@@ -25,11 +25,11 @@ from oddtape.llm.batches import (
     Batches,
     bytes_of,
     lists,
-    numbers,
     owners_of,
     ranges,
     row_sums,
     sized,
+    to_numpy,
 )
 from oddtape.llm.corpus import texts, whole_text, without
 from oddtape.llm.word_lists import (
@@ -174,7 +174,7 @@ def _bit_filter(known: Measured) -> np.ndarray:
     places = known.rows.withColumn("place", F.expr(f"hash & {longs - 1}"))
     filled = summarize(places, ["place"], f"bit_or({bits}) AS bits").toArrow()
     blocks = np.zeros(longs, np.int64)
-    blocks[numbers(filled["place"])] = numbers(filled["bits"])
+    blocks[to_numpy(filled["place"])] = to_numpy(filled["bits"])
     return blocks
 
 
@@ -187,7 +187,7 @@ def _readings(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
     """Slot types, value hashes and words per text: first word for word, then as templates."""
     data = bytes_of(strings)
     digits = is_digit(data)
-    digits[1:-1] |= digits[:-2] & digits[2:] & ((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))
+    digits[1:-1] |= digits[:-2] & digits[2:] & np.isin(data[1:-1], list(b".,"), kind="sort")
     words = split_runs(strings, is_letter(data) + 2 * digits.view(np.uint8))
     distinct, places = words.dictionary()
     lowered = pc.utf8_lower(distinct)
@@ -196,9 +196,9 @@ def _readings(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
     yield np.zeros(len(values), np.int8), values, words.counts
 
     def among(listed: list[str]) -> np.ndarray:
-        return numbers(pc.is_in(lowered, pa.array(listed)))
+        return to_numpy(pc.is_in(lowered, pa.array(listed)))
 
-    capitalised = numbers(pc.utf8_is_title(distinct)) & ~numbers(pc.utf8_is_upper(distinct))
+    capitalised = to_numpy(pc.utf8_is_title(distinct)) & ~to_numpy(pc.utf8_is_upper(distinct))
     units = among([*UNITS, *(f"{unit}s" for unit in UNITS)])
     names = among(GIVEN_NAMES) | (capitalised & ~among(SENTENCE_OPENERS))
     kinds = np.select([among(NUMBER_WORDS), units, names], [_NUMBER, _UNIT, _NAME])

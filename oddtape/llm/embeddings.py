@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddtape.llm.batches import Batches, binaries, lengths_of, numbers, sized, slices
+from oddtape.llm.batches import Batches, binaries, lengths_of, sized, slices, to_numpy
 from oddtape.llm.similarity import Search, link_groups
 
 _VALUES_AT_ONCE = 1 << 18
@@ -82,12 +82,12 @@ def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Each vector is scaled by a power of two, which changes no cosine and rules out overflow.
     """
-    present = numbers(batch["embedding"].is_valid()) & numbers(batch["scope"].is_valid())
+    present = to_numpy(batch["embedding"].is_valid()) & to_numpy(batch["scope"].is_valid())
     lengths = lengths_of(batch["embedding"]) * present
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         values = batch["embedding"].take(rows).flatten().cast(pa.float64())
-        matrix = numbers(values).reshape(-1, length)
+        matrix = to_numpy(values).reshape(-1, length)
         largest = np.abs(matrix).max(axis=1)
         usable = np.isfinite(largest) & (largest > 0)
         if usable.any():
@@ -129,7 +129,7 @@ def _sketch(tables: int, bits: int, seed: int, batches: Batches) -> Batches:
 def _reaches_threshold(
     threshold: float, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    scopes = numbers(batch["scope"].dictionary_encode().indices)
+    scopes = to_numpy(batch["scope"].dictionary_encode().indices)
     similar = np.zeros(len(left), bool)
     for rows, matrix in _matrices(batch):
         norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -23,13 +23,13 @@ from oddtape.llm.batches import (
     binaries,
     bytes_of,
     lengths_of,
-    numbers,
     offsets_of,
     owners_of,
     ranges,
     row_sums,
     run_starts,
     sized,
+    to_numpy,
 )
 from oddtape.llm.corpus import texts, without
 from oddtape.llm.similarity import Search, link_groups
@@ -184,7 +184,7 @@ def _may_reach_threshold(
     right: np.ndarray,
 ) -> np.ndarray:
     signatures = bytes_of(batch["signature"]).reshape(len(batch), -1)
-    sizes = numbers(batch["size"])[np.stack([left, right])]
+    sizes = to_numpy(batch["size"])[np.stack([left, right])]
     alive = sizes.min(axis=0) / sizes.max(axis=0) >= threshold
     agreeing, seen = np.zeros(len(left), np.int64), 0
     for compared, needed in schedule:
@@ -200,7 +200,7 @@ def _reaches_threshold(
 ) -> np.ndarray:
     shingles, sizes = _shingle_sets(batch["text"], settings.shingle_words)
     encoded = pa.array(shingles).dictionary_encode()
-    sets = np.split(numbers(encoded.indices).astype(np.intp), np.cumsum(sizes)[:-1])
+    sets = np.split(to_numpy(encoded.indices).astype(np.intp), np.cumsum(sizes)[:-1])
     marked = np.zeros(len(encoded.dictionary), bool)
     shared = np.zeros(len(left), np.int64)
     for start, stop in pairwise([*np.flatnonzero(run_starts(left)), len(left)]):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddtape.llm.batches import numbers, offsets_of, owners_of, row_sums
+from oddtape.llm.batches import offsets_of, owners_of, row_sums, to_numpy
 from oddtape.llm.corpus import texts
 from oddtape.llm.ngram_counts import CountedChunk, CountedCorpus
 
@@ -89,10 +89,10 @@ def _counted_corpus(docs: DataFrame, training: Column, settings: ModelSettings)
 def _fit(corpus: CountedCorpus, order: int) -> DataFrame:
     def fit_bucket(tally: pa.Table) -> pa.Table:
         tally = tally.sort_by("levels")
-        levels = numbers(tally["levels"])[:, None] >> _LEVEL_BITS * np.arange(order + 1)
+        levels = to_numpy(tally["levels"])[:, None] >> _LEVEL_BITS * np.arange(order + 1)
         levels &= _ZERO_LEVEL
         estimates = np.exp2(-levels / _LEVELS_PER_HALVING) * (levels != _ZERO_LEVEL)
-        weights = maximise_likelihood(estimates, numbers(tally["events"]))
+        weights = maximise_likelihood(estimates, to_numpy(tally["events"]))
         return pa.table({"bucket": tally["bucket"][:1], "weights": [weights]})
 
     return (
@@ -176,7 +176,7 @@ def _score_chunk(counted: CountedChunk) -> pa.Table:
     fitted = {mixture["bucket"]: mixture["weights"] for mixture in facts["mixtures"]}
     even = [1.0] * (len(counts) + 1)
     weights = np.array([fitted.get(bucket, even) for bucket in buckets.dictionary.to_pylist()]).T
-    places = numbers(buckets.indices)
+    places = to_numpy(buckets.indices)
 
     # An order whose context was never seen has no estimate; the others share its weight.
     used = weights[0][places]

@@ -27,9 +27,9 @@ from oddtape.llm.batches import (
     bytes_of,
     lengths_of,
     lists,
-    numbers,
     row_sums,
     sized,
+    to_numpy,
 )
 from oddtape.llm.words import mix, ngram_hashes, split_on_spaces
 
@@ -118,7 +118,7 @@ def _chunks(batches: Batches, chunk_bytes: int) -> Iterator[tuple[int, Chunk]]:
             words = split_on_spaces(pc.ascii_lower(part["text"]))
             tokens.append(mix(np.insert(words.hashes(), np.cumsum(words.counts), _END_OF_TEXT)))
             lengths.append(words.counts + 1)
-        training = numbers(batch["training"])
+        training = to_numpy(batch["training"])
         chunk = Chunk(batch["doc_id"], training, np.concatenate(lengths), np.concatenate(tokens))
         yield batch["place"][0].as_py(), chunk
 
@@ -163,7 +163,7 @@ def _count_columns(counts: np.ndarray, per_row: np.ndarray) -> dict[str, pa.Arra
 
 def _counts_of(rows: pa.Table) -> np.ndarray:
     counts = bytes_of(rows["small"].combine_chunks()).astype(np.int64)
-    counts[counts == _LARGE] = numbers(pc.list_flatten(rows["large"]))
+    counts[counts == _LARGE] = to_numpy(pc.list_flatten(rows["large"]))
     return counts
 
 

@@ -22,12 +22,12 @@ from oddtape.llm.batches import (
     Batches,
     bytes_of,
     lists,
-    numbers,
     offsets_of,
     owners_of,
     row_sums,
     run_starts,
     sized,
+    to_numpy,
 )
 from oddtape.llm.corpus import labelled_texts, texts
 from oddtape.llm.logistic import fit_logistic, sigmoid
@@ -92,9 +92,9 @@ def fit_quality(
     rows = sample.toArrow().sort_by("draw")
     fitted, aside = (rows.filter(pc.equal(rows["held_aside"], held)) for held in (False, True))
 
-    weights, bias = descend_dual(_examples(fitted), numbers(fitted["label"]), ratios, settings)
+    weights, bias = descend_dual(_examples(fitted), to_numpy(fitted["label"]), ratios, settings)
     margins = np.array([weights[slots].sum() + bias for slots in _examples(aside)])
-    slope, intercept = _platt_scaling(margins, numbers(aside["label"]))
+    slope, intercept = _platt_scaling(margins, to_numpy(aside["label"]))
     return QualityModel((slope * weights).astype(np.float32), float(slope * bias + intercept))
 
 
@@ -119,9 +119,9 @@ def log_count_ratios(labelled: DataFrame, smoothing: float) -> np.ndarray:
         .agg(F.sum("good").alias("good"), F.sum("poor").alias("poor"))
         .toArrow()
     )
-    good, poor = (numbers(tallies[name]) + smoothing for name in ("good", "poor"))
+    good, poor = (to_numpy(tallies[name]) + smoothing for name in ("good", "poor"))
     ratios = np.zeros(_SLOTS)
-    ratios[numbers(tallies["slot"])] = np.log(good / good.sum()) - np.log(poor / poor.sum())
+    ratios[to_numpy(tallies["slot"])] = np.log(good / good.sum()) - np.log(poor / poor.sum())
     return ratios
 
 
@@ -156,7 +156,7 @@ def _sample(labelled: DataFrame, settings: QualitySettings) -> DataFrame:
     """The rows with the least draws, up to both bounds. No text has more indicators than slots."""
     sizes = labelled.select("draw", F.least(F.octet_length("text"), F.lit(_SLOTS)).alias("size"))
     least = sizes.orderBy("draw").limit(settings.sample_rows + 1).toArrow()
-    fitting = np.searchsorted(np.cumsum(numbers(least["size"])), settings.sample_bytes, "right")
+    fitting = np.searchsorted(np.cumsum(to_numpy(least["size"])), settings.sample_bytes, "right")
     beyond = least["draw"][min(int(fitting), settings.sample_rows) :]
     return labelled.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else labelled
 
@@ -185,7 +185,7 @@ def _indicators(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alpha)
     traits = [*(test(distinct) for test in tests), pc.equal(pc.utf8_length(distinct), 1)]
-    shapes = np.packbits([numbers(trait) for trait in traits], axis=0)[0][places]
+    shapes = np.packbits([to_numpy(trait) for trait in traits], axis=0)[0][places]
     for back in (1, 2):
         repeats = (places[back:] == places[:-back]) & (documents[back:] == documents[:-back])
         shapes[back:] |= repeats
@@ -204,7 +204,7 @@ def _count_indicators(batches: Batches) -> Batches:
     tallies = np.zeros(2 * _SLOTS, np.int64)
     for batch in sized(batches, "text", _BATCH_BYTES):
         slots, counts = _indicators(batch["text"])
-        np.add.at(tallies, 2 * slots + np.repeat(numbers(batch["label"]), counts), 1)
+        np.add.at(tallies, 2 * slots + np.repeat(to_numpy(batch["label"]), counts), 1)
     poor, good = tallies.reshape(-1, 2).T
     seen = np.flatnonzero(poor + good).astype(np.int32)
     yield pa.record_batch({"slot": seen, "good": good[seen], "poor": poor[seen]})

@@ -26,13 +26,13 @@ from oddtape.llm.batches import (
     bytes_of,
     lengths_of,
     lists,
-    numbers,
     offsets_of,
     owners_of,
     ranges,
     row_sums,
     run_starts,
     slices,
+    to_numpy,
 )
 from oddtape.llm.components import connected_components, unite
 
@@ -141,7 +141,7 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _tile_sizes(batch: pa.RecordBatch) -> np.ndarray:
-    starts = np.flatnonzero(run_starts(*(numbers(batch[name]) for name in _TILE)))
+    starts = np.flatnonzero(run_starts(*(to_numpy(batch[name]) for name in _TILE)))
     return np.diff(starts, append=len(batch))
 
 
@@ -152,7 +152,7 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches([*held, batch])
         sizes = _tile_sizes(rows)
         offsets = offsets_of(sizes)
-        parts = slices(row_sums(numbers(rows["n_bytes"]), sizes), _BLOCK_BYTES)
+        parts = slices(row_sums(to_numpy(rows["n_bytes"]), sizes), _BLOCK_BYTES)
         cut = [rows[offsets[part.start] : offsets[part.stop]] for part in parts]
         yield from cut[:-1]
         held = cut[-1:]
@@ -163,7 +163,7 @@ def _tile_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     """The pairs of rows that face each other in a tile, in order and a bounded number at a time."""
     sizes = _tile_sizes(batch)
     ends = np.repeat(np.cumsum(sizes), sizes)
-    block, low, high = (numbers(batch[name]) for name in ("block", "low_block", "high_block"))
+    block, low, high = (to_numpy(batch[name]) for name in ("block", "low_block", "high_block"))
     rows = np.arange(len(batch))
     across = np.repeat(row_sums(block == high, sizes), sizes) * (block == low)
     counts = np.where(low == high, ends - rows - 1, across)
@@ -176,7 +176,7 @@ def _pick_candidates(search: Search, batches: Batches) -> Batches:
     for batch in _whole_tiles(batches):
         codes = np.zeros((len(batch), search.tables, 8), np.uint8)
         codes[..., : search.code_bytes] = bytes_of(batch["signature"]).reshape(*codes.shape[:2], -1)
-        codes, table = codes.view(np.uint64)[..., 0], numbers(batch["table"])
+        codes, table = codes.view(np.uint64)[..., 0], to_numpy(batch["table"])
         found = []
         for left, right in _tile_pairs(batch):
             first_collision = (codes[left] == codes[right]).argmax(axis=1)
@@ -195,11 +195,11 @@ def _pick_candidates(search: Search, batches: Batches) -> Batches:
 def _verify_candidates(verify: PairTest, batches: Batches) -> Batches:
     for batch in _whole_tiles(batches):
         left = owners_of(lengths_of(batch["partners"]))
-        right = left + numbers(batch["partners"].flatten())
+        right = left + to_numpy(batch["partners"].flatten())
         similar = verify(batch, left, right)
         left, right = left[similar], right[similar]
 
-        ids, copies = numbers(batch["id"]), numbers(batch["copies"])
+        ids, copies = to_numpy(batch["id"]), to_numpy(batch["copies"])
         links, anchors = np.zeros(len(batch), np.int64), np.arange(len(batch))
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])

@@ -23,16 +23,16 @@ from oddtape.llm.batches import (
     bytes_of,
     lengths_of,
     lists,
-    numbers,
     offsets_of,
     row_sums,
     sized,
     slices,
+    to_numpy,
 )
 from oddtape.llm.corpus import texts
 from oddtape.llm.vocabulary import BYTE_OF_LETTER, FIRST_ADDED_LETTER, Vocabulary, split_segments
 
-_SEGMENTED_BYTES = 8 << 20
+_SEGMENTED_BYTES = 16 << 20
 _TABULATED_BYTES = 1 << 20
 _REMEMBERED_PAIRS = 500_000
 
@@ -91,11 +91,14 @@ class PrefixCounter:
 
     def segment_counts(self, segment: str) -> list[int]:
         """The tokens of the first 1, 2, ... bytes of `segment`, right at every code point's end."""
+        whole = self._vocabulary.pieces(segment)
+        if len(whole) == 1 and segment.lstrip(" ").isalpha():
+            return self._piece_counts(whole[0])
         counts: list[int] = []
         previous, before_previous, before = "", 0, 0
-        for piece in self._vocabulary.pieces(segment):
+        for piece in whole:
             start, within = len(counts), self._piece_counts(piece)
-            counts += [before + count for count in within] if before else within
+            counts += [before + count for count in within]
             for kept in self._split_otherwise(previous, piece):
                 pieces = self._vocabulary.pieces(self._text_of(previous) + kept)
                 tokens = sum(self._piece_counts(other)[-1] for other in pieces)
@@ -174,11 +177,10 @@ class PrefixCounter:
 def _segment_steps(counter: PrefixCounter, segments: list[str]) -> pa.Array:
     """By how much each byte of each segment changes the count."""
     order = sorted(range(len(segments)), key=segments.__getitem__)
-    solved, lengths = array("i"), np.zeros(len(segments), np.int64)
-    for rank, place in enumerate(order):
-        counts = counter.segment_counts(segments[place])
-        solved.extend(counts)
-        lengths[rank] = len(counts)
+    solved = array("i")
+    for place in order:
+        solved.fromlist(counter.segment_counts(segments[place]))
+    lengths = lengths_of(pa.array(segments, pa.string()))[order]
     counts, firsts = np.array(solved, np.int32), offsets_of(lengths)[:-1]
     steps = np.diff(counts, prepend=np.int32(0))
     steps[firsts] = counts[firsts]
@@ -202,7 +204,7 @@ def _count_batches(
         steps, firsts = _segment_steps(counter, segments), offsets_of(per_text)
         for part in slices(lengths_of(batch["text"]), _TABULATED_BYTES):
             rows, own = batch[part], places[firsts[part.start] : firsts[part.stop]]
-            tables, chars = _prefix_tables(rows["text"], numbers(steps.take(own).flatten()))
+            tables, chars = _prefix_tables(rows["text"], to_numpy(steps.take(own).flatten()))
             offsets = offsets_of(chars)
             totals = np.append(0, tables)[offsets[1:]] * (chars > 0)
             fitting_ends = np.append(0, np.flatnonzero(tables <= budget) + 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import lookup
-from oddtape.llm.batches import Batches, numbers, sized
+from oddtape.llm.batches import Batches, sized, to_numpy
 from oddtape.llm.corpus import labelled_texts, texts, without
 from oddtape.llm.folding import TextFolder
 
@@ -95,7 +95,8 @@ def learn_lexicon(
         )
     )
     harmless = _harmless_phrases(sightings, settings)
-    weights = _term_weights(sightings.where(~_within_any(set().union(*harmless.values()))), settings)
+    excepted = _within_any(set().union(*harmless.values()))
+    weights = _term_weights(sightings.where(~excepted), settings)
     exceptions = {phrase for term in weights for phrase in harmless.get(term, ())}
     lexicon = Lexicon(weights, tuple(sorted(exceptions)))
     return replace(lexicon, threshold=_best_threshold(labelled, lexicon))
@@ -107,7 +108,7 @@ class Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         self.fold = TextFolder()
         self._automaton = ahocorasick.Automaton()
-        entries = [*((term, term) for term in lexicon.weights)]
+        entries = [(term, term) for term in lexicon.weights]
         entries += [(phrase, None) for phrase in lexicon.exceptions]
         keys = {self._key(spelling): term for spelling, term in entries if self.fold(spelling)}
         # A "1" folds to "i", but it also stands in for "l".
@@ -269,5 +270,5 @@ def _best_threshold(labelled: DataFrame, lexicon: Lexicon) -> float:
     )
     if len(tally) < 2:
         return lexicon.threshold
-    last_clean = np.argmin(np.cumsum(numbers(tally["surplus"]))[:-1])
-    return float(numbers(tally["density"])[last_clean : last_clean + 2].mean())
+    last_clean = np.argmin(np.cumsum(to_numpy(tally["surplus"]))[:-1])
+    return float(to_numpy(tally["density"])[last_clean : last_clean + 2].mean())

@@ -6,14 +6,14 @@ tables define them. Merging, counting and decoding are done by this package.
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from oddtape.llm.batches import binaries, bytes_of, lengths_of, offsets_of
+from oddtape.llm.batches import binaries, bytes_of, lengths_of, offsets_of, to_numpy
 from oddtape.llm.words import is_space
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
@@ -27,12 +27,22 @@ FIRST_ADDED_LETTER = 0x200
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip")
+_CHARACTERWISE_STEPS = ("NFC", "NFKC", "Lowercase")
+_ANY_SPACE = {"Regex": r"\s+"}
+# Latin letters, of which most segments are one word, and the marks at which such a word ends.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_CLOSING_MARKS = list(b'!"#$%&()*,.:;?')
 _PROBE = "It's 12345  o'clock.\n\n \tÉté,\r\n(中文) ok "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`merges` has a row (left id, right id, merged id) per rank; `added` maps strings to ids."""
+    """`merges` has a row (left id, right id, merged id) per rank; `added` maps strings to ids.
+
+    `plain_spelling` is what the library makes of each character of a plain word, if it keeps such
+    words in one piece. Looking that up is several times faster than asking again.
+    """
 
     ids: dict[str, int]
     merges: np.ndarray
@@ -43,9 +53,12 @@ class Vocabulary:
     splits_plainly: bool
     normalizer: Any
     splitter: Any
+    plain_spelling: dict[int, str] | None = None
 
     def pieces(self, text: str) -> list[str]:
         """The stretches within which merges apply, spelled with one letter per byte."""
+        if self.plain_spelling and _PLAIN_WORD.fullmatch(text):
+            return [text.translate(self.plain_spelling)]
         pieces = []
         for place, part in enumerate(self.added_pattern.split(text)):
             if place % 2:
@@ -74,6 +87,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     require(model["type"] == "BPE" and config["pre_tokenizer"], "a BPE model and a pre-tokenizer")
     require(not any(map(model.get, _UNSUPPORTED_OPTIONS)), f"none of {_UNSUPPORTED_OPTIONS}")
     require(not any(token[flag] for token in tokens for flag in flags), "plain added tokens")
+    require(_is_characterwise(config["normalizer"]), "a normalizer that rewrites no words")
     require(decoder in (None, "ByteLevel"), "the byte-level decoder or none")
 
     ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
@@ -100,7 +114,20 @@ def load_vocabulary(path: str) -> Vocabulary:
     apart = [piece for place in places for piece in vocabulary.pieces(distinct[place])]
     require(apart == vocabulary.pieces(probe), "pieces that end where white space begins")
     require(set("".join(vocabulary.pieces(_PROBE))) <= letters, "a byte-level pre-tokenizer")
-    return vocabulary
+    return replace(vocabulary, plain_spelling=_plain_spelling(vocabulary))
+
+
+def _is_characterwise(step: dict | None) -> bool:
+    if step and step["type"] == "Sequence":
+        return all(map(_is_characterwise, step["normalizers"]))
+    return not step or step["type"] in _CHARACTERWISE_STEPS or step.get("pattern") == _ANY_SPACE
+
+
+def _plain_spelling(vocabulary: Vocabulary) -> dict[int, str] | None:
+    spelling = {ord(letter): "".join(vocabulary.pieces(letter)) for letter in f" {_PLAIN_LETTERS}"}
+    words = [lead + _PLAIN_LETTERS[::step] for lead in ("", " ") for step in (1, -1)]
+    whole = all(vocabulary.pieces(word) == [word.translate(spelling)] for word in words)
+    return spelling if whole else None
 
 
 def _builds_upwards(merges: list[tuple[int, int, int]]) -> bool:
@@ -112,7 +139,7 @@ def _builds_upwards(merges: list[tuple[int, int, int]]) -> bool:
 
 
 def split_segments(strings: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Cut texts wherever white space begins, which no piece reaches across.
+    """Cut texts where white space begins or a mark follows A-Z, which no piece reaches across.
 
     Returns the distinct segments, each segment's place among them, and the number per text.
     Most segments repeat, so everything that follows runs once per distinct one.
@@ -123,8 +150,11 @@ def split_segments(strings: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray
     # White space outside ASCII begins with 0xC2 or with 0xE1 to 0xE3; no cut follows those.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    before = data[marks - 1] | 0x20
+    cuts[marks] = np.isin(data[marks], _CLOSING_MARKS) & (before >= 0x61) & (before <= 0x7A)
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
     encoded = binaries(data, np.diff(edges)).view(pa.string()).dictionary_encode()
     counts = np.diff(np.searchsorted(edges, offsets))
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), counts
+    return to_numpy(encoded.dictionary).tolist(), to_numpy(encoded.indices), counts

@@ -43,7 +43,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLOCK_BYTES = 1 << 20
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _RECORD = pa.schema(
     {
         "record_id": pa.string(),
@@ -147,9 +149,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.min("page_id").alias("refers_to"), F.min("bytes").alias("full_bytes"))
     )
-    revisits = described.where("record_type = 'revisit'").join(responses, "refers_to_record", "left")
+    revisits = described.where("record_type = 'revisit'")
+    resolved = revisits.join(responses, "refers_to_record", "left")
     others = described.where("record_type IS DISTINCT FROM 'revisit'")
-    return revisits.unionByName(
+    return resolved.unionByName(
         others.withColumn("full_bytes", F.col("bytes")), allowMissingColumns=True
     ).selectExpr(
         "page_id", "full_bytes AS payload_bytes", "payload_digest", "record_type", "refers_to"
