@@ -21,7 +21,7 @@ def round2(column: str) -> str:
         WHEN abs({hundredths} - rint({hundredths})) + {size} * 1e-12 < 0.5D
             THEN rint({hundredths}) / 100
         WHEN {size} < 1e12 THEN sign({column}) * ({below} + int({gap} >= -{slack})) / 100
-        WHEN {size} < double('inf') THEN double(format_string('%.14e', {column}))
+        WHEN {size} < double('inf') THEN double({_scientific(column)})
     END + 0D)"""
 
 
@@ -30,6 +30,23 @@ def basis_points(percent: str) -> str:
     return f"rint({percent} * 100)"
 
 
+def point_digits(percent: str) -> str:
+    """The at most 15 digits of a rounded percentage in basis points; see `point_scale`."""
+    mantissa = f"replace(substring_index({_scientific(percent)}, 'e', 1), '.')"
+    return f"""CASE WHEN abs({percent}) < 1e13 THEN bigint({basis_points(percent)})
+        WHEN {percent} IS NOT NULL THEN bigint({mantissa}) END"""
+
+
+def point_scale(percent: str) -> str:
+    """The power of ten that `point_digits` leaves out, which is 0 below 1e13 and for null."""
+    exponent = f"int(substring_index({_scientific(percent)}, 'e', -1))"
+    return f"IF(abs({percent}) >= 1e13, {exponent} - 12, 0)"
+
+
+def _scientific(value: str) -> str:
+    return f"format_string('%.14e', {value})"
+
+
 def log_bucket(value: str) -> str:
     """An order-preserving bucket number that needs no knowledge of the values' range.
 

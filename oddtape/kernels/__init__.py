@@ -1,6 +1,6 @@
 """The array code that runs inside tasks, each time on one bounded group or batch of rows.
 
-These modules import nothing else from the package and travel with the task, so executors need
+These modules import only each other from the package and travel with the task, so executors need
 NumPy and PyArrow but no copy of the package.
 """
 

@@ -1,13 +1,14 @@
 """Clip one market-day's histogram of returns, in exact integer arithmetic."""
 
 from bisect import bisect_left, bisect_right
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
 from itertools import accumulate
 from math import isqrt
 
-import numpy as np
 import pyarrow as pa
 
+from oddtape.kernels.day_totals import quotient
+
 CLIPPED = pa.schema(
     {
         "market": pa.string(),
@@ -28,11 +29,9 @@ def clip_histogram(day: pa.Table, deviations: int) -> pa.Table:
     """Drop outlying buckets step by step, and return one row in the `CLIPPED` layout.
 
     When a step drops nothing the day is `settled` and gets its statistics. When a step would
-    split a bucket the day only gets that step's bounds, `lowest` and `highest`.
+    split a bucket the day only gets that step's bounds, `lowest` and `highest`. All are in percent.
     """
-    day = day.sort_by("low")
-    lows, highs, counts = (_whole_numbers(day[name]) for name in ("low", "high", "returns"))
-    sums = _power_sums(day["total"], counts, lows, 1), _power_sums(day["squares"], counts, lows, 2)
+    lows, highs, counts, *sums = zip(*sorted(map(_in_points, *_bucket_columns(day))))
     running = [list(accumulate(part, initial=0)) for part in (counts, *sums)]
     result = {name: day[name][0].as_py() for name in ("market", "date")}
     result.update(return_count=sum(counts), steps=0)
@@ -44,25 +43,32 @@ def clip_histogram(day: pa.Table, deviations: int) -> pa.Table:
         reach = isqrt(deviations * deviations * spread)
         lowest, highest = -((reach - total) // count), (total + reach) // count
         if not spread or (lowest <= lows[start] and highs[stop - 1] <= highest):
-            stddev = float(Decimal(spread).sqrt() / count)
-            result.update(settled=True, kept_count=count, mean=total / count, stddev=stddev)
+            mean, stddev = (quotient(part, 100 * count) for part in (total, Decimal(spread).sqrt()))
+            result.update(settled=True, kept_count=count, mean=mean, stddev=stddev)
             break
         result["steps"] += 1
         start, stop = bisect_left(highs, lowest, start), bisect_right(lows, highest, start, stop)
         if lows[start] < lowest or highest < highs[stop - 1]:
-            lowest, highest = max(lowest, lows[start]), min(highest, highs[stop - 1])
-            result.update(settled=False, lowest=float(lowest), highest=float(highest))
+            result.update(
+                settled=False,
+                lowest=_nearest_return(max(lowest, lows[start]), ROUND_CEILING),
+                highest=_nearest_return(min(highest, highs[stop - 1]), ROUND_FLOOR),
+            )
             break
     return pa.Table.from_pylist([result], CLIPPED)
 
 
-def _whole_numbers(column: pa.ChunkedArray) -> list[int]:
-    return list(map(int, np.nan_to_num(column.to_numpy()).tolist()))
+def _bucket_columns(day: pa.Table) -> list[list]:
+    whole = [day[name].to_numpy().tolist() for name in ("scale", "low", "high", "returns")]
+    decimals = (day[name].cast(pa.string()).to_numpy() for name in ("total", "squares"))
+    return whole + [list(map(int, column)) for column in decimals]
+
+
+def _in_points(scale: int, low: int, high: int, count: int, total: int, squares: int) -> tuple:
+    step = 10**scale
+    return low * step, high * step, count, total * step, squares * step * step
 
 
-def _power_sums(stated: pa.ChunkedArray, counts: list[int], values: list[int], power: int) -> list:
-    """Each bucket's sum of powers. A bucket of one value states none, as that could overflow."""
-    return [
-        count * value**power if known is None else int(known)
-        for known, count, value in zip(stated.to_pylist(), counts, values)
-    ]
+def _nearest_return(points: int, rounding: str) -> float:
+    """Returns have 15 digits, so a bound of 15 digits compares with them exactly as a double."""
+    return float(Context(prec=15, rounding=rounding).divide(points, 100))

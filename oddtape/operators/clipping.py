@@ -13,9 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddtape.execution.sizing import measure
 from oddtape.functions.expressions import summarize
-from oddtape.functions.numeric import log_bucket
+from oddtape.functions.numeric import basis_points, log_bucket
 from oddtape.kernels.sigma_clip import CLIPPED, clip_histogram
-from oddtape.operators.peers import with_points
+from oddtape.operators.peers import DIGIT_TOTALS, with_digits
 from oddtape.tables import MARKET_DAY
 
 
@@ -27,18 +27,12 @@ def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
     if deviations < 1:
         raise ValueError("clipping within one deviation could remove every return")
     narrow = returns.selectExpr(*MARKET_DAY, "daily_variation_pct")
-    values = with_points(narrow).where("points IS NOT NULL")
-    bucket = f"IF(outsized = 0, {log_bucket('points')}, points) AS bucket"
+    values = with_digits(narrow.where("daily_variation_pct IS NOT NULL"))
+    bucket = f"{log_bucket(basis_points('daily_variation_pct'))} AS bucket"
     remaining, scans = values, []
     while True:
         histograms = summarize(
-            remaining.selectExpr("*", bucket),
-            [*MARKET_DAY, "bucket"],
-            "min(points) AS low",
-            "max(points) AS high",
-            "count(1) AS returns",
-            "IF(min(points) < max(points), sum(exact), NULL) AS total",
-            "IF(min(points) < max(points), sum(exact * exact), NULL) AS squares",
+            remaining.selectExpr("*", bucket), [*MARKET_DAY, "scale", "bucket"], *DIGIT_TOTALS
         )
         clipped = measure(
             histograms.groupBy(*MARKET_DAY).applyInArrow(
@@ -51,7 +45,7 @@ def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
             break
         bounds = clipped.rows.where("NOT settled").select(*MARKET_DAY, "lowest", "highest")
         remaining = values.join(clipped.as_join_side(bounds), list(MARKET_DAY)).where(
-            "points BETWEEN lowest AND highest"
+            "daily_variation_pct BETWEEN lowest AND highest"
         )
     return summarize(
         reduce(DataFrame.unionByName, scans),
@@ -59,6 +53,6 @@ def clipped_baseline(returns: DataFrame, deviations: int = 3) -> DataFrame:
         "max(return_count) AS return_count",
         "max(kept_count) AS kept_count",
         "int(sum(steps)) AS rounds",
-        "max(mean) / 100 AS clipped_mean",
-        "max(stddev) / 100 AS clipped_stddev",
+        "max(mean) AS clipped_mean",
+        "max(stddev) AS clipped_stddev",
     )

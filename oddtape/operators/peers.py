@@ -4,49 +4,45 @@ A market-day grows with the number of tickers, so it is never gathered in a wind
 aggregated and joined back, and each row subtracts its own share from them.
 
 That subtraction must be exact, or one bad price would drown its peers' variance in rounding
-error. Returns are therefore totalled as decimal basis points. Only a price that grows a hundred
-million times in a day is too large for that. Such *outsized* returns are totalled apart, as
-doubles.
+error. A rounded return is at most 15 digits times a power of ten, so Spark totals the digits for
+each power as decimals, and those few rows per day are combined in unbounded integers. Only a day's
+lowest or highest return can cause half its spread. Those are subtracted in integers too; for all
+others, doubles lose no more than a bit.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import once, summarize
-from oddtape.functions.numeric import basis_points, round2
+from oddtape.functions.numeric import point_digits, point_scale, round2
+from oddtape.kernels.day_totals import BASELINES, MOMENTS, baselines, moments
 from oddtape.tables import MARKET_DAY
 
-_OUTSIZED = "1e12"
+_EXACT = "CAST(digits AS decimal(15, 0))"
 
-# Aggregates over the columns that `with_points` adds.
-_MOMENTS = (
-    "count(points) AS return_count",
-    "sum(exact) AS exact_sum",
-    "sum(exact * exact) AS exact_squares",
-    "sum(outsized) AS outsized_sum",
-    "sum(outsized * outsized) AS outsized_squares",
+# Aggregates over returns of one `scale`, with the columns that `with_digits` adds.
+DIGIT_TOTALS = (
+    "count(digits) AS returns",
+    "min(digits) AS low",
+    "max(digits) AS high",
+    f"sum({_EXACT}) AS total",
+    f"sum({_EXACT} * {_EXACT}) AS squares",
 )
 
 
-def with_points(returns: DataFrame) -> DataFrame:
-    """Add the return in basis `points`, and the same split into `exact` + `outsized`."""
-    return returns.selectExpr("*", f"{basis_points('daily_variation_pct')} AS points").selectExpr(
+def with_digits(returns: DataFrame) -> DataFrame:
+    """Add `digits` and `scale`: the return is `digits` times 10^`scale` basis points."""
+    return returns.selectExpr(
         "*",
-        f"CAST(bigint(IF(abs(points) >= {_OUTSIZED}, 0, points)) AS decimal(12, 0)) AS exact",
-        f"IF(abs(points) < {_OUTSIZED}, 0, points) AS outsized",
+        f"{point_digits('daily_variation_pct')} AS digits",
+        f"{point_scale('daily_variation_pct')} AS scale",
     )
 
 
 def market_day_moments(returns: DataFrame) -> DataFrame:
     """Per market and day: the bars, the returns, and the returns' sum and sum of squares."""
-    days = summarize(with_points(returns), MARKET_DAY, "count(1) AS bar_count", *_MOMENTS)
-    return days.selectExpr(
-        *MARKET_DAY,
-        "bar_count",
-        "return_count",
-        "double(exact_sum * 0.01BD) + outsized_sum / 100 AS return_sum",
-        "double(exact_squares * 0.0001BD) + outsized_squares / 10000 AS return_sum_squares",
-    )
+    return _days(with_digits(returns)).mapInArrow(moments, from_arrow_schema(MOMENTS))
 
 
 def with_peer_stats(returns: DataFrame) -> DataFrame:
@@ -54,32 +50,33 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
 
     `returns` must hold whole market-days. It is scanned twice, so it should be stored.
     """
-    rows = with_points(returns)
-    days = summarize(rows, MARKET_DAY, *_MOMENTS).selectExpr(
-        "*",
-        "double(exact_sum) + outsized_sum AS day_total",
-        f"{_spread('return_count', '0', '0')} AS day_spread",
-    )
-    # The peers' spread follows from the day's in doubles, unless the row itself causes most of it.
-    spread = f"""IF(2 * distance * distance < peer_count * day_spread,
-        rint((peer_count * day_spread - distance * distance) / return_count),
-        {_spread("peer_count", "exact", "outsized")})"""
-    peer_total = "double(exact_sum - exact) + (outsized_sum - outsized)"
+
+    def exact_or(statistic: str, otherwise: str) -> str:
+        return f"""CASE digits WHEN lowest.digits THEN lowest.{statistic}
+            WHEN highest.digits THEN highest.{statistic} ELSE {otherwise} END"""
+
+    rows = with_digits(returns)
+    days = _days(rows).mapInArrow(baselines, from_arrow_schema(BASELINES))
+    variance = "try_divide(spread, peer_count * 10000D * peer_count) * unit * unit"
+    stddev = "try_divide(sqrt(spread), peer_count * 100D) * unit"
+    ratio = exact_or("ratio", "try_divide(distance, sqrt(spread))")
     return (
-        rows.join(lookup(days), list(MARKET_DAY))
+        rows.join(lookup(days), [*MARKET_DAY, "scale"])
         .selectExpr(
             "*",
-            "return_count - int(points IS NOT NULL) AS peer_count",
-            "return_count * points - day_total AS distance",
+            "return_count - int(digits IS NOT NULL) AS peer_count",
+            "return_count * (digits * to_units - centre) - day_offset AS distance",
+        )
+        .selectExpr(
+            "*", "try_divide(peer_count * day_spread - distance * distance, return_count) AS spread"
         )
-        .selectExpr("*", f"{spread} AS spread")
-        .selectExpr("*", f"{once('try_divide(distance, sqrt(spread))')} AS ratio")
+        .selectExpr("*", f"{once(ratio)} AS ratio")
         .selectExpr(
             *returns.columns,
             "peer_count",
-            f"try_divide({peer_total}, peer_count * 100D) AS peer_mean",
-            "try_divide(spread, peer_count * 10000D * peer_count) AS peer_variance",
-            "try_divide(sqrt(spread), peer_count * 100D) AS peer_stddev",
+            "try_divide(near_total - digits, peer_count * 100D) * step + rest_mean AS peer_mean",
+            f"{exact_or('variance', variance)} AS peer_variance",
+            f"{exact_or('stddev', stddev)} AS peer_stddev",
             f"{round2('ratio')} AS daily_market_zscore",
         )
     )
@@ -90,12 +87,8 @@ def with_peer_zscore(returns: DataFrame) -> DataFrame:
     return with_peer_stats(returns).drop("peer_count", "peer_mean", "peer_variance", "peer_stddev")
 
 
-def _spread(count: str, exact: str, outsized: str) -> str:
-    """Count squared times the variance of a day's returns, less the one given by its two parts."""
-    total, squares = f"(exact_sum - {exact})", f"(exact_squares - {exact} * {exact})"
-    far_total = f"(outsized_sum - {outsized})"
-    far_squares = f"{count} * (outsized_squares - {outsized} * {outsized})"
-    # Shaving the doubles by their rounding error keeps equal outsized returns at a spread of 0.
-    far_spread = f"{far_squares} * (1 - 1e-14) - {far_total} * ({far_total} + 2 * double({total}))"
-    spread = f"double({count} * {squares} - {total} * {total}) + ({far_spread})"
-    return f"IF({exact} IS NULL, NULL, greatest({spread}, 0))"
+def _days(rows: DataFrame) -> DataFrame:
+    """Each market-day's `parts`. A double has fewer than 300 scales."""
+    parts = summarize(rows, [*MARKET_DAY, "scale"], "count(1) AS bars", *DIGIT_TOTALS)
+    part = "struct(scale, bars, returns, low, high, total, squares)"
+    return summarize(parts, MARKET_DAY, f"collect_list({part}) AS parts")

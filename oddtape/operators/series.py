@@ -14,6 +14,9 @@ from oddtape.settings import WINDOW
 _BY_DATE = "PARTITION BY ticker ORDER BY date"
 OVER_HISTORY = f"OVER ({_BY_DATE})"
 
+# Scaling by a power of two changes no digit, and keeps the square of an absurd return finite.
+_SHRINK = f"{2.0**-500!r}D"
+
 
 def with_bar_number(bars: DataFrame) -> DataFrame:
     """Add `bar_number`, the row's place in its ticker's history, from 1."""
@@ -63,20 +66,23 @@ def with_trailing_windows(returns: DataFrame, lengths: Sequence[int]) -> DataFra
         n, total, variance, ratio = (
             f"{name}_{length}" for name in ("observations", "total", "variance", "ratio")
         )
-        spread = f"rint({variance} * {n} * {n})"
+        spread = f"rint({variance} / {_SHRINK} / {_SHRINK} * {n} * {n})"
+        # Where the spread would overflow, it has no fraction to round away.
+        is_vast, vast_stddev = f"{variance} > 1e-100", f"sqrt({variance} * {n} / ({n} - 1))"
         moments += [
             f"count(points) {over} AS {n}",
             f"sum(points) {over} AS {total}",
-            f"var_pop(points) {over} AS {variance}",
+            f"var_pop(points * {_SHRINK}) {over} AS {variance}",
         ]
         ratios.append(
-            f"try_divide({n} * points - {total}, sqrt(try_divide({spread} * {n}, {n} - 1)))"
-            f" AS {ratio}"
+            f"""try_divide({n} * points - {total}, IF({is_vast}, {n} * {vast_stddev} / {_SHRINK},
+                sqrt(try_divide({spread} * {n}, {n} - 1)))) AS {ratio}"""
         )
         results += [
             n,
             f"try_divide({total}, {n} * 100) AS mean_{length}",
-            f"sqrt(try_divide({spread}, {n} * ({n} - 1))) / 100 AS stddev_{length}",
+            f"""IF({is_vast}, {vast_stddev} / {_SHRINK},
+                sqrt(try_divide({spread}, {n} * ({n} - 1)))) / 100 AS stddev_{length}""",
             f"{round2(ratio)} AS zscore_{length}",
         ]
     return (

@@ -2,6 +2,8 @@
 
 import math
 import random
+from fractions import Fraction
+from statistics import mean, pstdev, pvariance
 
 import pytest
 
@@ -78,6 +80,32 @@ def test_equal_peers_have_no_variance_however_large_the_own_return(spark):
     assert found == [(0.1, 0, None)] * 5
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_absurd_returns_leave_their_peers_statistics_exact(spark, step):
+    days = [
+        (1e202, 1, 2, 3),
+        (1e20, 1e11, 1, 2, 3),
+        (1, 2e10, 2e10 + 1, 2e10 + 3),
+        (1e20, 10_000_000_000.01, -1e20, -10_000_000_000.01),
+        (1e30, -1e30, 1e20, 1, -1, None),
+        (9.99999999999998e20, 9.99999999999999e20, 1e21, 1.00000000000001e21, 1.00000000000004e21),
+        (1.7e308, 1.7e308, 1e307, 5),
+    ]
+    returns = market_days(spark, *(values[::step] for values in days))
+    stats = records(peers.with_peer_stats(returns.where("daily_variation_pct IS NOT NULL")))
+    for row in stats:
+        others = [Fraction(str(v)) for v in days[(row["date"] - day(0)).days] if v is not None]
+        others.remove(Fraction(str(row["daily_variation_pct"])))
+        assert row["peer_mean"] == pytest.approx(float(mean(others)), rel=1e-13, abs=0)
+        assert row["peer_stddev"] == pytest.approx(pstdev(others), rel=1e-13, abs=0)
+        expected = brute_force.zscore(row["daily_variation_pct"], others, pvariance)
+        assert row["daily_market_zscore"] == pytest.approx(expected, rel=1e-13)
+    zscores = {(r["date"], r["daily_variation_pct"]): r["daily_market_zscore"] for r in stats}
+    assert [zscores[day(0), 2], zscores[day(1), 1e20]] == [-0.71, 2309401076.23]
+    sums = [row[1] for row in tuples(peers.market_day_moments(returns), "date", "return_sum")]
+    assert sums[2:] == [6e10 + 5, 0, 1e20, 5.000000000000047e21, math.inf]
+
+
 def test_returns_that_cancel_total_exactly_zero(spark):
     moments = peers.market_day_moments(market_days(spark, (0.1, 0.2, -0.3, None), (None,)))
     assert [row[2:] for row in tuples(moments)] == [(4, 3, 0.0, 0.14), (1, 0, None, None)]
@@ -95,6 +123,7 @@ def test_features_of_absurd_and_tied_prices_match_the_definitions(spark, window)
         spark,
         [1, 1e4, 1e8, 1e12, 1e16, 1e20, 1, 2, 3, 5, 4] + walk(rng, 30),
         [5, math.nan, 5, 6, math.inf, 7, 0, 3, -3, 4, 1e-300, 1e300, 2, 1e-12, 3] + walk(rng, 30),
+        [3, 4, 1e-200, 1, 2] + walk(rng, 30),
         *([rng.choice([8, 8.01, 10, 16, 20]) for _ in range(150)] for _ in range(3)),
     )
     assert_same_rows(build_features(closes, window), brute_force.features(records(closes), window))
@@ -120,6 +149,7 @@ def test_clipping_matches_the_definition(spark):
         # These are dense where buckets are wide, so cuts fall inside buckets.
         [round(rng.gauss(50_000, 20), 2) for _ in range(3_000)],
         [1e200, 1.0001e200, *(round(rng.gauss(0, 2), 2) for _ in range(50))],
+        [float(f"{rng.gauss(1e40, 1e36):.14e}") for _ in range(1_000)],
     ]
     expected = [
         {"market": "eua", "date": day(place), **brute_force.clip(returns)}
