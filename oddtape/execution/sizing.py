@@ -33,6 +33,11 @@ class Measured:
     count: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether `as_join_side` broadcasts."""
+        return may_broadcast(self.rows.sparkSession, self.count)
+
     def as_join_side(self, derived: DataFrame | None = None) -> DataFrame:
         """These rows, or `derived` ones that are no more numerous, ready for a join."""
         return join_side(self.rows if derived is None else derived, self.count)

@@ -1,8 +1,13 @@
 """Strict readers for numbers and JSON, which give null where Spark's own would guess."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddtape.functions.expressions import once
+from oddtape.kernels.strict_json import rewrite
 
 # Spark's cast alone would also accept `NaN`, `inf`, `12d` and hexadecimal.
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -20,11 +25,18 @@ def number(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
-    """The bigint that `text` spells, also as `1200.0` or `1.2e3`; null for `1200.5`."""
-    exact = f"try_cast({text} AS decimal(38, 19))"
+    """The bigint that `text` spells, also as `1200.0` or `1.2e3`; null for any fraction.
+
+    A number is whole exactly if rounding leaves its significant digits as they are.
+    """
+    digits = f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
+    rounded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)"
     return f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_WHOLE_NUMBER}' THEN bigint(substring_index({text}, '.', 1))
-        WHEN {text} != '' AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"""
+        WHEN {text} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+        WHEN {text} NOT RLIKE '^[^eE]*[1-9]' THEN 0
+        WHEN abs(try_cast({text} AS double)) >= 1
+            AND {digits} = trim(BOTH '-0' FROM string({rounded})) THEN {rounded} END"""
 
 
 def json_number(variant: str, key: str) -> str:
@@ -42,18 +54,30 @@ def _json_text(variant: str, key: str) -> str:
     return f"to_json(variant_get({variant}, '$.{key}'))"
 
 
-def with_document(rows: DataFrame) -> DataFrame:
+def with_document(rows: DataFrame, whole_keys: Sequence[str] = ()) -> DataFrame:
     """Add `document`: the `payload` column as a variant, or null if it is not valid JSON.
 
     Spark's parser stops after the first complete value and ignores whatever follows. The payload
     is therefore parsed inside an array, and is valid if its own hash is the next element.
-    Repeated keys are valid JSON, so the session is told to accept them; the last one counts.
+
+    A payload leaves the JVM, for `strict_json.rewrite`, only if that parser refuses it or would
+    round a number under one of `whole_keys` to a double.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    @F.arrow_udf("string")
+    def read_again(payloads: pa.Array) -> pa.Array:
+        return pa.array([rewrite(text, whole_keys) for text in payloads.to_pylist()], pa.string())
+
     sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
     intact = "try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload)"
+    if whole_keys:
+        rounded = rf'"(?:{"|".join(whole_keys)})"\s*+:\s*+-?[\d.]{{1,38}}+[\d.eE]'
+        intact += f" AND payload NOT RLIKE r'{rounded}'"
+    document = "IF(is_intact, variant_get(sealed, '$[0]'), try_parse_json(rewritten))"
     return (
         rows.selectExpr("*", f"{once(sealed)} AS sealed")
-        .selectExpr("*", once(f"IF({intact}, variant_get(sealed, '$[0]'), NULL)") + " AS document")
-        .drop("sealed")
+        .selectExpr("*", f"{once(intact)} AS is_intact")
+        .withColumn("rewritten", read_again(F.expr("IF(is_intact, NULL, payload)")))
+        .selectExpr("*", f"{once(document)} AS document")
+        .drop("sealed", "is_intact", "rewritten")
     )

@@ -23,7 +23,7 @@ def parse(responses: DataFrame) -> DataFrame:
         WHEN variant_get(document, '{_BARS_PATH}[0]') IS NULL THEN 'no_bars'
         ELSE 'ok' END AS outcome"""
     return (
-        with_document(responses)
+        with_document(responses, whole_keys=("date", "volume"))
         .selectExpr("*", outcome)
         .selectExpr("*", f"IF(outcome = 'ok', variant_get(document, '{_BARS_PATH}'), NULL) AS bars")
         .drop("payload", "document")
@@ -51,10 +51,20 @@ def flatten(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_bars(responses: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The bars of the newest usable response of each of `tickers`."""
-    newest = top_by(usable(responses), ["ticker"], _NEWEST_FIRST, 1)
-    return flatten(newest.select("ticker", "bars").join(tickers, "ticker", "left_semi"))
+def latest_bars(responses: DataFrame, tickers: DataFrame, broadcast: bool = True) -> DataFrame:
+    """The bars of the newest usable response of each of `tickers`.
+
+    If the list is `broadcast`, unlisted responses are not even parsed. Otherwise it is joined once
+    each ticker has shrunk to one response, so that no payload is shuffled just to be dropped.
+    """
+
+    def of_listed(rows: DataFrame) -> DataFrame:
+        return rows.join(tickers, "ticker", "left_semi")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_by(usable(rows), ["ticker"], _NEWEST_FIRST, 1).select("ticker", "bars")
+
+    return flatten(newest(of_listed(responses)) if broadcast else of_listed(newest(responses)))
 
 
 def audit(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from oddtape import tables
 from oddtape.errors import EmptyTableError
-from oddtape.execution.sizing import measure
+from oddtape.execution.sizing import Measured, measure
 from oddtape.operators import json_feed, wide_feed
 from oddtape.operators.universe import listed_tickers
 from oddtape.settings import JSON_MARKET, WIDE_MARKET
@@ -24,7 +24,7 @@ def ingest_json_feed(store: Store, ticker_lists: DataFrame, responses: DataFrame
     _ingest(
         store,
         listed_tickers(ticker_lists, JSON_MARKET),
-        lambda tickers: json_feed.latest_bars(responses, tickers),
+        lambda tickers: json_feed.latest_bars(responses, tickers.as_join_side(), tickers.is_small),
         tables.JSON_BARS,
         tables.MISSING_JSON_TICKERS,
     )
@@ -35,7 +35,7 @@ def ingest_wide_feed(store: Store, ticker_lists: DataFrame, downloads: DataFrame
     _ingest(
         store,
         listed_tickers(ticker_lists, WIDE_MARKET),
-        lambda tickers: wide_feed.latest_bars(downloads, tickers),
+        lambda tickers: wide_feed.latest_bars(downloads, tickers.as_join_side()),
         tables.WIDE_BARS,
         tables.MISSING_WIDE_TICKERS,
     )
@@ -44,14 +44,14 @@ def ingest_wide_feed(store: Store, ticker_lists: DataFrame, downloads: DataFrame
 def _ingest(
     store: Store,
     listed: DataFrame,
-    bars_of: Callable[[DataFrame], DataFrame],
+    bars_of: Callable[[Measured], DataFrame],
     bronze: Table,
     missing: Table,
 ) -> None:
     """Publish the bars and name the tickers without any. An empty feed keeps the old bars."""
     tickers = measure(listed)
     try:
-        store.replace(bronze, bars_of(tickers.as_join_side()), require_rows=True)
+        store.replace(bronze, bars_of(tickers), require_rows=True)
     except EmptyTableError:
         _report_missing(store, missing, tickers.rows)
         raise

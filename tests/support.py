@@ -3,8 +3,9 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
+from io import StringIO
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,6 +22,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -128,6 +130,13 @@ def session_setting(spark: SparkSession, key: str, value: str):
         spark.conf.unset(key) if previous is None else spark.conf.set(key, previous)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, last step first."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def failing_once(function: Callable, when: Callable[..., bool]) -> Callable:
     """`function`, except that the first call whose arguments satisfy `when` raises instead."""
     failed = []

@@ -6,11 +6,12 @@ import pytest
 
 from oddtape import tables
 from oddtape.errors import EmptyTableError
+from oddtape.execution.sizing import lookup
 from oddtape.operators import json_feed, universe, wide_feed
 from oddtape.plans import bronze
 from oddtape.sources.inputs import read_ticker_lists
 from tests.made_up import NIGHT, epoch, json_answer
-from tests.support import day, frame, tuples
+from tests.support import day, frame, plan_of, tuples
 
 LATER = NIGHT + timedelta(hours=1)
 SOUND = json_answer([{"date": epoch(day(0)), "close": 1}])
@@ -184,3 +185,38 @@ def test_ingest_names_missing_tickers_and_survives_an_empty_feed(spark, warehous
         ingest(warehouse, listed, rows.limit(0))
     assert tuples(warehouse.read(table)) == loaded
     assert tuples(warehouse.read(missing)) == [("A",), ("GONE",)]
+
+
+def test_valid_json_beyond_the_usual_parser_limits_gives_its_bars(spark):
+    members = [
+        *(f'"deep": {"[" * depth}"]"{"]" * depth}' for depth in (1_200, 100_000)),
+        f'"number": {"7" * 1_100}',
+        f'"{"k" * 60_000}": 1',
+        f'"text": "{"x" * 21_000_000}"',
+        f'"broken": {"[" * 100_000}1,{"]" * 100_000}',
+    ]
+    rows = [(key, "A", NIGHT, f"{{{member}, {SOUND[1:]}") for key, member in enumerate(members)]
+    found = json_feed.flatten(json_feed.parse(responses(spark, rows)))
+    assert tuples(found, "response_id", "outcome", "date", "close") == [
+        *((number, "ok", epoch(day(0)), 1) for number in range(5)),
+        (5, "not_json", None, None),
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_volume_with_the_slightest_fraction_is_null(spark):
+    volumes = {
+        **dict.fromkeys(["1e-30", "1e-400", "1200.00000000000000000001", f"12.{'0' * 50}1", '"5"']),
+        **{"1.2e3": 1200, "9007199254740993e0": 2**53 + 1, "0e7": 0, "1200.0": 1200},
+    }
+    payloads = [json_answer([{"volume": 77}]).replace("77", text) for text in volumes]
+    rows = [(number, "A", NIGHT, payload) for number, payload in enumerate(payloads)]
+    found = json_feed.flatten(json_feed.usable(responses(spark, rows)))
+    assert tuples(found, "response_id", "volume") == list(enumerate(volumes.values()))
+
+
+def test_unlisted_responses_are_not_parsed_and_a_hot_ticker_shrinks_before_the_shuffle(spark):
+    listed = lookup(tickers(spark, "A"))
+    plan = plan_of(json_feed.latest_bars(responses(spark, [(1, "A", NIGHT, SOUND)]), listed))
+    steps = ["Exchange hashpartitioning", "Partial", "ArrowEvalPython", "[sealed", "LeftSemi"]
+    assert sorted(steps, key=plan.rindex) == steps

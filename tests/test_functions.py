@@ -79,4 +79,6 @@ def test_only_finite_decimal_notation_is_a_number(evaluate):
 def test_whole_numbers_must_fit_exactly(evaluate):
     good = {"1200.0": 1200, "1.2e3": 1200, "-1": -1, str(2**63 - 1): 2**63 - 1}
     bad = ["1200.5", str(2**63), "1e30", "1e999999999999", "n/a", "", "NaN", None]
+    good |= {"1200e-2": 12, "+7": 7, "-0.0e999": 0, "5." + "0" * 60 + "e0": 5, " 12 ": 12}
+    bad += ["1e-30", "1200.00000000000000000001", "١٢", "0." + "9" * 40, "1e-999999999"]
     assert evaluate(whole_number, "string", [*good, *bad]) == [*good.values()] + [None] * len(bad)
