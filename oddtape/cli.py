@@ -6,17 +6,18 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
 from oddtape.errors import PipelineError
-from oddtape.execution.scratch import shared_folder
-from oddtape.kernels.quote_clients import PanelClient, UrlClient
+from oddtape.execution.scratch import scratch_path
+from oddtape.kernels.quote_clients import Client, PanelClient, UrlClient
 from oddtape.operators.conform import LATEST_FEED_TIME
 from oddtape.operators.report import Selection
-from oddtape.plans import bronze, dashboard, fetch, gold, refresh, silver
+from oddtape.plans import bronze, dashboard, fetch, gold, night, refresh, silver
 from oddtape.session import build_session
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
 from oddtape.sources import quotes
@@ -60,7 +61,9 @@ _ARGUMENTS = {
     "--wide-client": dict(help="URL of the wide feed, or a download function as module:name"),
     "--connections": dict(type=int, default=quotes.CONNECTIONS, help="parallel requests per feed"),
     "--time-zone": dict(default="UTC", help="zone in which the JSON feed's epochs are dated"),
-    "--window": dict(type=int, default=WINDOW, help="preceding rows a return is compared with"),
+    "--window": dict(
+        type=int, help=f"preceding rows a return is compared with (default: as stored, or {WINDOW})"
+    ),
     "--seed": dict(type=int, default=DEFAULT_FOREST.seed, help="seed of the forests"),
     "--contamination-pct": dict(
         type=float, default=DEFAULT_FOREST.contamination_pct, help="percent of rows to flag"
@@ -77,10 +80,15 @@ _ARGUMENTS = {
     "--interval": dict(help='keep running and look for files this often, e.g. "1 minute"'),
     "--files-per-batch": dict(type=int, help="most input files in one batch"),
     "--output": dict(help="new folder for the result as Parquet (default: show the first rows)"),
+    "text": dict(help="a query that names tables as layer.name, e.g. gold.stock_features"),
     "job": dict(choices=list(_STREAMS)),
     "name": dict(help="module and function in oddtape.queries, e.g. features.unusual_moves"),
 }
 _MODEL = ("--window", "--seed", "--contamination-pct")
+_SERVICES = ("--json-url!", "--wide-client!", "--token-variable", "--connections")
+_RETRIES = ("--retries", "--retry-delay")
+_RESUMABLE = ("--source!", "--store!", "--ticker-files", "--night", "--journal", *_RETRIES, *_MODEL)
+_STREAMS_WITH_WINDOW = ("zscores", "alerts")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -94,24 +102,17 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command(
-    "fetch",
-    "--source!",
-    "--json-url!",
-    "--wide-client!",
-    "--token-variable",
-    "--ticker-files",
-    "--connections",
-)
+@_command("fetch", "--source!", "--ticker-files", *_SERVICES, *_RETRIES)
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Ask both quote services for the listed tickers and add the answers to the source folder."""
-    if "://" in args.wide_client:
-        wide_client = UrlClient(args.wide_client)
-    else:
-        wide_client = PanelClient(pkgutil.resolve_name(args.wide_client))
-    json_client = UrlClient(args.json_url, args.token_variable)
-    ticker_lists = _lists(spark, args)
-    fetch.fetch_history(ticker_lists, args.source, json_client, wide_client, args.connections)
+    fetch.fetch_history(
+        _lists(spark, args),
+        args.source,
+        *_clients(args),
+        args.connections,
+        retries=args.retries,
+        retry_delay=args.retry_delay,
+    )
 
 
 @_command("ingest-json", "--source!", "--store!", "--ticker-files")
@@ -140,11 +141,11 @@ def _conform(spark: SparkSession, args: Namespace) -> None:
 @_command("features", "--store!", "--source", "--window")
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Replace the feature table from the silver table, or from the stock_bars in --source."""
-    store = _store(spark, args)
+    store, window = _store(spark, args), _new_window(args)
     if args.source:
-        gold.store_bars_and_features(store, read_versions(spark, args.source), args.window)
+        gold.store_bars_and_features(store, read_versions(spark, args.source), window)
     else:
-        gold.features_from_silver(store, window=args.window)
+        gold.features_from_silver(store, window=window)
 
 
 @_command("detect", "--store!", *_MODEL)
@@ -162,33 +163,35 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     store.read(tables.REPORT_RANKING).orderBy("position").show()
 
 
-@_command(
-    "refresh",
-    "--source!",
-    "--store!",
-    "--ticker-files",
-    "--night",
-    "--journal",
-    "--retries",
-    "--retry-delay",
-    *_MODEL,
-)
+@_command("refresh", *_RESUMABLE)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver, features and scores from the raw feeds."""
-    store = _store(spark, args)
-    home = args.store if isinstance(store, Warehouse) else shared_folder(spark)
-    journal = refresh.Journal(spark, f"{args.journal or f'{home}/journal'}/{args.night or uuid4()}")
+    journal = refresh.Journal(spark, _night_folder(spark, args))
     stages = refresh.nightly_stages(
-        store, args.source, _forest(args), args.window, args.ticker_files
+        _store(spark, args), args.source, _forest(args), _new_window(args), args.ticker_files
     )
     refresh.run_stages(spark, stages, journal, args.retries, args.retry_delay)
 
 
+@_command("night", *_SERVICES, *_RESUMABLE, "--output")
+def _night(spark: SparkSession, args: Namespace) -> None:
+    """Fetch both feeds, rebuild every table from those answers, and report on each ticker."""
+    store, folder = _store(spark, args), _night_folder(spark, args)
+    landing, retrying = Warehouse(spark, folder), (args.retries, args.retry_delay)
+    services = quotes.live_services(*_clients(args), args.connections)
+    read_lists = partial(_lists, spark, args)
+    stages = night.night_stages(
+        store, landing, read_lists, services, *retrying, _forest(args), _new_window(args)
+    )
+    refresh.run_stages(spark, stages, refresh.Journal(spark, folder), *retrying)
+    _deliver(night.ticker_report(store, landing), args)
+
+
 @_command("rebuild", "--store!", "--source", "--time-zone", "--window")
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace silver and the features from bronze, without fetching again."""
     _conform(spark, args)
-    gold.features_from_silver(_store(spark, args), LATEST_FEED_TIME, args.window)
+    gold.features_from_silver(_store(spark, args), LATEST_FEED_TIME, _new_window(args))
 
 
 @_command("validate", "--source!", "--store!")
@@ -242,7 +245,9 @@ def _retain(spark: SparkSession, args: Namespace) -> None:
     silver.apply_retention(_store(spark, args), args.as_of)
 
 
-@_command("stream", "job", "--source!", "--warehouse!", "--interval", "--files-per-batch")
+@_command(
+    "stream", "job", "--source!", "--warehouse!", "--interval", "--files-per-batch", "--window"
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that land in the source folder's tables."""
     start, *inputs = _STREAMS[args.job]
@@ -250,17 +255,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         read_landing(spark, input_path(args.source, table), table, args.files_per_batch)
         for table in inputs
     ]
-    start(*streams, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    options = {"window": args.window} if args.job in _STREAMS_WITH_WINDOW else {}
+    start(*streams, Warehouse(spark, args.warehouse), args.interval, **options).awaitTermination()
 
 
 @_command("query", "name", "--source!", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Answer one of the ready-made queries."""
-    result = pkgutil.resolve_name(f"oddtape.queries.{args.name}")(spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(pkgutil.resolve_name(f"oddtape.queries.{args.name}")(spark, args.source), args)
+
+
+@_command("sql", "text", "--warehouse!", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a reading SQL text from the warehouse's current tables."""
+    _deliver(Warehouse(spark, args.warehouse).query(args.text), args)
 
 
 @_command("obsolete", "--warehouse!")
@@ -279,6 +287,33 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Database(spark, options)
 
 
+def _night_folder(spark: SparkSession, args: Namespace) -> str:
+    """Where a night's journal lies. One that is to be resumed must outlast this process."""
+    if args.journal or not args.store.startswith("jdbc:"):
+        return f"{args.journal or f'{args.store}/journal'}/{args.night or uuid4()}"
+    if args.night:
+        raise PipelineError("with a database as the store, --night needs a --journal folder")
+    return scratch_path(spark, "journal")
+
+
+def _clients(args: Namespace) -> tuple[Client, Client]:
+    json_client = UrlClient(args.json_url, args.token_variable)
+    if "://" in args.wide_client:
+        return json_client, UrlClient(args.wide_client)
+    return json_client, PanelClient(pkgutil.resolve_name(args.wide_client))
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _new_window(args: Namespace) -> int:
+    return WINDOW if args.window is None else args.window
+
+
 def _lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_ticker_lists(spark, args.source, args.ticker_files)
 

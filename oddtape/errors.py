@@ -15,3 +15,7 @@ class SchemaDriftError(PipelineError, ValueError):
 
 class MissingTableError(PipelineError, LookupError):
     """A job needs a table that no earlier job has finished writing."""
+
+
+class MismatchError(PipelineError, ValueError):
+    """Stored tables do not belong together, or were built with another window than was asked."""

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from functools import cache
 from uuid import uuid4
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="oddtape-")
+    folder = tempfile.mkdtemp(prefix="oddtape-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -41,11 +45,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet. For large results that later steps scan by column."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet. For large results that later steps scan by column.
+
+    `partition_by` names a column of a few non-empty values, by which later steps filter.
+    """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -22,3 +22,8 @@ def iso_day(text: str) -> str:
     """The date that `text` spells as exactly `yyyy-MM-dd`, or null."""
     shape = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
     return f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS date) END"
+
+
+def month_number(date: str) -> str:
+    """A date's month as a number that keeps their order, such as 202603."""
+    return f"(year({date}) * 100 + month({date}))"

@@ -1,13 +1,11 @@
 """Thin out repeated rows where they are read."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
 
-def first_in_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep one row of each Arrow batch per value of the filled column `key`."""
-    for batch in batches:
-        _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-        yield batch.take(first_rows)
+def is_first_in_batch(keys: pa.Array) -> pa.Array:
+    """Whether each of the filled `keys` is the first of its value in this Arrow batch."""
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)

@@ -1,36 +1,43 @@
 """Work out which stored rows a delivery of new, late or corrected bars changes.
 
 Each step returns only the rows that differ, so applying a delivery again finds nothing to do.
-Stored tables are narrowed by date range and by key before anything is shuffled.
+Stored tables come with their `month`, and are narrowed to the months, days and keys that a step
+needs before anything is shuffled.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddtape.execution.scratch import checkpoint
+from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import Measured, measure
+from oddtape.functions.dates import month_number
 from oddtape.functions.expressions import listed, summarize
-from oddtape.operators.ordering import top_by
 from oddtape.operators.peers import market_day_moments, with_peer_zscore
-from oddtape.operators.series import with_own_features
+from oddtape.operators.series import OVER_HISTORY
 from oddtape.operators.versions import VERSION_ORDER, current
-from oddtape.settings import WINDOW
 from oddtape.tables import MARKET_DAY, TICKER_DAY
 
+_MONTH = month_number("date")
+_TICKER_MONTH = ["ticker", "month"]
+
 
 def measure_dated(rows: DataFrame) -> Measured:
-    """Compute `rows` once, noting their date range for `matching`."""
-    return measure(rows, "unix_date(min(date)) AS first_day", "unix_date(max(date)) AS last_day")
+    """Compute `rows` once, noting their distinct days and months for `matching`."""
+    return measure(rows, "collect_set(unix_date(date)) AS days", f"collect_set({_MONTH}) AS months")
 
 
 def matching(stored: DataFrame, probe: Measured, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose `keys`, which include the date, occur in `probe`."""
-    first, last = (probe.metrics[name] or 0 for name in ("first_day", "last_day"))
-    return stored.where(
-        f"date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    ).join(probe.as_join_side(probe.rows.select(*keys)), list(keys), "left_semi")
+    days = listed(f"date_from_unix_date({day})" for day in sorted(probe.metrics["days"]))
+    return (
+        _in_months(stored, probe)
+        .drop("month")
+        .where(f"date IN ({days or 'NULL'})")
+        .join(probe.as_join_side(probe.rows.select(*keys)), list(keys), "left_semi")
+    )
 
 
 def newer_bars(stored: DataFrame, updates: DataFrame) -> Measured:
@@ -38,68 +45,114 @@ def newer_bars(stored: DataFrame, updates: DataFrame) -> Measured:
     version = f"struct({listed(VERSION_ORDER)})"
     arrivals = measure_dated(current(updates))
     held = matching(stored, arrivals, TICKER_DAY).selectExpr(*TICKER_DAY, f"{version} AS held")
-    return measure_dated(
+    return measure(
         arrivals.rows.join(arrivals.as_join_side(held), list(TICKER_DAY), "left")
         .where(f"held IS NULL OR {version} > held")
         .selectExpr(*updates.columns, "IF(held IS NULL, 'inserted', 'updated') AS action")
     )
 
 
+def calendar(rows: DataFrame) -> DataFrame:
+    """Per `ticker` and `month`, the bit set of the `days` on which it has a row."""
+    dated = rows.selectExpr("ticker", "date", f"{_MONTH} AS month")
+    return summarize(dated, _TICKER_MONTH, "bit_or(shiftleft(1L, day(date))) AS days")
+
+
+def months_in_reach(stored_calendar: DataFrame, bars: Measured, context: int) -> Measured:
+    """Each ticker's months that hold one of `bars`, or one of the `context` rows around one.
+
+    `days` includes the new bars, and `has_grown` tells whether they added any. The calendar
+    shows gaps of any length and a ticker's start, so no history is searched for them.
+    """
+    affected = stored_calendar.join(bars.as_join_side(bars.rows.select("ticker")), "ticker", "semi")
+    touched = calendar(bars.rows).withColumnRenamed("days", "fresh")
+    months = summarize(
+        affected.unionByName(touched, allowMissingColumns=True),
+        _TICKER_MONTH,
+        "bit_or(coalesce(days, fresh)) AS days",
+        "bit_or(coalesce(days, fresh)) IS DISTINCT FROM bit_or(days) AS has_grown",
+        "bit_or(fresh) AS fresh",
+    )
+    forwards = "OVER (PARTITION BY ticker ORDER BY month)"
+    backwards = "OVER (PARTITION BY ticker ORDER BY month DESC)"
+    first_fresh = "first_row + bit_count(days & ((fresh & -fresh) - 1))"
+    last_fresh = "last_row - bit_count(shiftright(days, length(bin(fresh))))"
+    in_reach = (
+        months.selectExpr("*", f"sum(bit_count(days)) {forwards} AS last_row")
+        .selectExpr("*", "last_row - bit_count(days) + 1 AS first_row")
+        .selectExpr(
+            *months.columns,
+            f"first_row - max({last_fresh}) {forwards} AS rows_after",
+            f"min({first_fresh}) {backwards} - last_row AS rows_before",
+        )
+        .where(f"least(rows_after, rows_before) <= {context:d}")
+        .select(*_TICKER_MONTH, "days", "has_grown")
+    )
+    return measure(in_reach, "collect_set(month) AS months", "count_if(has_grown) AS grown")
+
+
 def revise_series(
-    stored: DataFrame, bars: Measured, derive: Callable[[DataFrame], DataFrame], context: int
+    stored: DataFrame,
+    bars: Measured,
+    months: Measured,
+    derive: Callable[[DataFrame], DataFrame],
+    context: int,
 ) -> Measured:
     """The rows of a stored per-ticker series that the winning `bars` add or alter.
 
     `derive` computes the series' columns from `close`, looking back at most `context` rows. It is
-    run from each ticker's earliest new bar on, with that many older rows ahead. Stored columns
-    that it does not produce keep their values. `was` holds the stored row, if there is one.
+    run on the `months` in reach. Stored columns that it does not produce keep their values. `was`
+    holds the stored row, if there is one.
     """
-    values = [name for name in stored.columns if name not in TICKER_DAY]
+    columns = stored.drop("month").columns
+    values = [name for name in columns if name not in TICKER_DAY]
     carried = [name for name in values if name in bars.rows.columns]
-    history = _history_around(stored, bars, context).selectExpr(
-        *TICKER_DAY,
-        *carried,
-        "today_close AS close",
-        "date >= since AS is_reached",
-        "false AS is_fresh",
-        f"struct({listed(values)}) AS was",
-    )
-    fresh = bars.rows.selectExpr(
-        *TICKER_DAY, *carried, "close", "true AS is_reached", "true AS is_fresh", "NULL AS was"
+    history = (
+        _in_months(stored, months)
+        .join(months.as_join_side(months.rows.select(_TICKER_MONTH)), _TICKER_MONTH, "left_semi")
+        .selectExpr(
+            *TICKER_DAY,
+            *carried,
+            "today_close AS close",
+            "false AS is_fresh",
+            f"struct({listed(values)}) AS was",
+        )
     )
+    fresh = bars.rows.selectExpr(*TICKER_DAY, *carried, "close", "true AS is_fresh", "NULL AS was")
     # A new bar sorts right after the stored row that it replaces, and takes over its `was`.
     in_order = "OVER (PARTITION BY ticker ORDER BY date, is_fresh)"
     merged = (
         history.unionByName(fresh)
         .selectExpr(
-            "* EXCEPT (was, is_fresh)",
+            "* EXCEPT (was)",
             f"IF(date = lag(date) {in_order}, lag(was) {in_order}, was) AS was",
             f"date <=> lead(date) {in_order} AS is_replaced",
         )
         .where("NOT is_replaced")
+        .selectExpr("*", f"row_number() {OVER_HISTORY} AS place")
+        .selectExpr("*", f"place - max(IF(is_fresh, place, NULL)) {OVER_HISTORY} AS since_fresh")
     )
     derived = derive(merged)
     produced = derived.columns
-    revised = derived.where("is_reached").selectExpr(
-        *(name if name in produced else f"was.{name}" for name in stored.columns), "was"
+    revised = derived.where(f"since_fresh <= {context:d}").selectExpr(
+        *(name if name in produced else f"was.{name}" for name in columns), "was"
     )
     return measure(revised.where(f"struct({listed(values)}) IS DISTINCT FROM was"))
 
 
-def revise_features(stored: DataFrame, bars: Measured, window: int = WINDOW) -> Measured:
-    """The feature rows that the winning `bars` add or alter, with `change` `new` or `restated`.
+def revise_features(stored: DataFrame, own: Measured) -> Measured:
+    """The feature rows that change, as `new` or `restated`, given their `own` revised series.
 
-    A bar reaches its ticker's following rows, and every peer on each day whose return it moves.
+    A revised return reaches every peer of its day. Those market-days are read once.
     """
-    own = revise_series(stored, bars, lambda closes: with_own_features(closes, window), window + 1)
-    days = _moved_days(own)
-    labelled = own.rows.selectExpr(*stored.columns, "IF(was IS NULL, 'new', 'restated') AS change")
+    columns, days = stored.drop("month").columns, _moved_days(own)
+    labelled = own.rows.selectExpr(*columns, "IF(was IS NULL, 'new', 'restated') AS change")
     unlabelled = stored.selectExpr("*", "NULL AS change")
-    peers = _rows_of_days(unlabelled, replace(own, rows=labelled), days)
+    peers = materialize(_rows_of_days(unlabelled, replace(own, rows=labelled), days))
     rescored = (
         with_peer_zscore(peers.withColumnRenamed("daily_market_zscore", "old_zscore"))
         .where("change IS NOT NULL OR daily_market_zscore IS DISTINCT FROM old_zscore")
-        .selectExpr(*stored.columns, "coalesce(change, 'restated') AS change")
+        .selectExpr(*columns, "coalesce(change, 'restated') AS change")
     )
     on_calm_days = labelled.join(days.as_join_side(), list(MARKET_DAY), "left_anti")
     return measure_dated(rescored.unionByName(on_calm_days))
@@ -112,30 +165,8 @@ def revise_moments(stored_returns: DataFrame, revised: Measured) -> DataFrame:
     return days.rows.join(days.as_join_side(totals), list(MARKET_DAY), "left")
 
 
-def _history_around(stored: DataFrame, bars: Measured, context: int) -> DataFrame:
-    """The stored rows `since` each ticker's earliest new bar, and at least `context` before it.
-
-    Those lie within a few weeks for most tickers. Older data is read only for the others: new
-    tickers and those with long gaps.
-    """
-    usual_days = context * 7 // 5 + 7
-    is_near = f"datediff(since, date) <= {usual_days}"
-    earliest = (bars.metrics["first_day"] or 0) - usual_days
-    starts = summarize(bars.rows, ["ticker"], "min(date) AS since")
-    near = checkpoint(
-        stored.where(f"date >= date_from_unix_date({earliest})")
-        .join(bars.as_join_side(starts), "ticker")
-        .where(is_near)
-    )
-    lead_ins = starts.selectExpr("*", "0 AS found").unionByName(
-        near.where("date < since").selectExpr("ticker", "since", "1 AS found")
-    )
-    counts = summarize(lead_ins, ["ticker", "since"], "sum(found) AS found")
-    short = measure(counts.where(f"found < {context:d}").drop("found"))
-    if not short.count:
-        return near
-    far = stored.join(short.as_join_side(), "ticker").where(f"NOT ({is_near})")
-    return near.unionByName(top_by(far, ["ticker"], "date DESC", context).drop("position"))
+def _in_months(stored: DataFrame, probe: Measured) -> DataFrame:
+    return stored.where(F.col("month").isin(sorted(probe.metrics["months"])))
 
 
 def _moved_days(revised: Measured) -> Measured:
@@ -152,4 +183,5 @@ def _rows_of_days(stored: DataFrame, revised: Measured, days: Measured) -> DataF
     """All rows of the given market-days as they stand after the revisions."""
     revised_keys = revised.as_join_side(revised.rows.select(*TICKER_DAY))
     kept = matching(stored, days, MARKET_DAY).join(revised_keys, list(TICKER_DAY), "left_anti")
-    return kept.unionByName(matching(revised.rows, days, MARKET_DAY).selectExpr(*stored.columns))
+    moved = revised.rows.join(days.as_join_side(), list(MARKET_DAY), "left_semi")
+    return kept.unionByName(moved.select(kept.columns))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddtape.execution.sizing import Measured, measure
 from oddtape.functions.expressions import summarize
 from oddtape.operators.detection import IS_FLAGGED
 from oddtape.operators.ordering import numbered
@@ -59,31 +60,52 @@ def first_tickers(report: DataFrame, market: str, count: int) -> list[str]:
     return [ticker for (ticker,) in tickers.orderBy("ticker").take(count)]
 
 
+def by_ticker(report: DataFrame) -> Measured:
+    """Each market and ticker's `rows` and `anomalies`, noting the `markets` and the date range.
+
+    The headline counts, the filter options and the first market all follow from this.
+    """
+    flagged = IS_FLAGGED if "anomaly_flag" in report.columns else "false"
+    counts = ("count(1) AS rows", f"count_if({flagged}) AS anomalies")
+    days = ("unix_date(min(date)) AS since", "unix_date(max(date)) AS until")
+    # Only the few modelled markets reach a report.
+    overall = ("collect_set(market) AS markets", "min(since) AS since", "max(until) AS until")
+    return measure(summarize(report, ["market", "ticker"], *counts, *days), *overall)
+
+
 def summary(report: DataFrame) -> DataFrame:
     """One row of headline counts: anomalies in total, and anomalies and rows per market."""
-    return report.selectExpr(
-        f"count_if({IS_FLAGGED}) AS total_anomalies",
-        *(f"count_if(market = '{name}' AND {IS_FLAGGED}) AS {name}_anomalies" for name in MARKETS),
-        *(f"count_if(market = '{name}') AS {name}_rows" for name in MARKETS),
+    return headline(report.selectExpr("market", "1 AS rows", f"int({IS_FLAGGED}) AS anomalies"))
+
+
+def headline(counts: DataFrame) -> DataFrame:
+    """The `summary` from partial counts of each market's `rows` and `anomalies`."""
+    return counts.selectExpr(
+        "coalesce(sum(anomalies), 0) AS total_anomalies",
+        *(
+            f"coalesce(sum({count}) FILTER (WHERE market = '{name}'), 0) AS {name}_{count}"
+            for count in ("anomalies", "rows")
+            for name in MARKETS
+        ),
     )
 
 
 def filter_options(report: DataFrame) -> DataFrame:
     """The markets and their tickers, numbered in ascending order, with the overall date range."""
-    spans = summarize(report, ["market", "ticker"], "min(date) AS since", "max(date) AS until")
-    tickers = numbered(spans, ["market"], ["ticker"], "ticker_position")
-    # Only the few modelled markets reach a report.
-    overall = tickers.selectExpr(
-        "struct(sort_array(collect_set(market)) AS markets, min(since) AS date_min,"
-        " max(until) AS date_max)"
-    )
-    return tickers.withColumn("overall", overall.scalar()).selectExpr(
+    return options_of(by_ticker(report))
+
+
+def options_of(tickers: Measured) -> DataFrame:
+    """The `filter_options` from `by_ticker`."""
+    markets = F.lit(sorted(tickers.metrics["markets"])).cast("array<string>")
+    names = tickers.rows.select("market", "ticker")
+    return numbered(names, ["market"], ["ticker"], "ticker_position").select(
         "market",
         "ticker",
-        "int(array_position(overall.markets, market)) AS market_position",
+        F.array_position(markets, F.col("market")).cast("int").alias("market_position"),
         "ticker_position",
-        "overall.date_min",
-        "overall.date_max",
+        F.date_from_unix_date(F.lit(tickers.metrics["since"])).alias("date_min"),
+        F.date_from_unix_date(F.lit(tickers.metrics["until"])).alias("date_max"),
     )
 
 

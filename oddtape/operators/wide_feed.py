@@ -38,17 +38,22 @@ def _with_width(downloads: DataFrame) -> DataFrame:
 
 
 def _columns(downloads: DataFrame) -> DataFrame:
-    """One row per `Field_TICKER` cell of each header."""
+    """One row per `Field_TICKER` cell of each header.
+
+    If `downloads` says for which `symbols` a file was requested, it counts for those alone.
+    """
     titles = f"posexplode({_HEADER}) AS (place, title)"
+    ticker = "substr(title, instr(title, '_') + 1)"
+    requested = f"array_contains(symbols, {ticker})" if "symbols" in downloads.columns else "true"
     return (
-        downloads.selectExpr("download_id", "fetched_at", titles)
-        .where("place > 0 AND contains(title, '_')")
+        downloads.selectExpr("*", titles)
+        .where(f"place > 0 AND contains(title, '_') AND {requested}")
         .selectExpr(
             "download_id",
             "fetched_at",
             "place",
             "lower(substring_index(title, '_', 1)) AS field",
-            "substr(title, instr(title, '_') + 1) AS ticker",
+            f"{ticker} AS ticker",
         )
     )
 

@@ -1,5 +1,7 @@
 """Publish the views that a dashboard shows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from oddtape import tables
@@ -16,16 +18,22 @@ def publish_report(store: Store, selection: Selection = OPENING_VIEW) -> DataFra
     The headline counts and the filter options cover all rows. The price series, the markers and
     the ranked list cover the `selection`.
     """
-    rows = materialize(
-        report.join_report(store.read(tables.STOCK_FEATURES), store.read(tables.SCORES))
-    )
+    joined = report.join_report(store.read(tables.STOCK_FEATURES), store.read(tables.SCORES))
+    rows = materialize(joined, partition_by="market")
+    tickers = report.by_ticker(rows)
+    if selection.market is None:
+        selection = replace(selection, market=min(tickers.metrics["markets"], default=""))
     chosen = report.select(rows, selection)
+
+    def publish_anomalies() -> None:
+        store.replace(tables.REPORT_RANKING, report.ranking(chosen))
+        store.replace(tables.REPORT_MARKERS, store.read(tables.REPORT_RANKING))
+
     side_by_side(
         store.spark,
-        lambda: store.replace(tables.REPORT_SUMMARY, report.summary(rows)),
-        lambda: store.replace(tables.REPORT_OPTIONS, report.filter_options(rows)),
+        lambda: store.replace(tables.REPORT_SUMMARY, report.headline(tickers.rows)),
+        lambda: store.replace(tables.REPORT_OPTIONS, report.options_of(tickers)),
         lambda: store.replace(tables.REPORT_SERIES, report.price_series(chosen)),
-        lambda: store.replace(tables.REPORT_MARKERS, report.markers(chosen)),
-        lambda: store.replace(tables.REPORT_RANKING, report.ranking(chosen)),
+        publish_anomalies,
     )
     return rows

@@ -1,16 +1,102 @@
-"""Fetch every listed ticker's look-back period and land the raw answers in a source folder."""
+"""Fetch every listed ticker's look-back period, asking again for what failed."""
+
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
+from time import sleep
 
 from pyspark.sql import DataFrame
 
 from oddtape import tables
+from oddtape.errors import EmptyTableError
 from oddtape.execution.parallel import side_by_side
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import Measured, measure
 from oddtape.kernels.quote_clients import Client
 from oddtape.operators import json_feed, wide_feed
 from oddtape.operators.conform import BAR_COLUMNS, conform
 from oddtape.operators.universe import listed_tickers
-from oddtape.settings import JSON_MARKET, LOOKBACK_MONTHS, WIDE_MARKET
+from oddtape.settings import JSON_MARKET, LOOKBACK_MONTHS, MARKETS, WIDE_MARKET
 from oddtape.sources import quotes
 from oddtape.sources.inputs import input_path, read_input
+from oddtape.sources.quotes import NOW, Service
+
+_log = logging.getLogger(__name__)
+
+_NAMES_IN_LOG = 50
+
+# For each market, the rows with a `ticker` that its answers deliver.
+_DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    JSON_MARKET: json_feed.usable,
+    WIDE_MARKET: wide_feed.delivered_columns,
+}
+_LANDING_TABLES = {JSON_MARKET: tables.FEED_RESPONSES, WIDE_MARKET: tables.PANEL_DOWNLOADS}
+
+
+@dataclass(frozen=True)
+class Fetched:
+    """One feed's `answers` of all tries, and its listed tickers' `outcomes`."""
+
+    market: str
+    answers: DataFrame
+    outcomes: DataFrame
+    usable_tickers: int
+
+    def require_bars(self) -> None:
+        if not self.usable_tickers:
+            raise EmptyTableError(f"the {self.market} feed brought no usable answer")
+
+
+def fetch_feed(
+    ticker_lists: DataFrame, market: str, service: Service, retries: int, retry_delay: float
+) -> Fetched:
+    """Ask for a market's tickers, and up to `retries` more times for those without a usable answer.
+
+    No ticker is asked for again once it has one, so its newest usable answer is from its first
+    good try. Each try's answers are stored before they are looked at.
+    """
+    if retries < 0:
+        raise ValueError("retries cannot be negative")
+    listed = pending = measure(listed_tickers(ticker_lists, market))
+    answers, outcomes = [], []
+    for attempt in range(1, retries + 2):
+        if attempt > 1:
+            _log.info("asking again for %d %s tickers in %g s", pending.count, market, retry_delay)
+            sleep(retry_delay)
+        answers.append(materialize(service(pending, LOOKBACK_MONTHS[market], attempt)))
+        delivered = _DELIVERIES[market](answers[-1]).selectExpr("ticker", "true AS fetched")
+        tried = measure(
+            pending.rows.join(delivered.distinct(), "ticker", "left").selectExpr(
+                f"'{market}' AS market",
+                "ticker",
+                f"{attempt} AS attempts",
+                "fetched IS TRUE AS fetched",
+                f"{NOW} AS asked_at",
+            ),
+            "count_if(NOT fetched) AS failed",
+        )
+        failed = tried.rows.where("NOT fetched")
+        pending = Measured(failed.select("ticker"), tried.metrics["failed"], {})
+        outcomes.append(tried.rows.where("fetched"))
+        if not pending.count:
+            break
+    else:
+        names = [name for (name,) in pending.rows.orderBy("ticker").take(_NAMES_IN_LOG)]
+        _log.warning("%d %s tickers got no usable answer, as %s", pending.count, market, names)
+    united = (reduce(DataFrame.unionByName, parts) for parts in (answers, [*outcomes, failed]))
+    return Fetched(market, *united, listed.count - pending.count)
+
+
+def fetch_feeds(
+    ticker_lists: DataFrame, services: Mapping[str, Service], retries: int, retry_delay: float
+) -> list[Fetched]:
+    """`fetch_feed` for the JSON feed and the wide feed, side by side."""
+    jobs = (
+        partial(fetch_feed, ticker_lists, market, services[market], retries, retry_delay)
+        for market in MARKETS
+    )
+    return side_by_side(ticker_lists.sparkSession, *jobs)
 
 
 def fetch_history(
@@ -20,33 +106,34 @@ def fetch_history(
     wide_client: Client,
     connections: int = quotes.CONNECTIONS,
     symbols_per_download: int = quotes.SYMBOLS_PER_DOWNLOAD,
+    retries: int = 0,
+    retry_delay: float = 0,
 ) -> None:
-    """Append both feeds' answers to the input tables in `landing`.
+    """Append both feeds' answers, and each ticker's outcome, to the input tables in `landing`.
 
     Earlier answers stay, so a ticker whose request fails tonight keeps its last good history.
+    A feed without any usable answer raises `EmptyTableError`, once everything has been stored.
     """
-    spark = ticker_lists.sparkSession
-    json_tickers = listed_tickers(ticker_lists, JSON_MARKET)
-    wide_tickers = listed_tickers(ticker_lists, WIDE_MARKET)
-    responses = quotes.fetch_responses(
-        json_tickers, json_client, LOOKBACK_MONTHS[JSON_MARKET], connections
-    )
-    downloads = quotes.fetch_downloads(
-        wide_tickers, wide_client, LOOKBACK_MONTHS[WIDE_MARKET], connections, symbols_per_download
-    )
-    side_by_side(
-        spark,
-        lambda: responses.write.parquet(input_path(landing, tables.FEED_RESPONSES), mode="append"),
-        lambda: downloads.write.parquet(input_path(landing, tables.PANEL_DOWNLOADS), mode="append"),
-    )
+    services = quotes.live_services(json_client, wide_client, connections, symbols_per_download)
+    feeds = fetch_feeds(ticker_lists, services, retries, retry_delay)
+    for feed in feeds:
+        feed.answers.write.parquet(input_path(landing, _LANDING_TABLES[feed.market]), mode="append")
+        feed.outcomes.write.parquet(input_path(landing, tables.FETCH_OUTCOMES), mode="append")
+    for feed in feeds:
+        feed.require_bars()
 
 
-def landed_bars(ticker_lists: DataFrame, landing: str) -> DataFrame:
-    """Each listed ticker's newest bars among the answers in `landing`, in the silver shape."""
-    spark = ticker_lists.sparkSession
-    json_tickers = listed_tickers(ticker_lists, JSON_MARKET)
-    wide_tickers = listed_tickers(ticker_lists, WIDE_MARKET)
+def answered_bars(ticker_lists: DataFrame, responses: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each listed ticker's newest bars among the two feeds' answers, in the silver shape."""
+    json_tickers, wide_tickers = (measure(listed_tickers(ticker_lists, name)) for name in MARKETS)
     return conform(
-        json_feed.latest_bars(read_input(spark, landing, tables.FEED_RESPONSES), json_tickers),
-        wide_feed.latest_bars(read_input(spark, landing, tables.PANEL_DOWNLOADS), wide_tickers),
+        json_feed.latest_bars(responses, json_tickers.as_join_side(), json_tickers.is_small),
+        wide_feed.latest_bars(downloads, wide_tickers.as_join_side()),
     ).selectExpr(*BAR_COLUMNS)
+
+
+def landed_bars(ticker_lists: DataFrame, landing: str) -> DataFrame:
+    """`answered_bars` of all the answers in `landing`."""
+    spark = ticker_lists.sparkSession
+    answers = (read_input(spark, landing, _LANDING_TABLES[market]) for market in MARKETS)
+    return answered_bars(ticker_lists, *answers)

@@ -1,26 +1,34 @@
-"""Build and maintain the gold tables: features, models, scores and sketches."""
+"""Build and maintain the gold tables: features, models, scores and sketches.
+
+Each table notes what it was made from: the features their `window` and the state of the `bars`,
+the models their `window` and `fit`, and the scores their `fit` and the state of the `features`. A
+job reads those notes, catches up where it can, and refuses tables that do not belong together.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from oddtape import tables
+from oddtape.errors import MismatchError
 from oddtape.execution.sizing import Measured, measure
 from oddtape.operators import detection, incremental, sketches
 from oddtape.operators.conform import LAST_DELIVERED, daily_closes
 from oddtape.operators.detection import Detector
 from oddtape.operators.features import MODEL_COLUMNS, build_features, scorable
-from oddtape.plans import silver
+from oddtape.operators.series import with_own_features
+from oddtape.plans import series, silver
 from oddtape.settings import DEFAULT_FOREST, WINDOW, ForestSettings
 from oddtape.sources.store import Store
 from oddtape.sources.warehouse import Warehouse
-from oddtape.tables import TICKER_DAY
+from oddtape.tables import CURRENT_BARS, MODELS, SCORES, STOCK_FEATURES, TICKER_DAY
 
 
 def store_features(store: Store, closes: DataFrame, window: int = WINDOW) -> None:
     """Replace the feature table, given one `market` and `close` per ticker and date."""
-    narrow = closes.selectExpr("market", *TICKER_DAY, "close")
-    store.replace(tables.STOCK_FEATURES, build_features(narrow, window))
+    store.replace(STOCK_FEATURES, _features(closes, window), notes={"window": str(window)})
 
 
 def features_from_silver(
@@ -31,65 +39,114 @@ def features_from_silver(
 
 
 def store_bars_and_features(store: Store, fetched: DataFrame, window: int = WINDOW) -> None:
-    """Replace the current bars and their features: the starting point for `update_features`."""
+    """Replace the current bars and their features; in a warehouse, laid out for updates."""
     silver.store_current_bars(store, fetched)
-    store_features(store, store.read(tables.CURRENT_BARS), window)
+    if not isinstance(store, Warehouse):
+        store_features(store, store.read(CURRENT_BARS), window)
+        return
+    notes = {"window": str(window), "bars": store.stamp(CURRENT_BARS)}
+    features = _features(store.read(CURRENT_BARS), window)
+    store.replace(STOCK_FEATURES, features, notes=notes, by_month=True)
+    series.index(store, STOCK_FEATURES)
+
+
+def stored_window(store: Store, asked: int | None = None) -> int:
+    """The window of the stored features. Asking for another one raises `MismatchError`."""
+    window = int(store.notes(STOCK_FEATURES).get("window", asked or WINDOW))
+    if asked not in (None, window):
+        raise MismatchError(f"the features have a window of {window}, not {asked}; rebuild them")
+    return window
 
 
 def update_features(
     warehouse: Warehouse,
     updates: DataFrame,
-    window: int = WINDOW,
+    window: int | None = None,
     publish: Callable[[Measured], None] | None = None,
 ) -> Measured:
-    """Merge `updates` into the current bars, and rewrite only the features that they change.
+    """Merge `updates` into the current bars, and rewrite only the features that have changed.
 
     Returns those rows with their `change`. `publish` is given them first, to update any table
     that depends on the features.
 
-    Each table is written before the one it derives from. A run that stops midway therefore finds
-    the same changes again when it is repeated, and completes the rest.
+    The features catch up with every merge since the bars they reflect. So it does not matter
+    whether the bars were merged before, by another job or by a run that stopped midway.
     """
-    winners = incremental.newer_bars(warehouse.read(tables.CURRENT_BARS), updates)
-    changes = incremental.revise_features(warehouse.read(tables.STOCK_FEATURES), winners, window)
-    if changes.count:
-        if publish is not None:
-            publish(changes)
-        warehouse.merge(tables.STOCK_FEATURES, changes.rows)
-    if winners.count:
-        warehouse.merge(tables.CURRENT_BARS, winners.rows)
+    window = stored_window(warehouse, window)
+    reflected = warehouse.notes(STOCK_FEATURES).get("bars")
+    if warehouse.changes_since(CURRENT_BARS, reflected) is None:
+        raise MismatchError("the features do not stem from the current bars; rebuild them")
+    silver.upsert_bars(warehouse, updates)
+    bars = measure(warehouse.changes_since(CURRENT_BARS, reflected))
+    if not bars.count:
+        nothing = warehouse.read(STOCK_FEATURES).selectExpr("*", "'same' AS change").limit(0)
+        return Measured(nothing, 0, {})
+    derive = partial(with_own_features, window=window)
+    own = series.revise(warehouse, STOCK_FEATURES, bars, derive, context=window + 1)
+    changes = incremental.revise_features(warehouse.read_by_month(STOCK_FEATURES), own)
+    if changes.count and publish is not None:
+        publish(changes)
+    warehouse.merge(STOCK_FEATURES, changes.rows, notes={"bars": warehouse.stamp(CURRENT_BARS)})
     return changes
 
 
-def model_input(store: Store, window: int = WINDOW) -> DataFrame:
+def model_input(store: Store, window: int | None = None) -> DataFrame:
     """The stored feature rows that a model can score."""
-    return scorable(store.read(tables.STOCK_FEATURES), window).selectExpr(*MODEL_COLUMNS)
+    features = store.read(STOCK_FEATURES)
+    return scorable(features, stored_window(store, window)).selectExpr(*MODEL_COLUMNS)
 
 
 def detect_anomalies(
-    store: Store, settings: ForestSettings = DEFAULT_FOREST, window: int = WINDOW
+    store: Store, settings: ForestSettings = DEFAULT_FOREST, window: int | None = None
 ) -> None:
-    """Fit a detector per market on the stored features, and replace the models and the scores."""
+    """Fit a detector per market on the stored features, and replace the scores and the models.
+
+    After a stop between the two writes, `load_detector` refuses the old models.
+    """
+    window = stored_window(store, window)
+    notes = {"window": str(window), "fit": uuid4().hex}
+    if isinstance(store, Warehouse):
+        notes["features"] = store.stamp(STOCK_FEATURES)
     detector, verdicts = detection.train(model_input(store, window), settings)
-    store.replace(tables.MODELS, detector.to_table())
-    store.replace(tables.SCORES, verdicts)
+    store.replace(SCORES, verdicts, notes=notes)
+    store.replace(MODELS, detector.to_table(), notes=notes)
 
 
 def load_detector(store: Store) -> Detector:
-    """The per-market detector that `detect_anomalies` saved."""
-    return Detector.from_table(store.read(tables.MODELS))
+    """The per-market detector that `detect_anomalies` saved, if it suits the stored tables."""
+    saved = store.notes(MODELS)
+    if saved.get("fit") != store.notes(SCORES).get("fit"):
+        raise MismatchError("the models and the scores are from different runs; detect again")
+    if int(saved.get("window", WINDOW)) != stored_window(store):
+        raise MismatchError("the models were fitted on features of another window; detect again")
+    return Detector.from_table(store.read(MODELS))
+
 
+def unscored(scores: DataFrame, rows: Measured) -> DataFrame:
+    """Those of the dated `rows` that have no score. The `scores` are probed, not shuffled."""
+    scored = incremental.matching(scores, rows, TICKER_DAY).select(*TICKER_DAY)
+    return rows.rows.join(rows.as_join_side(scored), list(TICKER_DAY), "left_anti")
 
-def score_new_rows(warehouse: Warehouse, window: int = WINDOW) -> DataFrame:
-    """Add the saved models' verdicts on all feature rows that have none yet, and return them."""
-    scored = warehouse.read(tables.SCORES).select(*TICKER_DAY)
-    unscored = model_input(warehouse, window).join(scored, list(TICKER_DAY), "left_anti")
-    verdicts = measure(load_detector(warehouse).detect(unscored))
-    if verdicts.count:
-        warehouse.merge(tables.SCORES, verdicts.rows)
-    return verdicts.rows.selectExpr(*tables.SCORES.columns)
+
+def score_new_rows(warehouse: Warehouse, window: int | None = None) -> DataFrame:
+    """Add the saved models' verdicts on all feature rows that have none yet, and return them.
+
+    Only the features that changed since the last scoring are looked at, unless they were rebuilt.
+    """
+    window, detector = stored_window(warehouse, window), load_detector(warehouse)
+    changed = warehouse.changes_since(STOCK_FEATURES, warehouse.notes(SCORES).get("features"))
+    features = warehouse.read(STOCK_FEATURES) if changed is None else changed
+    candidates = incremental.measure_dated(scorable(features, window).selectExpr(*MODEL_COLUMNS))
+    verdicts = measure(detector.detect(unscored(warehouse.read_by_month(SCORES), candidates)))
+    if candidates.count:
+        warehouse.merge(SCORES, verdicts.rows, notes={"features": warehouse.stamp(STOCK_FEATURES)})
+    return verdicts.rows.selectExpr(*SCORES.columns)
 
 
 def store_ticker_sketches(store: Store, scorable_rows: DataFrame) -> None:
     """Replace the daily sketches from which distinct tickers are counted for any period."""
     store.replace(tables.DAILY_SKETCHES, sketches.daily_ticker_sketches(scorable_rows))
+
+
+def _features(closes: DataFrame, window: int) -> DataFrame:
+    return build_features(closes.selectExpr("market", *TICKER_DAY, "close"), window)

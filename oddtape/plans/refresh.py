@@ -31,6 +31,7 @@ class Stage:
     level: int
     table: Table
     run: Callable[[], None]
+    is_retried: bool = True
 
 
 class Journal:
@@ -64,14 +65,31 @@ def nightly_stages(
     ticker_files: str | None = None,
 ) -> list[Stage]:
     """The five stages. Each attempt reads `source` anew, so a retry sees files that came late."""
-    read = partial(read_input, store.spark, source)
-    read_lists = partial(read_ticker_lists, store.spark, source, ticker_files)
+    return building_stages(
+        store,
+        partial(read_ticker_lists, store.spark, source, ticker_files),
+        partial(read_input, store.spark, source, tables.FEED_RESPONSES),
+        partial(read_input, store.spark, source, tables.PANEL_DOWNLOADS),
+        settings,
+        window,
+    )
+
+
+def building_stages(
+    store: Store,
+    read_lists: Callable[[], DataFrame],
+    read_responses: Callable[[], DataFrame],
+    read_downloads: Callable[[], DataFrame],
+    settings: ForestSettings,
+    window: int,
+) -> list[Stage]:
+    """The stages from the ticker lists and the feeds' answers to the scores."""
 
     def load_json_feed() -> None:
-        bronze.ingest_json_feed(store, read_lists(), read(tables.FEED_RESPONSES))
+        bronze.ingest_json_feed(store, read_lists(), read_responses())
 
     def load_wide_feed() -> None:
-        bronze.ingest_wide_feed(store, read_lists(), read(tables.PANEL_DOWNLOADS))
+        bronze.ingest_wide_feed(store, read_lists(), read_downloads())
 
     build_features = partial(gold.features_from_silver, store, window=window)
     return [
@@ -105,7 +123,7 @@ def run_stages(
             try:
                 stage.run()
             except Exception as error:
-                if attempt > retries:
+                if attempt > retries or not stage.is_retried:
                     raise
                 _log.warning("%s failed (%s); retrying in %g s", stage.name, error, retry_delay)
                 sleep(retry_delay)

@@ -22,9 +22,9 @@ def validate_bars(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     silver.validate_bars(warehouse, read_versions(spark, source))
     return (
-        warehouse.read(tables.ACCEPTED_BARS)
+        silver.accepted_bars(warehouse)
         .selectExpr("*", "'ok' AS status")
-        .unionByName(warehouse.read(tables.QUARANTINED_BARS))
+        .unionByName(silver.quarantined_bars(warehouse))
         .selectExpr("bar_id", "market", *TICKER_DAY, "status")
     )
 

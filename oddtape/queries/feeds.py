@@ -1,11 +1,14 @@
 """Queries on the ticker lists and the feeds' raw answers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
 from oddtape.operators import json_feed, universe, wide_feed
-from oddtape.plans import bronze, refresh
+from oddtape.plans import bronze, fetch, night, refresh
 from oddtape.sources.inputs import read_input
+from oddtape.sources.replies import recorded_services
 from oddtape.sources.warehouse import Warehouse
 from oddtape.tables import FEED_RESPONSES, PANEL_DOWNLOADS, TICKER_DAY, TICKER_LISTS
 
@@ -66,3 +69,24 @@ def daily_full_refresh(spark: SparkSession, source: str) -> DataFrame:
         .join(verdicts, list(TICKER_DAY), "left")
         .selectExpr(*tables.STOCK_FEATURES.columns, "anomaly_flag", "anomaly_score")
     )
+
+
+def fetch_live_history(spark: SparkSession, source: str) -> DataFrame:
+    """Fetch every listed ticker's look-back period from the recorded services; return the bars."""
+    ticker_lists = read_input(spark, source, TICKER_LISTS)
+    services = recorded_services(read_input(spark, source, tables.SERVICE_REPLIES))
+    feeds = fetch.fetch_feeds(ticker_lists, services, refresh.RETRIES, retry_delay=0)
+    for feed in feeds:
+        feed.require_bars()
+    return fetch.answered_bars(ticker_lists, *(feed.answers for feed in feeds))
+
+
+def nightly_fetch_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Run a night from the recorded services to the scores; tell how each listed ticker fared."""
+    warehouse = Warehouse.temporary(spark)
+    services = recorded_services(read_input(spark, source, tables.SERVICE_REPLIES))
+    read_lists = partial(read_input, spark, source, TICKER_LISTS)
+    stages = night.night_stages(warehouse, warehouse, read_lists, services, retry_delay=0)
+    journal = refresh.Journal(spark, warehouse.root.path("journal"))
+    refresh.run_stages(spark, stages, journal, retry_delay=0)
+    return night.ticker_report(warehouse, warehouse)

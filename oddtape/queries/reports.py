@@ -1,11 +1,12 @@
 """Queries behind the anomaly dashboard."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape.execution.scratch import materialize
-from oddtape.operators import detection, report
+from oddtape.operators import aftermath, detection, report
 from oddtape.operators.features import build_features, scorable
 from oddtape.operators.report import OPENING_VIEW, REPORT_COLUMNS, Selection
 from oddtape.operators.series import with_bar_number
@@ -90,3 +91,11 @@ def anomaly_episodes(spark: SparkSession, source: str) -> DataFrame:
     """A ticker's consecutive flagged days as one row, so that an event is reported once."""
     rows = scorable(build_features(with_bar_number(closes(spark, source)))).drop("today_close")
     return report.episodes(_with_verdicts(rows))
+
+
+def returns_after_anomalies(
+    spark: SparkSession, source: str, horizons: Sequence[int] = (1, 5, 20)
+) -> DataFrame:
+    """Whether flagged moves hold or reverse over the next bars, compared with all scored days."""
+    rows = scorable(build_features(aftermath.with_later_closes(closes(spark, source), horizons)))
+    return aftermath.later_returns(_with_verdicts(rows), horizons)

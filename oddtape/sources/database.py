@@ -11,6 +11,7 @@ from oddtape.errors import EmptyTableError, PipelineError
 from oddtape.execution.scratch import is_local, materialize, scratch_path
 from oddtape.functions.expressions import listed
 from oddtape.functions.names import standard_name, with_standard_names
+from oddtape.sources.store import NO_NOTES, Notes
 from oddtape.tables import Table
 
 # Session settings under this prefix are JDBC options, as in `spark.oddtape.jdbc.url`.
@@ -28,6 +29,14 @@ _WRITE_ATTEMPTS = 3
 # Columns by whose range a read is split across connections, best first.
 _SPLIT_COLUMNS = ("index", "date")
 
+# Derby's longest VARCHAR, and the suffix of the column that tells which non-finite value a
+# null DOUBLE stands for: 1 or -1 for an infinity, 0 for NaN.
+_DERBY_TEXT = 32_672
+_NON_FINITE = "_non_finite"
+
+# Each note is a column with this prefix, so it is written together with the rows.
+_NOTE = "note_"
+
 
 class Database:
     """A database reached with Spark's JDBC `options`, such as `url`, `user` and `password`.
@@ -59,24 +68,36 @@ class Database:
         rows = self._scan(f"({sql}) query_result")
         return rows if typed_like is None else _as_declared(rows, typed_like)
 
-    def replace(self, table: Table, rows: DataFrame, *, require_rows: bool = False) -> None:
+    def notes(self, table: Table) -> Notes:
+        """The notes of the table's rows; an empty table has none."""
+        row = self._first_row(f"SELECT * FROM {self.name_of(table)} FETCH FIRST 1 ROW ONLY")
+        stored = row.asDict() if row else {}
+        return {key.removeprefix(_NOTE): stored[key] for key in stored if key.startswith(_NOTE)}
+
+    def replace(
+        self, table: Table, rows: DataFrame, *, require_rows: bool = False, notes: Notes = NO_NOTES
+    ) -> None:
         """Drop the table and write it again.
 
         The rows are computed first, so a failure in them leaves the old table alone. A task that
         is retried after its commit inserts twice, so a wrong row count repeats the write.
         """
-        rows = materialize(rows.selectExpr(*table.columns))
+        name, is_derby = self.name_of(table), self._options["url"].startswith("jdbc:derby:")
+        noted = {_NOTE + key: F.lit(text) for key, text in notes.items()}
+        rows = rows.selectExpr(*table.columns).withColumns(noted)
+        rows = materialize(_in_derby_layout(rows) if is_derby else rows)
         expected = rows.count()
         if require_rows and not expected:
             raise EmptyTableError(f"no rows for {table.name}; the stored table is unchanged")
-        name = self.name_of(table)
-        options = {**self._options, "dbtable": name}
-        if options["url"].startswith("jdbc:derby:"):
-            rows, column_types = _fit_to_derby(rows)
-            if column_types:
-                options["createTableColumnTypes"] = column_types
+        options, parts = {**self._options, "dbtable": name}, [rows]
+        if is_derby and (texts := _columns_of(rows, "string")):
+            types = (f"`{text}` VARCHAR({_DERBY_TEXT})" for text in texts)
+            options["createTableColumnTypes"] = listed(types)
+            parts = _split_by_nulls(rows, texts)
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.format("jdbc").options(**options).mode("overwrite").save()
+            for place, part in enumerate(parts):
+                mode = "append" if place else "overwrite"
+                part.write.format("jdbc").options(**options).mode(mode).save()
             (written,) = self._first_row(f"SELECT COUNT(*) AS row_count FROM {name}")
             if written == expected:
                 return
@@ -106,6 +127,10 @@ class Database:
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Give columns their standard names and, where the database chose another, declared types."""
     rows = with_standard_names(rows)
+    marks = {name.removesuffix(_NON_FINITE): name for name in rows.columns if _NON_FINITE in name}
+    rows = rows.withColumns(
+        {name: F.coalesce(name, F.col(mark) * float("inf")) for name, mark in marks.items()}
+    ).drop(*marks.values(), *(name for name in rows.columns if name.startswith(_NOTE)))
     types = {field.name: field.dataType for field in StructType.fromDDL(table.schema)}
     return rows.withColumns(
         {
@@ -116,28 +141,32 @@ def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _fit_to_derby(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Rows and column types that Derby stores without loss.
+def _columns_of(rows: DataFrame, kind: str) -> list[str]:
+    return [name for name, found in rows.dtypes if found == kind]
+
 
-    Its DOUBLE has no NaN or infinity, so a column holding one is stored as text, which `read`
-    casts back. Text defaults to CLOB, which is slow; VARCHAR serves where it is short and filled.
+def _in_derby_layout(rows: DataFrame) -> DataFrame:
+    """The same columns whatever the data. A text that Derby cannot hold raises an error."""
+    columns = {}
+    for name in _columns_of(rows, "double"):
+        is_finite = f"abs(`{name}`) < double('inf')"
+        columns[name] = f"IF({is_finite}, `{name}`, NULL)"
+        columns[name + _NON_FINITE] = f"IF({is_finite}, NULL, int(nanvl(sign(`{name}`), 0)))"
+    for name in _columns_of(rows, "string"):
+        too_long = f"octet_length(encode(`{name}`, 'UTF-16BE')) > {2 * _DERBY_TEXT}"
+        columns[name] = f"IF({too_long}, raise_error('a {name} is too long for Derby'), `{name}`)"
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def _split_by_nulls(rows: DataFrame, texts: list[str]) -> list[DataFrame]:
+    """Spark cannot send Derby a null VARCHAR, so such rows are inserted without that column.
+
+    The first part has all columns, and creates the table.
     """
-    tests = {
-        "double": "abs(`{0}`) >= double('inf')",
-        "string": "`{0}` IS NULL OR octet_length(`{0}`) > 255",
-    }
-    kinds = {name: kind for name, kind in rows.dtypes if kind in tests}
-    if not kinds:
-        return rows, ""
-    misfits = rows.selectExpr(
-        *(f"bool_or({tests[kind].format(name)}) AS `{name}`" for name, kind in kinds.items())
-    ).first()
-    as_text = [name for name, kind in kinds.items() if kind == "double" and misfits[name]]
-    short = [name for name, kind in kinds.items() if kind == "string" and not misfits[name]]
-    return (
-        rows.withColumns({name: F.col(name).cast("string") for name in as_text}),
-        listed(f"`{name}` VARCHAR(255)" for name in short),
-    )
+    absent = F.array_compact(F.array(*(F.when(F.isnull(name), F.lit(name)) for name in texts)))
+    with_nulls = rows.select(absent.alias("absent")).where("size(absent) > 0").distinct()
+    patterns = [[], *(pattern for (pattern,) in with_nulls.take(2 ** len(texts)))]
+    return [rows.where(absent == F.lit(pattern)).drop(*pattern) for pattern in patterns]
 
 
 def session_options(spark: SparkSession) -> dict[str, str]:

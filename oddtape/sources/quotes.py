@@ -4,14 +4,20 @@ Answers are kept as they come, failures included, in the shape of the `feed_resp
 `panel_downloads` tables. Every evaluation of a result asks the service again, so store it first.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
 
-from oddtape.execution.sizing import measure
+from oddtape.execution.sizing import Measured
 from oddtape.functions.expressions import summarize
 from oddtape.kernels.quote_clients import Client, ask_each
+from oddtape.settings import JSON_MARKET, WIDE_MARKET
 
+# Takes distinct tickers, a number of months and the number of the try, and gives a feed's answers.
+Service = Callable[[Measured, int, int], DataFrame]
+
+NOW = "convert_timezone('UTC', localtimestamp())"
 CONNECTIONS = 8
 SYMBOLS_PER_DOWNLOAD = 50
 
@@ -19,6 +25,23 @@ _ANSWER_SCHEMA = "symbols array<string>, fetched_at timestamp_ntz, http_status i
 _ANSWER_ID = "xxhash64(symbols, fetched_at)"
 
 
+def live_services(
+    json_client: Client,
+    wide_client: Client,
+    connections: int = CONNECTIONS,
+    symbols_per_download: int = SYMBOLS_PER_DOWNLOAD,
+) -> dict[str, Service]:
+    """Each market's service, reached through its client."""
+
+    def json_service(tickers: Measured, months: int, attempt: int) -> DataFrame:
+        return fetch_responses(tickers.rows, json_client, months, connections)
+
+    def wide_service(tickers: Measured, months: int, attempt: int) -> DataFrame:
+        return fetch_downloads(tickers, wide_client, months, connections, symbols_per_download)
+
+    return {JSON_MARKET: json_service, WIDE_MARKET: wide_service}
+
+
 def fetch_responses(
     tickers: DataFrame, client: Client, months: int, connections: int = CONNECTIONS
 ) -> DataFrame:
@@ -30,25 +53,24 @@ def fetch_responses(
 
 
 def fetch_downloads(
-    tickers: DataFrame,
+    tickers: Measured,
     client: Client,
     months: int,
     connections: int = CONNECTIONS,
     symbols_per_download: int = SYMBOLS_PER_DOWNLOAD,
 ) -> DataFrame:
     """Ask the wide feed for all distinct `tickers`, at most `symbols_per_download` per file."""
-    counted = measure(tickers)
     # Hash shards of about a thousand downloads each keep the numbering parallel.
-    shards = ceil((counted.count + 1) / (symbols_per_download * 1000))
+    shards = ceil((tickers.count + 1) / (symbols_per_download * 1000))
     place = "row_number() OVER (PARTITION BY shard ORDER BY ticker) - 1"
-    placed = counted.rows.selectExpr(
+    placed = tickers.rows.selectExpr(
         "ticker", f"pmod(xxhash64(ticker), {shards}) AS shard"
     ).selectExpr("*", f"({place}) DIV {symbols_per_download:d} AS download")
     requests = summarize(
         placed, ["shard", "download"], "sort_array(collect_list(ticker)) AS symbols"
     )
     answers = _ask(requests.select("symbols"), client, months, connections)
-    return answers.selectExpr(f"{_ANSWER_ID} AS download_id", "fetched_at", "payload")
+    return answers.selectExpr(f"{_ANSWER_ID} AS download_id", "fetched_at", "payload", "symbols")
 
 
 def _ask(requests: DataFrame, client: Client, months: int, connections: int) -> DataFrame:

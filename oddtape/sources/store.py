@@ -1,11 +1,17 @@
 """What a full-rebuild job needs from the place that holds its tables."""
 
+from collections.abc import Mapping
+from types import MappingProxyType
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape.tables import Table
 
+# A few short words that are stored with a table's rows and say how they were made.
+Notes = Mapping[str, str]
+NO_NOTES: Notes = MappingProxyType({})
+
 
 class Store(Protocol):
     """Implemented by the Parquet `Warehouse` and by the JDBC `Database`."""
@@ -15,7 +21,12 @@ class Store(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
 
-    def replace(self, table: Table, rows: DataFrame, *, require_rows: bool = False) -> None:
+    def notes(self, table: Table) -> Notes:
+        """The notes of the table's current rows."""
+
+    def replace(
+        self, table: Table, rows: DataFrame, *, require_rows: bool = False, notes: Notes = NO_NOTES
+    ) -> None:
         """Make `rows` the table's only content.
 
         With `require_rows`, empty input raises `EmptyTableError` and the old rows stay.

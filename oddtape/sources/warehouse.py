@@ -1,10 +1,10 @@
 """Parquet tables that change in one step or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new numbered folder, which counts once a marker with its number of rows is there:
+to a new numbered folder, which counts once a marker with its row count and notes is there:
 
-    gold/stock_features/00000001-full-5f0c.../_COMMITTED-304887
-    gold/stock_features/00000002-changes-91ab.../_COMMITTED-7992
+    gold/stock_features/00000001-full-5f0c.../_COMMITTED-304887+origin=7be0...+window=14
+    gold/stock_features/00000002-changes-91ab.../_COMMITTED-7992+origin=7be0...+window=14
 
 A table is its newest full folder plus the changes after it, so a merge writes only the rows that
 change. A table has one writer at a time. Nothing is deleted, because readers may still be using
@@ -13,8 +13,9 @@ it; `obsolete` lists the folders that can go.
 
 import posixpath
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from oddtape.errors import EmptyTableError, MissingTableError
 from oddtape.execution.files import Folder
 from oddtape.execution.scratch import scratch_path
 from oddtape.execution.sizing import join_side
+from oddtape.functions.dates import month_number
+from oddtape.sources.catalog import query_tables
+from oddtape.sources.store import NO_NOTES, Notes
 from oddtape.tables import Table
 
 _MARKER = "_COMMITTED-"
@@ -31,6 +35,10 @@ _MARKER = "_COMMITTED-"
 # A folder holds the whole table, one merge, or all merges since the last full folder.
 _FULL, _CHANGES, _COMBINED = "full", "changes", "combined"
 
+# The note that stays the same from one `replace` until the next.
+_ORIGIN = "origin"
+_MONTH = f"{month_number('date')} AS month"
+
 # The share of changed rows from which a table is written anew in full.
 _REWRITE_SHARE = 0.25
 
@@ -40,6 +48,7 @@ class _Version(NamedTuple):
     kind: str
     folder: str
     row_count: int
+    notes: Notes
 
 
 class Warehouse:
@@ -67,43 +76,95 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        live = self._required_versions(table)
-        if len(live) == 1:
-            return self._scan(table.schema, live).selectExpr(*table.columns)
-        return self._newest_rows(table, live).where("NOT _removed").selectExpr(*table.columns)
+        if table.is_log:
+            if not self.root.glob(_folder(table)):
+                raise self._missing(table)
+            return self.spark.read.schema(table.schema).parquet(self.location(table))
+        return self._current_rows(table).selectExpr(*table.columns)
+
+    def read_by_month(self, table: Table) -> DataFrame:
+        """Like `read`, with each date's `month`. A filter on it opens no other month's folder."""
+        return self._current_rows(table, with_month=True).selectExpr(*table.columns, "month")
+
+    def query(self, sql: str) -> DataFrame:
+        """Answer a reading SQL text that names tables as `layer.name`, as they are now."""
+        return query_tables(self, sql)
+
+    def notes(self, table: Table) -> Notes:
+        return self._required_versions(table)[-1].notes
+
+    def stamp(self, table: Table) -> str:
+        """Names the table's present state, for `changes_since`."""
+        newest = self._required_versions(table)[-1]
+        return f"{newest.notes.get(_ORIGIN)}.{newest.number}"
 
-    def replace(self, table: Table, rows: DataFrame, *, require_rows: bool = False) -> None:
-        """Make `rows` the table's only content; with `require_rows`, only if there are any."""
+    def changes_since(self, table: Table, stamp: str | None) -> DataFrame | None:
+        """The rows that merges have written since `stamp`, as they are now.
+
+        None if that cannot be told, because the table was replaced or old folders were deleted.
+        """
+        newest = self._required_versions(table)[-1]
+        origin, _, number = (stamp or "").partition(".")
+        if origin != newest.notes.get(_ORIGIN):
+            return None
+        since = int(number)
+        later = list(takewhile(lambda each: each.number > since, self._committed(_folder(table))))
+        if len(later) != newest.number - since:
+            return None
+        merges = [each for each in reversed(later) if each.kind == _CHANGES]
+        if not merges:
+            return self.read(table).limit(0)
+        return self._newest_rows(table, merges).where("NOT _removed").selectExpr(*table.columns)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        require_rows: bool = False,
+        notes: Notes = NO_NOTES,
+        by_month: bool = False,
+    ) -> None:
+        """Make `rows` the table's only content; with `require_rows`, only if there are any.
+
+        `by_month` gives each month a folder, which pays for a table that will be updated.
+        """
         live = self._live_versions(_folder(table))
         number = live[-1].number + 1 if live else 1
-        version = self._write(table, number, _FULL, rows.selectExpr(*table.columns))
+        noted = {**notes, _ORIGIN: uuid4().hex}
+        version = self._write(table, number, _FULL, rows.select(table.columns), noted, by_month)
         if require_rows and not version.row_count:
             raise EmptyTableError(f"no rows for {table.name}; the stored table is unchanged")
         self._commit(version)
 
-    def create_if_missing(self, table: Table) -> None:
+    def create_if_missing(self, table: Table, notes: Notes = NO_NOTES) -> None:
         if not self.exists(table):
-            self._commit(_Version(1, _FULL, _new_folder(table, 1, _FULL), 0))
+            folder = _new_folder(table, 1, _FULL)
+            self._commit(_Version(1, _FULL, folder, 0, {**notes, _ORIGIN: uuid4().hex}))
 
-    def merge(self, table: Table, rows: DataFrame, remove_when: str = "false") -> None:
+    def merge(
+        self, table: Table, rows: DataFrame, remove_when: str = "false", notes: Notes = NO_NOTES
+    ) -> None:
         """Insert or overwrite `rows` by the table's key, which they may hold only once.
 
-        Where the SQL condition `remove_when` holds, the key is removed instead.
+        Where the SQL condition `remove_when` holds, the key is removed instead. `notes` are added
+        to the stored ones.
         """
         full, *changes = live = self._required_versions(table)
-        number = live[-1].number + 1
+        number, noted = live[-1].number + 1, {**live[-1].notes, **notes}
         tagged = rows.selectExpr(
             *table.columns, f"{number} AS _version", f"({remove_when}) IS TRUE AS _removed"
         )
-        changes.append(self._write(table, number, _CHANGES, tagged))
+        changes.append(self._write(table, number, _CHANGES, tagged, noted))
         self._commit(changes[-1])
         if len(changes) < self.max_changes:
             return
         if _row_count(changes) >= _REWRITE_SHARE * full.row_count:
-            self.replace(table, self.read(table))
+            by_month = "date" in table.key
+            self._commit(self._write(table, number + 1, _FULL, self.read(table), noted, by_month))
         else:
             newest = self._newest_rows(table, changes)
-            self._commit(self._write(table, number + 1, _COMBINED, newest))
+            self._commit(self._write(table, number + 1, _COMBINED, newest, noted))
 
     def obsolete(self) -> list[str]:
         """Paths of all replaced and abandoned writes, which no new reader will open."""
@@ -115,12 +176,22 @@ class Warehouse:
             paths += [self.root.path(folder) for folder in older if folder not in live]
         return paths
 
-    def _newest_rows(self, table: Table, versions: list[_Version]) -> DataFrame:
+    def _current_rows(self, table: Table, with_month: bool = False) -> DataFrame:
+        live = self._required_versions(table)
+        if len(live) == 1:
+            return self._scan_full(table, live[0], with_month)
+        return self._newest_rows(table, live, with_month).where("NOT _removed")
+
+    def _newest_rows(
+        self, table: Table, versions: list[_Version], with_month: bool = False
+    ) -> DataFrame:
         """The rows of `versions` whose key no later one holds, with `_version` and `_removed`."""
         tagged_schema = f"{table.schema}, _version int, _removed boolean"
         rows = self._scan(tagged_schema, [each for each in versions if each.kind != _FULL])
+        if with_month:
+            rows = rows.selectExpr("*", _MONTH)
         if versions[0].kind == _FULL and versions[0].row_count:
-            full = self._scan(table.schema, versions[:1])
+            full = self._scan_full(table, versions[0], with_month)
             rows = full.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(rows)
         later = [each for each in versions if each.row_count][1:]
         if not later:
@@ -136,18 +207,37 @@ class Warehouse:
         paths = [self.root.path(version.folder) for version in versions]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, table: Table, number: int, kind: str, rows: DataFrame) -> _Version:
+    def _scan_full(self, table: Table, version: _Version, with_month: bool) -> DataFrame:
+        if with_month and next(self.root.glob_backwards(f"{version.folder}/month=*"), None):
+            return self._scan(f"{table.schema}, month int", [version])
+        rows = self._scan(table.schema, [version]).selectExpr(*table.columns)
+        return rows.selectExpr("*", _MONTH) if with_month else rows
+
+    def _write(
+        self,
+        table: Table,
+        number: int,
+        kind: str,
+        rows: DataFrame,
+        notes: Notes,
+        by_month: bool = False,
+    ) -> _Version:
         """Write a folder. Sorting each file lets Parquet's statistics skip most of it later."""
         folder, written = _new_folder(table, number, kind), Observation()
+        partitions = list(table.partition_by) if kind == _FULL else []
+        if by_month:
+            rows, partitions = rows.selectExpr("*", _MONTH), ["month", *partitions]
+            rows = rows.hint("rebalance", "month")
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
+            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
-            self.root.path(folder), partitionBy=list(table.partition_by) if kind == _FULL else None
+            self.root.path(folder), partitionBy=partitions
         )
-        return _Version(number, kind, folder, written.get["row_count"])
+        return _Version(number, kind, folder, written.get["row_count"], notes)
 
     def _commit(self, version: _Version) -> None:
-        self.root.touch(f"{version.folder}/{_MARKER}{version.row_count}")
+        notes = "".join(f"+{key}={quote(text, '')}" for key, text in sorted(version.notes.items()))
+        self.root.touch(f"{version.folder}/{_MARKER}{version.row_count}{notes}")
 
     def _live_versions(self, table_folder: str) -> list[_Version]:
         """The newest committed full version, followed by the changes that still apply to it."""
@@ -165,14 +255,19 @@ class Warehouse:
         for folder in self.root.glob_backwards(f"{table_folder}/*-{kinds}-*"):
             number, kind, _ = posixpath.basename(folder).split("-")
             for marker in self.root.glob(f"{folder}/{_MARKER}*"):
-                yield _Version(int(number), kind, folder, int(marker.rpartition(_MARKER)[2]))
+                row_count, *pairs = marker.rpartition(_MARKER)[2].split("+")
+                notes = dict(map(unquote, pair.split("=")) for pair in pairs)
+                yield _Version(int(number), kind, folder, int(row_count), notes)
 
     def _required_versions(self, table: Table) -> list[_Version]:
         live = self._live_versions(_folder(table))
         if not live:
-            raise MissingTableError(f"{table.name} has not been written to {self.root.location}")
+            raise self._missing(table)
         return live
 
+    def _missing(self, table: Table) -> MissingTableError:
+        return MissingTableError(f"{table.name} has not been written to {self.root.location}")
+
 
 def _folder(table: Table) -> str:
     return table.name.replace(".", "/")

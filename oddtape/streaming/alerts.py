@@ -10,14 +10,16 @@ from oddtape.operators.detection import IS_FLAGGED
 from oddtape.operators.features import MODEL_COLUMNS, scorable
 from oddtape.operators.incremental import matching, measure_dated
 from oddtape.plans import gold
-from oddtape.settings import WINDOW
 from oddtape.sources.warehouse import Warehouse
 from oddtape.streaming.runtime import maintain
 from oddtape.tables import TICKER_DAY
 
 
 def maintain_alerts(
-    versions: DataFrame, warehouse: Warehouse, interval: str | None = None, window: int = WINDOW
+    versions: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    window: int | None = None,
 ) -> StreamingQuery:
     """Merge each batch into the stored bars and features, and judge the rows that it changes.
 
@@ -26,15 +28,14 @@ def maintain_alerts(
     to the alerts. A row that later data clears or makes unscorable is withdrawn.
 
     Restart the stream after a refit. It then loads the new models and gives up the rows that the
-    refit has scored.
+    refit has scored. The window is that of the stored features; `window` can only confirm it.
     """
-    detector = gold.load_detector(warehouse)
-    nightly_scores = warehouse.read(tables.SCORES)
+    window, detector = gold.stored_window(warehouse, window), gold.load_detector(warehouse)
+    nightly_scores = warehouse.read_by_month(tables.SCORES)
     key = list(TICKER_DAY)
 
     def publish(changes: Measured) -> None:
-        settled = changes.as_join_side(matching(nightly_scores, changes, key).select(*key))
-        pending = measure(changes.rows.join(settled, key, "left_anti"))
+        pending = measure(gold.unscored(nightly_scores, changes))
         if not pending.count:
             return
         judged = detector.detect(scorable(pending.rows, window).selectExpr(*MODEL_COLUMNS))

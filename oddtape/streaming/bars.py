@@ -1,13 +1,17 @@
 """Streams of bar versions into current bars, their z-scores and their market-day totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oddtape import tables
+from oddtape.errors import MismatchError
 from oddtape.operators import incremental
 from oddtape.operators.peers import market_day_moments
 from oddtape.operators.series import with_own_features, with_returns
 from oddtape.operators.versions import CLOSE_VERSION, current
+from oddtape.plans import series
 from oddtape.plans.silver import upsert_bars
 from oddtape.settings import WINDOW
 from oddtape.sources.warehouse import Warehouse
@@ -28,19 +32,25 @@ def maintain_current_bars(
 
 
 def maintain_self_zscores(
-    versions: DataFrame, warehouse: Warehouse, interval: str | None = None, window: int = WINDOW
+    versions: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    window: int | None = None,
 ) -> StreamingQuery:
     """Keep every ticker's returns and trailing z-scores current, revising them after late bars.
 
-    The table also records which version each row came from, so it is the job's only state.
+    The table also records which version each row came from, so it is the job's only state. It
+    keeps the `window` with which it was started, and asking for another raises `MismatchError`.
     """
+    warehouse.create_if_missing(tables.LIVE_ZSCORES, {"window": str(window or WINDOW)})
+    kept = int(warehouse.notes(tables.LIVE_ZSCORES).get("window", WINDOW))
+    if window not in (None, kept):
+        raise MismatchError(f"the live z-scores have a window of {kept}, not {window}")
+    derive = partial(with_own_features, window=kept)
 
     def apply(batch: DataFrame) -> None:
-        stored = warehouse.read(tables.LIVE_ZSCORES)
-        winners = incremental.newer_bars(stored, batch)
-        revised = incremental.revise_series(
-            stored, winners, lambda closes: with_own_features(closes, window), context=window + 1
-        )
+        winners = incremental.newer_bars(warehouse.read_by_month(tables.LIVE_ZSCORES), batch)
+        revised = series.revise(warehouse, tables.LIVE_ZSCORES, winners, derive, context=kept + 1)
         if revised.count:
             warehouse.merge(tables.LIVE_ZSCORES, revised.rows)
 
@@ -50,7 +60,8 @@ def maintain_self_zscores(
 
 def store_market_day_moments(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Store the returns and totals of the `fetched` versions, for the stream to continue from."""
-    warehouse.replace(tables.LIVE_RETURNS, with_returns(current(fetched.select(*CLOSE_VERSION))))
+    returns = with_returns(current(fetched.select(*CLOSE_VERSION)))
+    warehouse.replace(tables.LIVE_RETURNS, returns, by_month=True)
     warehouse.replace(tables.LIVE_MOMENTS, market_day_moments(warehouse.read(tables.LIVE_RETURNS)))
 
 
@@ -63,9 +74,9 @@ def maintain_market_day_moments(
     """
 
     def apply(batch: DataFrame) -> None:
-        stored = warehouse.read(tables.LIVE_RETURNS)
+        stored = warehouse.read_by_month(tables.LIVE_RETURNS)
         winners = incremental.newer_bars(stored, batch)
-        revised = incremental.revise_series(stored, winners, with_returns, context=1)
+        revised = series.revise(warehouse, tables.LIVE_RETURNS, winners, with_returns, context=1)
         if revised.count:
             totals = incremental.revise_moments(stored, revised)
             warehouse.merge(tables.LIVE_MOMENTS, totals, remove_when="bar_count IS NULL")

@@ -8,7 +8,7 @@ from oddtape.functions.expressions import summarize
 from oddtape.operators import json_feed
 from oddtape.operators.conform import conform
 from oddtape.sources.warehouse import Warehouse
-from oddtape.streaming.runtime import append_to_log, drop_copies, maintain, read_log
+from oddtape.streaming.runtime import append_to_log, drop_copies, maintain
 
 
 def log_responses(
@@ -25,12 +25,12 @@ def log_responses(
 
 def logged_bars(warehouse: Warehouse) -> DataFrame:
     """The bars that `log_responses` has appended."""
-    return read_log(warehouse, tables.RESPONSE_LOG).where("outcome = 'ok'").drop("outcome")
+    return warehouse.read(tables.RESPONSE_LOG).where("outcome = 'ok'").drop("outcome")
 
 
 def unusable_responses(warehouse: Warehouse) -> DataFrame:
     """The responses that `log_responses` has set aside, with their ticker and the cause."""
-    rejected = read_log(warehouse, tables.RESPONSE_LOG).where("outcome != 'ok'")
+    rejected = warehouse.read(tables.RESPONSE_LOG).where("outcome != 'ok'")
     return rejected.select("response_id", "ticker", "fetched_at", "outcome")
 
 
@@ -43,7 +43,7 @@ def log_conformed_bars(
 
 def conformed_bars(warehouse: Warehouse) -> DataFrame:
     """The bars that `log_conformed_bars` has appended."""
-    return read_log(warehouse, tables.BAR_LOG)
+    return warehouse.read(tables.BAR_LOG)
 
 
 def monitor_deliveries(

@@ -32,5 +32,6 @@ def replay(
     rows = read_input(spark, source, table)
     folder = scratch_path(spark, table.name)
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    landed = spark.read.schema(table.schema).parquet(folder)
+    files = landed.select("_metadata.file_path").distinct().count()
     return read_landing(spark, folder, table, max(files // batches, 1))

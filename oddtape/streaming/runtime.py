@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from oddtape.execution.scratch import is_local
-from oddtape.kernels.copies import first_in_batch
+from oddtape.kernels.copies import is_first_in_batch
 from oddtape.sources.warehouse import Warehouse
 from oddtape.tables import Table
 
@@ -16,10 +17,10 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per `key`, however much later its copies come.
 
     Spark sends all copies of a key to the task that holds its state, so they are thinned out
-    before the shuffle. The state is one id per distinct row.
+    before the shuffle; only the keys leave the JVM for that. The state is one id per distinct row.
     """
-    thinned = stream.mapInArrow(lambda batches: first_in_batch(batches, key), stream.schema)
-    return thinned.dropDuplicates([key])
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(key)).dropDuplicates([key])
 
 
 def append_to_log(
@@ -31,11 +32,6 @@ def append_to_log(
     return _start(writer, warehouse, log, interval)
 
 
-def read_log(warehouse: Warehouse, log: Table) -> DataFrame:
-    """The rows of a log table's committed batches."""
-    return warehouse.spark.read.schema(log.schema).parquet(warehouse.location(log))
-
-
 def maintain(
     stream: DataFrame,
     warehouse: Warehouse,

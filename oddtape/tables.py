@@ -5,13 +5,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in Spark DDL, its unique key and its layout on disk."""
+    """A table's name, its columns in Spark DDL, its unique key and its layout on disk.
+
+    A *log* is only ever appended to, by a stream.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    is_log: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -41,6 +45,15 @@ FEED_RESPONSES = Table(
 PANEL_DOWNLOADS = Table(
     "panel_downloads", "download_id bigint, fetched_at timestamp_ntz, payload string"
 )
+SERVICE_REPLIES = Table(
+    "service_replies",
+    "reply_id bigint, market string, symbols array<string>, period_months int, attempt int,"
+    " http_status int, payload string",
+)
+FETCH_OUTCOMES = Table(
+    "fetch_outcomes",
+    "market string, ticker string, attempts int, fetched boolean, asked_at timestamp_ntz",
+)
 DELIVERED_JSON_BARS = Table(
     "bronze_json_bars",
     f"row_index bigint, bar_epoch bigint, {_DELIVERED_BAR}, adjusted_close double, ticker string",
@@ -55,6 +68,13 @@ STOCK_BARS = Table(
 )
 BAR_UPDATES = Table("bar_updates", STOCK_BARS.schema)
 
+# Raw: one night's answers of the quote services, and how each listed ticker fared.
+
+RAW_RESPONSES = Table("raw.json_responses", FEED_RESPONSES.schema)
+RAW_DOWNLOADS = Table("raw.wide_downloads", f"{PANEL_DOWNLOADS.schema}, symbols array<string>")
+JSON_OUTCOMES = Table("raw.json_outcomes", FETCH_OUTCOMES.schema)
+WIDE_OUTCOMES = Table("raw.wide_outcomes", FETCH_OUTCOMES.schema)
+
 # Bronze: what the feeds delivered, one row per bar.
 
 JSON_BARS = Table(
@@ -71,6 +91,7 @@ RESPONSE_LOG = Table(
     "response_id bigint, index bigint, ticker string, fetched_at timestamp_ntz, date bigint,"
     f" {_BAR}, adjusted_close double, outcome string",
     partition_by=("outcome",),
+    is_log=True,
 )
 
 # Silver: bars of both markets in one shape.
@@ -79,12 +100,13 @@ BARS = Table(
     "silver.bars",
     f"date date, {_BAR}, ticker string, market string, feed_time timestamp_ntz, feed_index bigint",
 )
-BAR_LOG = Table("silver.bar_log", f"date date, {_BAR}, ticker string, market string")
+BAR_LOG = Table("silver.bar_log", f"date date, {_BAR}, ticker string, market string", is_log=True)
 CURRENT_BARS = Table(
-    "silver.current_bars", f"{_DAY}, {_BAR}, {_VERSION}", TICKER_DAY, sort_by=("date",)
+    "silver.all_stocks", f"{_DAY}, {_BAR}, {_VERSION}", TICKER_DAY, sort_by=("date",)
+)
+CHECKED_BARS = Table(
+    "silver.checked_bars", f"{CURRENT_BARS.schema}, status string", partition_by=("status",)
 )
-ACCEPTED_BARS = Table("silver.accepted_bars", CURRENT_BARS.schema)
-QUARANTINED_BARS = Table("silver.quarantined_bars", f"{CURRENT_BARS.schema}, status string")
 BAR_HISTORY = Table(
     "silver.bar_history",
     f"ticker string, date date, revision bigint, bar_id bigint, {_BAR},"
@@ -100,7 +122,7 @@ STOCK_FEATURES = Table(
     TICKER_DAY,
     sort_by=("date",),
 )
-SCORES = Table("gold.anomaly_scores", _SCORE, TICKER_DAY, partition_by=("market",))
+SCORES = Table("gold.isolation_forest", _SCORE, TICKER_DAY, partition_by=("market",))
 MODELS = Table(
     "gold.models",
     "market string, tree int, node int, depth int, row_count bigint, feature string,"
@@ -159,3 +181,17 @@ REPORT_RANKING = Table(
     f"market string, position bigint, ticker string, date date, today_close double, {_FEATURES},"
     " anomaly_score double",
 )
+
+
+# Every table above that has a layer, by its name.
+BY_NAME = {
+    table.name: table
+    for table in list(globals().values())
+    if isinstance(table, Table) and "." in table.name
+}
+
+
+def calendar_of(series: Table) -> Table:
+    """For a table of ticker-days: per ticker and month, a bit for each day that has a row."""
+    schema = "ticker string, month int, days bigint"
+    return Table(f"{series.name}_calendar", schema, ("ticker", "month"))

@@ -4,6 +4,7 @@ import pytest
 
 from oddtape import tables
 from oddtape.cli import main
+from oddtape.plans import silver
 from oddtape.queries import feeds_sql
 from oddtape.sources.database import Database, embedded_options
 from tests.made_up import json_answer
@@ -36,6 +37,10 @@ def test_the_stages_run_one_by_one(run, odd_source, warehouse, capsys):
     assert warehouse.read(tables.REPORT_SERIES).count() == 2 * 8
     assert "total_anomalies" in capsys.readouterr().out
 
+    counts = "SELECT count(*) + 9000 FROM gold.isolation_forest"
+    assert main(["sql", counts, "--warehouse", warehouse.root.location]) == 0
+    assert "9120" in capsys.readouterr().out
+
     run("rebuild --store {STORE}", "obsolete --warehouse {STORE}")
     assert len(capsys.readouterr().out.splitlines()) == 2
 
@@ -57,7 +62,7 @@ def test_maintenance_jobs(run, warehouse):
         "upsert --source {SOURCE} --warehouse {STORE}",
         "retain --store {STORE} --as-of 2026-09-11",
     )
-    assert warehouse.exists(tables.QUARANTINED_BARS) and warehouse.exists(tables.BAR_HISTORY)
+    assert silver.quarantined_bars(warehouse).count() and warehouse.exists(tables.BAR_HISTORY)
     kept = warehouse.read(tables.CURRENT_BARS).where("market = 'brasil'")
     assert ("NEW3",) in tuples(kept, "ticker") and kept.count() == 5
 
@@ -80,3 +85,20 @@ def test_fetched_answers_feed_a_stream_and_a_query(spark, run, warehouse, tmp_pa
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
     assert main(["detect", "--store", str(tmp_path)]) == 1
     assert "gold.stock_features has not been written" in caplog.text
+
+
+def test_a_night_in_a_database_needs_a_lasting_journal(spark, caplog):
+    assert main("refresh --source unused --store jdbc:derby:unused --night monday".split()) == 1
+    assert "--journal" in caplog.text
+
+
+@pytest.mark.parametrize("command", ["fetch", "night --store {0}/store"])
+def test_a_fetch_without_any_answer_fails_and_names_the_tickers(spark, tmp_path, caplog, command):
+    (tmp_path / "symbols.json").write_text('{"brasil": ["A3"], "eua": ["A"]}')
+    options = (
+        " --source {0}/raw --ticker-files {0}/symbols.json --retries 0"
+        " --json-url file://{0}/symbols.json --wide-client file://{0}/symbols.json"
+    )
+    assert main((command + options).format(tmp_path).split()) == 1
+    assert "['A3']" in caplog.text and "no usable answer" in caplog.text
+    assert list(tmp_path.rglob("*outcomes*")) and not (tmp_path / "store" / "bronze").exists()

@@ -62,9 +62,11 @@ def test_a_feature_update_is_completed_by_repeating_it_even_without_broadcasts(
 ):
     gold.store_bars_and_features(warehouse, read_versions(spark, odd_source))
     updates = read_versions(spark, odd_source, tables.BAR_UPDATES)
-    break_next_merge(warehouse, tables.CURRENT_BARS)
-    with session_setting(spark, BROADCAST_ROWS_SETTING, "0"), pytest.raises(OSError):
+    break_next_merge(warehouse, tables.STOCK_FEATURES)
+    with pytest.raises(OSError):
         gold.update_features(warehouse, updates)
+    with session_setting(spark, BROADCAST_ROWS_SETTING, "0"):
+        assert gold.update_features(warehouse, updates).count > 0
     for _ in range(2):
         assert gold.update_features(warehouse, updates).count == 0
     for table, sql in {

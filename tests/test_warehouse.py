@@ -4,7 +4,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import ParseException
 
+from oddtape import tables
 from oddtape.errors import MissingTableError, PipelineError
 from oddtape.execution.scratch import materialize, shared_folder
 from oddtape.sources.warehouse import Warehouse
@@ -67,3 +69,38 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PipelineError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_notes_and_changes_outlast_merges_but_not_a_replacement(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), max_changes=2)
+    warehouse.replace(PAIRS, pairs(spark, a=1, b=1), notes={"made": "by/hand+"})
+    stamp = warehouse.stamp(PAIRS)
+    assert tuples(warehouse.changes_since(PAIRS, stamp)) == []
+    for changes in [{"a": 2, "c": 2}, {"a": 3}, {"d": 4}]:
+        warehouse.merge(PAIRS, pairs(spark, **changes))
+    assert warehouse.notes(PAIRS)["made"] == "by/hand+"
+    assert tuples(warehouse.changes_since(PAIRS, stamp)) == [("a", 3), ("c", 2), ("d", 4)]
+    warehouse.replace(PAIRS, pairs(spark, a=1))
+    assert warehouse.changes_since(PAIRS, stamp) is None and "made" not in warehouse.notes(PAIRS)
+
+
+def test_sql_reads_the_current_tables_by_name(spark, warehouse):
+    def store(table, *names):
+        warehouse.replace(table, frame(spark, table.schema, zip(names)))
+
+    store(tables.MISSING_JSON_TICKERS, "A", "B")
+    store(tables.MISSING_WIDE_TICKERS, "B", "C")
+    sql = """
+        WITH missing_wide_tickers AS (SELECT 'shadow' AS ticker) -- isn't gold.models
+        SELECT missing_json_tickers.ticker, 'gold.models {}' AS text
+        FROM bronze.missing_json_tickers JOIN `BRONZE`.`missing_wide_tickers` USING (ticker);"""
+    first = warehouse.query(sql)
+    store(tables.MISSING_WIDE_TICKERS, "A")
+    later = Warehouse(spark.newSession(), warehouse.root.location)
+    assert tuples(later.query(sql)) == [("A", "gold.models {}")]
+    assert tuples(first.select("ticker")) == [("B",)]
+    for name in ("gold.models", "gold.unheard_of", "silver.bar_log", "missing_json_tickers"):
+        with pytest.raises(MissingTableError):
+            warehouse.query(f"SELECT * FROM {name}")
+    with pytest.raises(ParseException):
+        warehouse.query("INSERT INTO bronze.missing_json_tickers VALUES ('Z')")
