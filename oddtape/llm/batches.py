@@ -30,6 +30,8 @@ def sized(batches: Batches, column: str, limit: int) -> Iterator[pa.RecordBatch]
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # Spark keeps the worker for later tasks, so it should not keep this one's peak of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def slices(costs: np.ndarray, limit: int) -> Iterator[slice]:

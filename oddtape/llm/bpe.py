@@ -61,6 +61,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("text", whole_text())
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Packed `encode`, plus the `text` of `decode`, in one Python worker instead of two."""
+    spellings = _spellings(vocabulary)
+
+    def both_ways(batches: Batches) -> Batches:
+        return _decode_batches(*spellings, _encode_batches(vocabulary, True, batches))
+
+    schema = "doc_id long, n_tokens long, ids binary, text binary"
+    return texts(docs).mapInArrow(both_ways, schema).withColumn("text", whole_text())
+
+
 class PairIndex:
     """Pieces as linked lists of symbols, and the positions of each mergeable pair by rank."""
 

@@ -95,10 +95,9 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode `docs`: the packed `ids`, their number and both digests."""
-    vocabulary = read_tokenizer(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).selectExpr(
+    return bpe.encode_and_decode(docs, read_tokenizer(WORD_TOKENIZER)).selectExpr(
         "doc_id",
-        "length(ids) DIV 4 AS n_tokens",
+        "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
         "ids",
