@@ -2,7 +2,7 @@
 
 The counts grow with the corpus, so they are never gathered or broadcast. Documents are packed into
 chunks of a few megabytes. A chunk sends each of its distinct n-grams once, with its own training
-count, to the shard that owns that hash range. The shard adds up and replies with the totals in the
+count, to the shard that owns it. The shard adds up and replies with the totals in the
 order in which it was asked, so a reply needs no keys. However frequent a word or passage is, it
 costs one entry per chunk.
 
@@ -11,9 +11,11 @@ bits. Shards have a fixed size, so at any scale about one n-gram in a million sh
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,9 @@ from oddtape.llm.batches import (
     bytes_of,
     lengths_of,
     lists,
+    offsets_of,
     row_sums,
+    run_starts,
     sized,
     to_numpy,
 )
@@ -37,26 +41,52 @@ _END_OF_TEXT = 0
 _WORD_KEY_BYTES, _NGRAM_KEY_BYTES = 8, 5
 # A count takes one byte in `small`. From this value on, it is also listed in `large`.
 _LARGE = 255
+_SIZES = "<QQ"
 _REPLY = "chunk long, n int, shard int, small binary, large array<long>"
 _CHUNK = (
     "chunk long, doc_ids array<long>, training array<boolean>, lengths array<long>, "
-    "vocabulary binary, tokens binary"
+    "tokens binary, word_shards binary"
 )
 
 
+class Ngrams(NamedTuple):
+    """A chunk's distinct n-grams of one order, in the order in which they are sent."""
+
+    of_token: np.ndarray
+    shards: np.ndarray
+    training_counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Chunk:
-    """Consecutive documents. `tokens` has a hash for each word and for each text's end."""
+    """Consecutive documents. `tokens` numbers their words and ends, the most frequent first."""
 
     doc_ids: pa.Array
     training: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
-
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 to `order`: the distinct n-grams in ascending order, and each token's."""
-        for grams in ngram_hashes(self.tokens, self.lengths, order):
-            yield np.unique(grams, return_inverse=True)
+    word_shards: np.ndarray
+
+    def ngrams(self, order: int, shards: int) -> Iterator[Ngrams]:
+        """The n-grams for n from 1 to `order`; a text's first ones are padded.
+
+        An n-gram's shard is the sum of its words', so the order can be rebuilt without hashes.
+        Within a shard, n-grams with equal small counts stand together, where they compress.
+        """
+        firsts, words = offsets_of(self.lengths)[:-1], len(self.word_shards)
+        training = np.repeat(self.training, self.lengths)
+        places, owners = self.tokens, self.word_shards
+        for n in range(1, order + 1):
+            if n > 1:
+                before = np.roll(places, 1)
+                before[firsts] = len(owners)
+                pairs, places = np.unique(before * words + self.tokens, return_inverse=True)
+                context, word = np.divmod(pairs, words)
+                owners = (np.append(owners, 0)[context] + self.word_shards[word]) % shards
+            counts = np.bincount(places[training], minlength=len(owners))
+            groups = (3 * owners + np.minimum(counts, 2)).astype(np.min_scalar_type(3 * shards))
+            sent = np.argsort(groups, kind="stable")
+            yield Ngrams(_inverse(sent)[places], owners[sent], counts[sent])
 
 
 @dataclass(frozen=True)
@@ -90,8 +120,9 @@ class CountedCorpus:
         requests = ordered.mapInArrow(
             partial(_ask, order, shards, chunk_bytes), f"{_REPLY}, keys binary"
         ).groupBy("n", "shard")
-        self._order = order
-        self._chunks = ordered.mapInArrow(partial(_pack, chunk_bytes), _CHUNK).repartition("chunk")
+        packed = ordered.mapInArrow(partial(_pack, shards, chunk_bytes), _CHUNK)
+        self._counted = partial(_counted, order, shards)
+        self._chunks = packed.repartition("chunk")
         self._replies = requests.applyInArrow(_reply, _REPLY)
         self._totals = requests.applyInArrow(_word_totals, "tokens long, types long").selectExpr(
             "struct(sum(tokens) AS train_tokens, sum(types) AS train_types)"
@@ -101,35 +132,65 @@ class CountedCorpus:
         self, function: Callable[[CountedChunk], pa.Table], schema: str, **facts: DataFrame
     ) -> DataFrame:
         """Apply `function` to each chunk. Each of `facts` is a table of one small value."""
-        order = self._order
+        counted = self._counted
 
         def apply(packed: pa.Table, replies: pa.Table) -> pa.Table:
-            return function(_counted(order, packed, replies))
+            return function(counted(packed, replies))
 
         values = {name: fact.scalar() for name, fact in {**facts, "totals": self._totals}.items()}
         chunks = self._chunks.withColumns(values).groupBy("chunk")
         return chunks.cogroup(self._replies.groupBy("chunk")).applyInArrow(apply, schema)
 
 
-def _chunks(batches: Batches, chunk_bytes: int) -> Iterator[tuple[int, Chunk]]:
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty(len(permutation), np.int32)
+    inverse[permutation] = np.arange(len(permutation), dtype=np.int32)
+    return inverse
+
+
+def _chunks(
+    batches: Batches, shards: int, chunk_bytes: int
+) -> Iterator[tuple[int, Chunk, np.ndarray]]:
+    """Each chunk with its number and the hashes of its words."""
     for batch in sized(batches, "text", chunk_bytes):
-        tokens, lengths = [], []
-        for part in sized([batch], "text", 1 << 19):
+        hashes, lengths = [], []
+        for part in sized([batch], "text", 1 << 18):
             words = split_on_spaces(pc.ascii_lower(part["text"]))
-            tokens.append(mix(np.insert(words.hashes(), np.cumsum(words.counts), _END_OF_TEXT)))
+            hashes.append(mix(np.insert(words.hashes(), np.cumsum(words.counts), _END_OF_TEXT)))
             lengths.append(words.counts + 1)
-        training = to_numpy(batch["training"])
-        chunk = Chunk(batch["doc_id"], training, np.concatenate(lengths), np.concatenate(tokens))
-        yield batch["place"][0].as_py(), chunk
-
-
-def _pack(chunk_bytes: int, batches: Batches) -> Batches:
-    """One row per chunk. Tokens become ranks by frequency, whose byte planes compress well."""
-    for number, chunk in _chunks(batches, chunk_bytes):
-        distinct, places, counts = np.unique(chunk.tokens, return_inverse=True, return_counts=True)
-        by_frequency = np.argsort(-counts, kind="stable")
-        ranks = np.argsort(by_frequency).astype("<u4")[places]
-        planes = ranks.view(np.uint8).reshape(-1, 4).T.tobytes()
+        encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
+        by_frequency = np.argsort(-np.bincount(to_numpy(encoded.indices)), kind="stable")
+        vocabulary = to_numpy(encoded.dictionary)[by_frequency]
+        chunk = Chunk(
+            doc_ids=batch["doc_id"],
+            training=to_numpy(batch["training"]),
+            lengths=np.concatenate(lengths),
+            tokens=_inverse(by_frequency)[to_numpy(encoded.indices)].astype(np.int64),
+            word_shards=(vocabulary % shards).astype(np.int64),
+        )
+        yield batch["place"][0].as_py(), chunk, vocabulary
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress mostly small numbers: a byte for each, then the large ones by byte planes."""
+    large = values[values >= _LARGE].astype("<u4")
+    planes = [np.minimum(values, _LARGE).astype(np.uint8), *large.view(np.uint8).reshape(-1, 4).T]
+    sizes = struct.pack(_SIZES, len(values), len(large))
+    return sizes + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+
+
+def _expand(squeezed: bytes) -> np.ndarray:
+    size, large = struct.unpack_from(_SIZES, squeezed)
+    planes = pa.decompress(squeezed[struct.calcsize(_SIZES) :], size + 4 * large, "zstd")
+    data = np.frombuffer(planes, np.uint8)
+    values = data[:size].astype(np.int64)
+    values[values == _LARGE] = data[size:].reshape(4, large).T.ravel().view("<u4")
+    return values
+
+
+def _pack(shards: int, chunk_bytes: int, batches: Batches) -> Batches:
+    """One row per chunk."""
+    for number, chunk, _ in _chunks(batches, shards, chunk_bytes):
         documents = np.array([len(chunk.lengths)])
         yield pa.record_batch(
             {
@@ -137,20 +198,21 @@ def _pack(chunk_bytes: int, batches: Batches) -> Batches:
                 "doc_ids": lists(chunk.doc_ids, documents),
                 "training": lists(chunk.training, documents),
                 "lengths": lists(chunk.lengths, documents),
-                "vocabulary": [distinct[by_frequency].tobytes()],
-                "tokens": [pa.compress(planes, "zstd", asbytes=True)],
+                "tokens": [_squeeze(chunk.tokens)],
+                "word_shards": [_squeeze(chunk.word_shards)],
             }
         )
 
 
 def _unpack(row: dict) -> Chunk:
     """Take the columns of `_pack` out of `row`."""
-    lengths = np.array(row.pop("lengths"))
-    planes = pa.decompress(row.pop("tokens"), 4 * int(lengths.sum()), "zstd")
-    ranks = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
-    tokens = np.frombuffer(row.pop("vocabulary"), np.uint64)[ranks]
-    doc_ids = pa.array(row.pop("doc_ids"), pa.int64())
-    return Chunk(doc_ids, np.array(row.pop("training")), lengths, tokens)
+    return Chunk(
+        doc_ids=pa.array(row.pop("doc_ids"), pa.int64()),
+        training=np.array(row.pop("training")),
+        lengths=np.array(row.pop("lengths")),
+        tokens=_expand(row.pop("tokens")),
+        word_shards=_expand(row.pop("word_shards")),
+    )
 
 
 def _count_columns(counts: np.ndarray, per_row: np.ndarray) -> dict[str, pa.Array]:
@@ -169,19 +231,21 @@ def _counts_of(rows: pa.Table) -> np.ndarray:
 
 def _ask(order: int, shards: int, chunk_bytes: int, batches: Batches) -> Batches:
     """One row for each chunk, n and shard, with the chunk's n-grams and own training counts."""
-    for number, chunk in _chunks(batches, chunk_bytes):
-        training = np.repeat(chunk.training, chunk.lengths)
-        for n, (distinct, places) in enumerate(chunk.ngrams(order), 1):
-            asked, per_shard = np.unique((distinct >> 32) * shards >> 32, return_counts=True)
+    for number, chunk, vocabulary in _chunks(batches, shards, chunk_bytes):
+        hashes = ngram_hashes(vocabulary[chunk.tokens], chunk.lengths, order)
+        for n, grams in enumerate(chunk.ngrams(order, shards), 1):
+            starts = np.flatnonzero(run_starts(grams.shards))
+            asked, per_shard = grams.shards[starts], np.diff(starts, append=len(grams.shards))
+            distinct = np.empty(len(grams.shards), "<u8")
+            distinct[grams.of_token] = next(hashes)
             width = _WORD_KEY_BYTES if n == 1 else _NGRAM_KEY_BYTES
-            keys = distinct.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
-            counts = np.bincount(places[training], minlength=len(distinct))
+            keys = distinct.view(np.uint8).reshape(-1, 8)[:, :width]
             yield pa.record_batch(
                 {
                     "chunk": np.full(len(asked), number),
                     "n": np.full(len(asked), n, np.int32),
                     "shard": asked.astype(np.int32),
-                    **_count_columns(counts, per_shard),
+                    **_count_columns(grams.training_counts, per_shard),
                     "keys": binaries(keys, per_shard * width),
                 }
             )
@@ -212,14 +276,14 @@ def _word_totals(requests: pa.Table) -> pa.Table:
     return pa.table({"tokens": [int(totals.sum())], "types": [np.count_nonzero(totals)]})
 
 
-def _counted(order: int, packed: pa.Table, replies: pa.Table) -> CountedChunk:
+def _counted(order: int, shards: int, packed: pa.Table, replies: pa.Table) -> CountedChunk:
     (row,) = packed.drop_columns("chunk").to_pylist()
     chunk = _unpack(row)
     grams, counts = [], []
-    for n, (distinct, places) in enumerate(chunk.ngrams(order), 1):
+    for n, asked in enumerate(chunk.ngrams(order, shards), 1):
         totals = _counts_of(replies.filter(pc.equal(replies["n"], n)).sort_by("shard"))
-        if len(totals) != len(distinct):
+        if len(totals) != len(asked.shards):
             raise RuntimeError("the documents changed between two scans; store them first")
-        grams.append(places.astype(np.int32))
-        counts.append(totals[places])
+        grams.append(asked.of_token)
+        counts.append(totals[asked.of_token])
     return CountedChunk(chunk, grams, counts, row.pop("totals") | row)
