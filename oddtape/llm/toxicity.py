@@ -18,42 +18,43 @@ from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import lookup
+from oddtape.functions.expressions import listed, summarize
 from oddtape.llm.batches import Batches, sized, to_numpy
 from oddtape.llm.corpus import labelled_texts, texts, without
 from oddtape.llm.folding import TextFolder
 
 _STEM = "*"
-_STEM_LETTERS = (4, 5, 6)
-# Added to every text's length, so that one mild word does not condemn a very short text.
-_PADDING_WORDS = 20
+_STEM_LETTERS = range(4, 9)
 _LEVELS_PER_DOUBLING = 8
 _BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`weights` maps words, phrases and stems (`"insult*"`) to weights.
+    """`weights` maps words, phrases and stems of longer words (`"insult*"`) to weights.
 
     A match within one of the `exceptions` does not count. A text with `threshold` weight per word
-    scores 0.5.
+    scores 0.5. `padding_words` are added to every length, so that one doubtful word does not
+    condemn a short text.
     """
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
     threshold: float = 0.005
+    padding_words: int = 100
 
 
 @dataclass(frozen=True)
 class LexiconSettings:
-    """A term needs `min_support` different toxic contexts and `min_precision` of all its contexts.
+    """A term needs `min_support` different toxic contexts, and a weight of `min_weight`.
 
-    It must also have `min_share` of the support of the best term in some toxic document, or that
-    term explains the document without it. `max_entries` bounds the model: at most so many terms,
-    and so many exceptions, the best attested first.
+    Its evidence, support times weight, must also be `min_share` of the best term's in some toxic
+    document, or that term explains the document without it. `max_entries` bounds the model: at
+    most so many terms, and so many exceptions, the best attested first.
     """
 
     min_support: int = 3
-    min_precision: float = 0.8
+    min_weight: float = 0.3
     min_share: float = 0.25
     max_entries: int = 100_000
 
@@ -124,7 +125,11 @@ class Matcher:
         """The number of the first word, and the term, of each match outside the exceptions."""
         line = f" {' '.join(words)} "
         found = self._automaton.iter(line) if len(self._automaton) else ()
-        hits = [(last + 1 - width, term is not None, last, term) for last, (width, term) in found]
+        hits = [
+            (last + 1 - width, term is not None, last, term)
+            for last, (width, term) in found
+            if not line.startswith(" ", last + 1)
+        ]
         word = counted = excepted_to = 0
         for start, is_term, last, term in sorted(hits):
             if not is_term:
@@ -148,7 +153,7 @@ def _weigh_batches(lexicon: Lexicon, batches: Batches) -> Batches:
             for word, term in matcher.search(words):
                 heaviest[word] = max(heaviest.get(word, 0.0), lexicon.weights[term])
             matches.append(len(heaviest))
-            densities.append(sum(heaviest.values()) / (len(words) + _PADDING_WORDS))
+            densities.append(sum(heaviest.values()) / (len(words) + lexicon.padding_words or 1))
         yield (
             batch.drop_columns("text")
             .append_column("n_matches", pa.array(matches, pa.int64()))
@@ -156,33 +161,52 @@ def _weigh_batches(lexicon: Lexicon, batches: Batches) -> Batches:
         )
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _count_words(batches: Batches) -> Batches:
     fold = TextFolder()
     for batch in sized(batches, "text", 2 * _BATCH_BYTES):
         anywhere, in_toxic = Counter(), Counter()
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             words = set(fold(text))
-            stems = {word[:n] + _STEM for n in _STEM_LETTERS for word in words if len(word) >= n}
-            for counter in (anywhere, in_toxic)[: 1 + label]:
-                counter.update(words)
-                counter.update(stems)
+            anywhere.update(words)
+            if label:
+                in_toxic.update(words)
         yield pa.record_batch(
             {
-                "term": pa.array(anywhere.keys(), pa.string()),
-                "documents": pa.array(anywhere.values(), pa.int64()),
-                "toxic": pa.array([in_toxic.get(term, 0) for term in anywhere], pa.int64()),
+                "word": pa.array(anywhere.keys(), pa.string()),
+                "seen": pa.array(anywhere.values(), pa.int64()),
+                "toxic": pa.array([in_toxic.get(word, 0) for word in anywhere], pa.int64()),
             }
         )
 
 
+def _weighted(words: DataFrame, deviations: int) -> DataFrame:
+    """Each `term`'s toxic `support` and `weight`, from how often its words were `seen` and `toxic`.
+
+    The weight is the lower end of Wilson's interval for the toxic share. A stem is judged without
+    its most toxic word, so that "pathetic" does not condemn all of "path*".
+    """
+    best = f"IF(endswith(term, '{_STEM}'), max(struct(toxic, seen)), NULL) AS best"
+    half = deviations**2 / 2
+    margin = f"{deviations} * sqrt(hits * (1 - hits / greatest(tries, 1)) + {half / 2}D)"
+    weight = f"(hits + {half}D - {margin}) / (tries + {deviations**2}) AS weight"
+    return (
+        summarize(words, ["term"], "sum(toxic) AS support", "sum(seen) AS seen", best)
+        .withColumn("hits", F.expr("support - coalesce(best.toxic, 0)"))
+        .withColumn("tries", F.expr("seen - coalesce(best.seen, 0)"))
+        .selectExpr("term", "support", weight)
+    )
+
+
 def _shortlist(labelled: DataFrame, settings: LexiconSettings) -> list[str]:
-    leaning = (
-        labelled.mapInArrow(_count_terms, "term string, documents long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic >= {settings.min_support - 1} AND 2 * toxic > documents")
+    """Judge leniently by documents, which are cheap to count, what is then judged by contexts."""
+    partial_counts = labelled.mapInArrow(_count_words, "word string, seen long, toxic long")
+    words = summarize(partial_counts, ["word"], "sum(seen) AS seen", "sum(toxic) AS toxic")
+    stems = (f"IF(length(word) > {n}, left(word, {n}) || '{_STEM}', NULL)" for n in _STEM_LETTERS)
+    terms = words.selectExpr("*", f"explode(array(word, {listed(stems)})) AS term").dropna()
+    leaning = _weighted(terms, deviations=1).where(
+        f"support >= {settings.min_support - 1} AND weight >= {settings.min_weight}"
     )
-    best = leaning.orderBy(F.desc("toxic"), "term").limit(settings.max_entries)
+    best = leaning.orderBy(F.desc("support"), "term").limit(settings.max_entries)
     return best.toArrow()["term"].to_pylist()
 
 
@@ -235,23 +259,22 @@ def _harmless_phrases(sightings: DataFrame, settings: LexiconSettings) -> dict[s
 
 
 def _term_weights(sightings: DataFrame, settings: LexiconSettings) -> dict[str, float]:
-    """A term's weight is its precision, discounted while it has been seen little."""
-    precise = (
-        sightings.select("term", "label", "before")
-        .distinct()
-        .groupBy("term")
-        .agg(F.count_if("label").alias("support"), F.count("*").alias("contexts"))
-        .where(F.col("support") >= settings.min_support)
-        .where(F.col("support") >= settings.min_precision * F.col("contexts"))
+    contexts = sightings.select("term", "word", "before", "label").distinct()
+    words = summarize(contexts, ["term", "word"], "count(1) AS seen", "count_if(label) AS toxic")
+    precise = _weighted(words, deviations=2).where(
+        f"support >= {settings.min_support} AND weight >= {settings.min_weight}"
     )
     # The shortlist bounds both this broadcast and the terms of one document.
-    evidence = sightings.where("label").join(F.broadcast(precise), "term")
+    toxic_documents = summarize(
+        sightings.where("label").join(F.broadcast(precise), "term"),
+        ["doc_id"],
+        "max(support * weight) AS best",
+        "collect_set(struct(term, support, weight)) AS terms",
+    )
     needed = (
-        evidence.groupBy("doc_id")
-        .agg(F.max("support").alias("best"), F.collect_set(F.struct(precise.columns)).alias("all"))
-        .select("best", F.inline("all"))
-        .where(F.col("support") >= settings.min_share * F.col("best"))
-        .selectExpr("term", f"support / (contexts + {settings.min_support}) AS weight")
+        toxic_documents.select("best", F.inline("terms"))
+        .where(f"support * weight >= {settings.min_share} * best")
+        .select("term", "weight")
         .distinct()
     )
     return {row["term"]: row["weight"] for row in needed.toArrow().sort_by("term").to_pylist()}

@@ -12,6 +12,7 @@ _LEXICON = Lexicon(
     {"slopsack": 1.0, "slop*": 0.5, "grimp": 1.0, "toad brains": 2.0, "test": 1.0},
     exceptions=("slope", "grimp valley"),
     threshold=0.02,
+    padding_words=20,
 )
 _LABELS = "doc_id bigint, label int"
 
@@ -23,7 +24,7 @@ _LABELS = "doc_id bigint, label int"
         ("gr1mp gr!mp grïmp gri​mp ｇｒｉｍｐ grіmр grimp$$$", ["grimp"] * 7),
         ("$l0p$@ck 510p54ck", ["slop*", "slopsack"] * 2),
         ("toad,\n  brain$", ["toad brains"]),
-        ("pilgrimp grimps 7357", []),
+        ("pilgrimp grimps slop 7357", []),
         ("a slope in Grimp Valley", []),
         ("grimp valley grimp sloppy", ["grimp", "slop*"]),
     ],
@@ -62,6 +63,7 @@ def test_a_learned_lexicon_judges_unseen_documents(spark):
     labels = [(key, int(key not in clean)) for key in toxic | clean | copies if key % 5]
     labels += [(9000, None), (9001, 0), (None, 1), labels[0]]
     unseen = {500: _sprinkled(500, ["zl0rbz"]), 501: _sprinkled(501, ["quince"])}
+    unseen[502] = _sprinkled(502, ["wazzle"])
     docs = documents(spark, [*(toxic | clean | copies | unseen).items(), *odd_rows()])
 
     lexicon = learn_lexicon(docs, frame(spark, _LABELS, labels))
