@@ -44,9 +44,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     A null or empty text has no spans, and a long one is searched whole. Every row gives one row,
     also repeated ones and those without an id; other columns are ignored.
     """
-    joined, spans = _beside_spans(texts(docs), model)
+    keys = texts(docs).select("doc_id", _text_key().alias("text_key"))
+    joined = keys.join(_spans_of_texts(docs, model), "text_key", "left")
     named = F.transform(
-        spans, lambda span: F.struct(_kind_name(span), span.start, span.end, span.base)
+        "spans", lambda span: F.struct(_kind_name(span), span.start, span.end, span.base)
     )
     return joined.select("doc_id", F.coalesce(named, F.array()).cast(_SPANS).alias("spans"))
 
@@ -60,7 +61,8 @@ def redact_personal_data(
     `docs` has it, gets the new length. All rows and columns stay, and rows without a span, those
     with a null text included, are unchanged.
     """
-    joined, spans = _beside_spans(docs, model)
+    found = _spans_of_texts(docs, model)
+    joined, spans = docs.join(found, _text_key() == found["text_key"], "left"), found["spans"]
     redacted = _redacted(whole_text(), spans)
     changes = {"text": redacted, length_column: F.length(redacted)}
 
@@ -77,14 +79,13 @@ def _text_key() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _beside_spans(docs: DataFrame, model: SpanModel | None) -> tuple[DataFrame, Column]:
-    """`docs` joined with the spans of their texts, and that column."""
+def _spans_of_texts(docs: DataFrame, model: SpanModel | None) -> DataFrame:
+    """`text_key` and `spans` of the texts that have any, ready for a join."""
     candidates = materialize(_candidates(docs))
     found = measure(
-        _spans_by_text(candidates, model or _fit(candidates)), "sum(size(spans)) AS spans"
+        _accepted_spans(candidates, model or _fit(candidates)), "sum(size(spans)) AS spans"
     )
-    side = join_side(found.rows, found.metrics["spans"] or 0)
-    return docs.join(side, _text_key() == side["text_key"], "left"), side["spans"]
+    return join_side(found.rows, found.metrics["spans"] or 0)
 
 
 def _by_kind(value_of: Callable[[Kind], Column]) -> Column:
@@ -155,7 +156,7 @@ def _fit(candidates: DataFrame) -> SpanModel:
     }
 
 
-def _spans_by_text(candidates: DataFrame, model: SpanModel) -> DataFrame:
+def _accepted_spans(candidates: DataFrame, model: SpanModel) -> DataFrame:
     """`text_key` and `spans`. Each span also has `covered`, how far the earlier ones reach."""
 
     def counts(kind: Kind) -> Column:
