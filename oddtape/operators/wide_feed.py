@@ -25,6 +25,7 @@ _FIELDS = {
 
 _LINES = r"split(coalesce(payload, ''), r'\r?\n')"
 _HEADER = r"split(regexp_extract(coalesce(payload, ''), r'\A([^\n]*?)(\r?\n|\z)'), ',')"
+_FIRST_CELLS = r"split(regexp_extract(payload, r'\A[^\n]*+\n([^\n]*?)(\r?\n|\z)'), ',')"
 _BODY = f"filter({_LINES}, (line, place) -> place > 0 AND line != '')"
 
 
@@ -59,9 +60,12 @@ def _columns(downloads: DataFrame) -> DataFrame:
 
 
 def delivered_columns(downloads: DataFrame) -> DataFrame:
-    """The header columns of the files that have at least one valid line."""
+    """The header columns of the files that have at least one valid line.
+
+    That is usually the first, so most files need not be split into lines here.
+    """
     has_data = f"""exists({_BODY}, line -> {_is_valid("split(line, ',')")})"""
-    return _columns(_with_width(downloads).where(has_data))
+    return _columns(_with_width(downloads).where(f"{_is_valid(_FIRST_CELLS)} OR {has_data}"))
 
 
 def _layouts(columns: DataFrame) -> DataFrame:
