@@ -22,7 +22,7 @@ def prose(seed: int, words: int) -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, unusual, very long and repeated texts, and a row without an id."""
-    texts = [None, "", " \t\r\n", "x", "Ünï 中文 😀 ﻿z\x00", prose(1, 40_000), "a" * 30_000]
+    texts = [None, "", " \t\r\n", "x", "Ünï 中文 😀\u00a0\ufeffz\x00", prose(1, 40_000), "a" * 30_000]
     rows = list(enumerate(texts, first_id))
     return [*rows, *[(first_id + 50, prose(2, 30))] * 2, (None, prose(3, 30))]
 

@@ -55,7 +55,7 @@ def test_base_spans_match_plain_patterns_and_the_classifier_adds_others(spark):
 
 def test_redaction_merges_overlaps_and_leaves_clean_rows_alone(spark):
     texts = {
-        "😀 a@b.co﻿, +1 (212) 555-0147.": "😀 <EMAIL>﻿, <PHONE>.",
+        "😀 a@b.co\ufeff, +1 (212) 555-0147.": "😀 <EMAIL>\ufeff, <PHONE>.",
         "1.2.3.4@b.co and 9.9.9.9": "<EMAIL> and <IP>",
         "nothing here": "nothing here",
         "": "",

@@ -4,12 +4,14 @@ import hashlib
 import struct
 
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from oddtape.execution.sizing import BROADCAST_ROWS_SETTING
 from oddtape.llm.queries import WORD_TOKENIZER
-from tests.llm.made_up import prose, tokenizer_path
-from tests.support import arrow_table, records
+from tests.llm.made_up import documents, odd_rows, prose, tokenizer_path
+from tests.support import arrow_table, records, session_setting, tuples
 
 
 def test_each_stage_s_decisions_reach_the_tokens(spark, tmp_path):
@@ -43,3 +45,19 @@ def test_each_stage_s_decisions_reach_the_tokens(spark, tmp_path):
         assert (row["n_tokens"], row["ids"]) == (len(ids), packed)
         assert row["ids_sha256"] == hashlib.sha256(packed).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256(decoded).hexdigest()
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages_keep_clean_rows_and_columns_without_broadcasts(spark, sample_source, name, rows):
+    docs = documents(spark, rows)
+    with (
+        session_setting(spark, BROADCAST_ROWS_SETTING, "-1"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_source)
+        if name == "bpe":
+            assert tuples(result, "doc_id") == tuples(docs, "doc_id")
+        else:
+            assert result.columns == docs.columns
+            assert tuples(result) == tuples(docs.distinct() if name == "near_duplicates" else docs)

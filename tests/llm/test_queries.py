@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from oddtape.llm import queries, queries_sql
+from oddtape.llm.__main__ import main
 from tests.llm.brute_force import base_spans
 from tests.llm.made_up import tokenizer_path
 from tests.support import assert_same_rows, project, records, run_sql, tuples
@@ -98,10 +99,12 @@ def test_base_scores_of_the_language_model(spark, sample_source, texts):
         (queries.token_budgets, queries.BYTE_TOKENIZER),
     ],
 )
-def test_token_counts_are_the_library_s(spark, sample_source, texts, query, name):
+def test_token_counts_from_the_command_line(spark, sample_source, texts, tmp_path, query, name):
+    main([query.__name__, "--source", sample_source, "--output", f"{tmp_path}/result"])
     library = Tokenizer.from_file(tokenizer_path(name))
     counts = [len(library.encode(text, add_special_tokens=False)) for text in texts.values()]
-    assert tuples(query(spark, sample_source), "doc_id", "n_tokens") == sorted(zip(texts, counts))
+    written = spark.read.parquet(f"{tmp_path}/result")
+    assert tuples(written, "doc_id", "n_tokens") == sorted(zip(texts, counts))
 
 
 def test_archived_pages_come_back(spark, sample_source):

@@ -16,10 +16,10 @@ from tests.llm.made_up import documents, odd_rows, tokenizer_path
 from tests.support import records, tuples
 
 _FRAGMENTS = [
-    *"the ing aaaa a l re ve s 're 'll 'S ' '' 12 3456 ... ---- ! < |> é é İ ΟΣ 中文 😀".split(),
+    *"the ing aaaa a l re ve s 're 'll 'S ' '' 12 3456 ... ---- ! < |> é e\u0301 İ ΟΣ 中文 😀".split(),
     *"unbelievable internationalisation <|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
     *[" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x7f", "\x85"],
-    *[" ", " ", "　", "​", "́", "﻿", "’"],
+    *["\u00a0", "\u2003", "\u3000", "\u200b", "\u0301", "\ufeff", "’"],
 ]
 
 
@@ -50,7 +50,7 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
         "VALUES (1, array(64, NULL, -1, 999999, 65)), (2, NULL), (3, array(127)) t(doc_id, ids)"
     )
     decoded = bpe.decode(rows, read_tokenizer(BYTE_TOKENIZER))
-    assert tuples(decoded, "doc_id", "text") == [(1, "ab"), (2, ""), (3, "�")]
+    assert tuples(decoded, "doc_id", "text") == [(1, "ab"), (2, ""), (3, "\ufffd")]
 
 
 def test_every_prefix_has_the_count_of_encoding_it_afresh(spark):

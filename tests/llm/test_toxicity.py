@@ -21,7 +21,7 @@ _LABELS = "doc_id bigint, label int"
     ("text", "terms"),
     [
         ("You GRIMP!", ["grimp"]),
-        ("gr1mp gr!mp grïmp gri​mp ｇｒｉｍｐ grіmр grimp$$$", ["grimp"] * 7),
+        ("gr1mp gr!mp grïmp gri\u200bmp ｇｒｉｍｐ grіmр grimp$$$", ["grimp"] * 7),
         ("$l0p$@ck 510p54ck", ["slop*", "slopsack"] * 2),
         ("toad,\n  brain$", ["toad brains"]),
         ("pilgrimp grimps slop 7357", []),
