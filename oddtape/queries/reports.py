@@ -17,8 +17,11 @@ from oddtape.sources.warehouse import Warehouse
 
 
 def _with_verdicts(rows: DataFrame) -> DataFrame:
-    """Train on `rows` and judge them. Their other columns ride along, which saves a join."""
-    return detection.train(materialize(rows))[1]
+    """Train on `rows` and judge them. Their other columns ride along, which saves a join.
+
+    Features are stored rows joined with a small table, so they need no copy to be scanned again.
+    """
+    return detection.train(rows)[1]
 
 
 def anomaly_report(
