@@ -50,4 +50,5 @@ def _plain(character: str) -> str:
         return ""
     if category[0] not in "LMN":
         return " "
-    return _HOMOGLYPHS.get(character) or _DIGITS.get(character) or character.lower()
+    lowered = character.lower()
+    return _HOMOGLYPHS.get(character) or _HOMOGLYPHS.get(lowered) or _DIGITS.get(lowered, lowered)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from oddtape.llm.folding import TextFolder
 from oddtape.llm.toxicity import Lexicon, Matcher, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import frame, records, tuples
@@ -78,3 +79,9 @@ def test_nothing_is_learned_from_empty_tables(spark):
     assert lexicon == Lexicon({})
     assert tuples(score_toxicity(documents(spark, [(1, "grimp")]), lexicon)) == [(1, 0, 0, 0)]
     assert tuples(score_toxicity(documents(spark, []), _LEXICON)) == []
+
+
+def test_folded_words_fold_to_themselves():
+    fold = TextFolder()
+    words = fold(" ".join(f"x{chr(code)}" for code in range(0x530)))
+    assert fold(" ".join(words)) == words
