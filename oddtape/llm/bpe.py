@@ -31,8 +31,9 @@ from oddtape.llm.batches import (
 from oddtape.llm.corpus import texts, whole_text
 from oddtape.llm.vocabulary import BYTE_OF_LETTER, FIRST_ADDED_LETTER, Vocabulary, split_segments
 
-_INDEXED_BYTES = 8 << 20
-_DECODED_AT_ONCE = 1 << 20
+_INDEXED_BYTES = 4 << 20
+_LISTED_AT_ONCE = 1 << 18
+_DECODED_AT_ONCE = 1 << 19
 _NONE = -1
 
 
@@ -91,7 +92,8 @@ class PairIndex:
         self._rank_at = np.full(outside + 1, _NONE, np.int32)
         self._occurrences: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._list_pairs(positions)
+        for start in range(0, outside, _LISTED_AT_ONCE):
+            self._list_pairs(positions[start : start + _LISTED_AT_ONCE])
 
     def merged(self) -> np.ndarray:
         """Apply every merge. Returns the symbols, with -1 where one was absorbed."""
