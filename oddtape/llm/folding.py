@@ -40,7 +40,8 @@ class TextFolder(dict):
         return text.translate(self).split()
 
     def __missing__(self, code: int) -> str:
-        self[code] = "".join(map(_plain, unicodedata.normalize("NFKD", chr(code))))
+        parts = unicodedata.normalize("NFKD", chr(code))
+        self[code] = " " if "\N{FRACTION SLASH}" in parts else "".join(map(_plain, parts))
         return self[code]
 
 
