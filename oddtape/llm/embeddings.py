@@ -11,16 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddtape.llm.batches import Batches, binaries, lengths_of, sized, slices, to_numpy
-from oddtape.llm.similarity import Search, link_groups
+from oddtape.llm.batches import Batches, binaries, bytes_of, lengths_of, sized, slices, to_numpy
+from oddtape.llm.similarity import Search, binomial_law, link_groups
 
 _VALUES_AT_ONCE = 1 << 18
 _PLANE_DIMENSIONS_AT_ONCE = 1024
+_SET_BITS = np.array([byte.bit_count() for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
 class CosineSettings:
-    """`tolerance` is the chance that no table proposes a pair right at the threshold."""
+    """`tolerance` limits two risks for a pair right at the threshold: that no table proposes it,
+    and that it differs in too many signs to be verified. More similar pairs are far safer.
+    """
 
     threshold: float = 0.98
     tolerance: float = 1e-6
@@ -31,12 +34,22 @@ class CosineSettings:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1):
             raise ValueError(f"settings out of range: {self}")
 
+    @property
+    def separation(self) -> float:
+        """The chance that a random hyperplane separates a pair right at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
     def tables_and_bits(self, vectors: int) -> tuple[int, int]:
         """Bits grow with the table, to keep chance collisions rare; tables restore the recall."""
         bits = min(max(vectors.bit_length() + 2, 8), 64)
-        collision = (1 - math.acos(self.threshold) / math.pi) ** bits
+        collision = (1 - self.separation) ** bits
         return math.ceil(math.log(self.tolerance, max(1 - collision, self.tolerance))), bits
 
+    def most_differing_signs(self, planes: int) -> int:
+        """How many of all `planes` may separate a pair. Beyond that, it collided by chance."""
+        at_least = np.cumsum(binomial_law(planes, self.separation)[::-1])
+        return int(np.count_nonzero(at_least > self.tolerance)) - 1
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, within: str | None = None, settings: CosineSettings = CosineSettings()
@@ -59,20 +72,23 @@ def near_duplicate_vectors(
             "embedding",
         )
         .where("id IS NOT NULL")
+        .withColumn("space", F.expr("xxhash64(scope, array_size(embedding))"))
         .withColumn("version", F.expr("xxhash64(scope, array_size(embedding), embedding)"))
     )
     tables, bits = settings.tables_and_bits(vectors.count())
     sketches = contents.mapInArrow(
         partial(_sketch, tables, bits, settings.seed),
-        "id long, version long, n_bytes long, fingerprint binary, signature binary",
+        "id long, version long, space long, n_bytes long, fingerprint binary, signature binary",
     )
     search = Search(
         tables=tables,
         code_bytes=math.ceil(bits / 8),
         block_rows=settings.block_rows,
+        within=("space",),
+        prune=partial(_few_signs_differ, settings.most_differing_signs(tables * bits)),
         verify=partial(_reaches_threshold, settings.threshold),
     )
-    return link_groups(sketches, contents, search).selectExpr(
+    return link_groups(sketches, contents.drop("space"), search).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
@@ -119,6 +135,7 @@ def _sketch(tables: int, bits: int, seed: int, batches: Batches) -> Batches:
             {
                 "id": batch["id"],
                 "version": batch["version"],
+                "space": batch["space"],
                 "n_bytes": 8 * lengths_of(batch["embedding"]),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "signature": binaries(signatures, np.full(len(batch), signatures[0].size)),
@@ -126,6 +143,13 @@ def _sketch(tables: int, bits: int, seed: int, batches: Batches) -> Batches:
         )
 
 
+def _few_signs_differ(
+    limit: int, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    signatures = bytes_of(batch["signature"]).reshape(len(batch), -1)
+    return _SET_BITS[signatures[left] ^ signatures[right]].sum(axis=1) <= limit
+
+
 def _reaches_threshold(
     threshold: float, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

@@ -32,7 +32,7 @@ from oddtape.llm.batches import (
     to_numpy,
 )
 from oddtape.llm.corpus import texts, without
-from oddtape.llm.similarity import Search, link_groups
+from oddtape.llm.similarity import Search, binomial_law, link_groups
 from oddtape.llm.words import mix, ngram_hashes, split_on_spaces
 
 _BAND_VALUES = 5
@@ -125,10 +125,7 @@ def reach_probabilities(compared: int, threshold: float) -> np.ndarray:
     Under a uniform prior the agreement rate follows a Beta law, whose tail is a binomial sum.
     """
     rate = threshold + (1 - threshold) * _CHANCE_AGREEMENT
-    binomial = np.ones(1)
-    for _ in range(compared + 1):
-        binomial = np.convolve(binomial, [1 - rate, rate])
-    return np.cumsum(binomial)[:-1]
+    return np.cumsum(binomial_law(compared + 1, rate))[:-1]
 
 
 def pruning_schedule(settings: JaccardSettings) -> list[tuple[int, int]]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import join_side
+from oddtape.functions.expressions import listed
 from oddtape.llm.batches import (
     Batches,
     bytes_of,
@@ -50,7 +51,8 @@ class Search:
 
     A signature is `tables` codes of `code_bytes` bytes, eight at most. `prune` sees the columns
     of the sketches, and `verify` those of the contents. A block holds about `block_rows` items,
-    or fewer if their content exceeds 2 MB.
+    or fewer if their content exceeds 2 MB. Items share a bucket only if their sketches agree in
+    the columns `within`.
     """
 
     tables: int
@@ -58,6 +60,15 @@ class Search:
     block_rows: int
     verify: PairTest
     prune: PairTest | None = None
+    within: tuple[str, ...] = ()
+
+
+def binomial_law(trials: int, rate: float) -> np.ndarray:
+    """The probability of each number of successes, from 0 to `trials`."""
+    law = np.ones(1)
+    for _ in range(trials):
+        law = np.convolve(law, [1 - rate, rate])
+    return law
 
 
 def link_groups(sketches: DataFrame, contents: DataFrame, search: Search) -> DataFrame:
@@ -93,17 +104,15 @@ def _least_row(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _candidates(originals: DataFrame, search: Search) -> DataFrame:
-    width = search.code_bytes
+    code = f"substring(signature, table * {search.code_bytes} + 1, {search.code_bytes})"
     members = originals.selectExpr(
         "id",
         "signature",
+        *search.within,
         f"greatest(n_bytes DIV {_BLOCK_BYTES // search.block_rows}, 1) AS load",
         f"explode(sequence(0, {search.tables - 1})) AS table",
     ).selectExpr(
-        "id",
-        "load",
-        "table",
-        f"xxhash64(table, substring(signature, table * {width} + 1, {width})) AS bucket",
+        "id", "load", "table", f"xxhash64({listed([*search.within, 'table', code])}) AS bucket"
     )
     shared = (
         members.groupBy("bucket")

@@ -60,3 +60,25 @@ def test_the_risk_of_a_miss_is_the_same_at_every_size(vectors):
     tables, bits = CosineSettings().tables_and_bits(vectors)
     assert 2**bits > vectors
     assert (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= 1e-6
+
+
+def test_pairs_a_hair_above_the_threshold_link_and_those_below_do_not(spark):
+    random, rows, expected = np.random.default_rng(1), [], []
+    for first in range(0, 4_000, 2):
+        is_above = first % 4 == 0
+        cosine = 0.98 + (1e-9 if is_above else -1e-9)
+        along, across = np.linalg.qr(random.standard_normal((64, 2)))[0].T
+        turned = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(first, first % 3, along.tolist()), (first + 1, first % 3, turned.tolist())]
+        second = (first + 1, 1, first, False) if is_above else (first + 1, 0, first + 1, True)
+        expected += [(first, int(is_above), first, True), second]
+
+    assert tuples(near_duplicate_vectors(_vectors(spark, rows), "label")) == expected
+
+
+@pytest.mark.parametrize("planes", [8, 128, 800])
+def test_the_limit_on_differing_signs_is_the_tightest_within_the_tolerance(planes):
+    rate = math.acos(0.98) / math.pi
+    law = [math.comb(planes, k) * rate**k * (1 - rate) ** (planes - k) for k in range(planes + 1)]
+    limit = CosineSettings().most_differing_signs(planes)
+    assert sum(law[limit + 1 :]) <= 1e-6 < sum(law[limit:])
