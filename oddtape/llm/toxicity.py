@@ -25,6 +25,8 @@ from oddtape.llm.folding import TextFolder
 
 _STEM = "*"
 _STEM_LETTERS = range(4, 9)
+# A stem gives way to a longer one that has this share of its support.
+_NEARLY_ALL = 0.8
 _LEVELS_PER_DOUBLING = 8
 _BATCH_BYTES = 4 << 20
 
@@ -274,10 +276,22 @@ def _term_weights(sightings: DataFrame, settings: LexiconSettings) -> dict[str,
     needed = (
         toxic_documents.select("best", F.inline("terms"))
         .where(f"support * weight >= {settings.min_share} * best")
-        .select("term", "weight")
+        .drop("best")
         .distinct()
     )
-    return {row["term"]: row["weight"] for row in needed.toArrow().sort_by("term").to_pylist()}
+    terms = {row["term"]: row for row in needed.toArrow().sort_by("term").to_pylist()}
+    too_short = set(_outdone_stems(terms))
+    return {term: row["weight"] for term, row in terms.items() if term not in too_short}
+
+
+def _outdone_stems(terms: Mapping[str, dict]) -> Iterator[str]:
+    """Stems that live off a longer one. Beside "insult*", "insu*" would only add "insurance"."""
+    for term, longer in terms.items():
+        cuts = range(min(_STEM_LETTERS), len(term) - 1) if term.endswith(_STEM) else ()
+        for shorter in filter(None, (terms.get(term[:cut] + _STEM) for cut in cuts)):
+            is_as_heavy = longer["weight"] >= shorter["weight"]
+            if is_as_heavy and longer["support"] >= _NEARLY_ALL * shorter["support"]:
+                yield shorter["term"]
 
 
 def _best_threshold(labelled: DataFrame, lexicon: Lexicon) -> float:

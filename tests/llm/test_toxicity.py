@@ -64,7 +64,7 @@ def test_a_learned_lexicon_judges_unseen_documents(spark):
     labels = [(key, int(key not in clean)) for key in toxic | clean | copies if key % 5]
     labels += [(9000, None), (9001, 0), (None, 1), labels[0]]
     unseen = {500: _sprinkled(500, ["zl0rbz"]), 501: _sprinkled(501, ["quince"])}
-    unseen[502] = _sprinkled(502, ["wazzle"])
+    unseen |= {502: _sprinkled(502, ["wazzle"]), 503: _sprinkled(503, ["zlorance"])}
     docs = documents(spark, [*(toxic | clean | copies | unseen).items(), *odd_rows()])
 
     lexicon = learn_lexicon(docs, frame(spark, _LABELS, labels))
