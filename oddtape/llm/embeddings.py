@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddtape.llm.batches import Batches, binaries, bytes_of, lengths_of, sized, slices, to_numpy
+from oddtape.llm.cliques import ROUNDING_MARGIN, Ball
 from oddtape.llm.similarity import Search, binomial_law, link_groups
 
 _VALUES_AT_ONCE = 1 << 18
@@ -87,6 +88,7 @@ def near_duplicate_vectors(
         within=("space",),
         prune=partial(_few_signs_differ, settings.most_differing_signs(tables * bits)),
         verify=partial(_reaches_threshold, settings.threshold),
+        ball=Ball(_middle_direction, partial(_is_near_centre, settings.threshold)),
     )
     return link_groups(sketches, contents.drop("space"), search).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
@@ -165,3 +167,24 @@ def _reaches_threshold(
             products = np.einsum("ij,ij->i", matrix[one], matrix[other])
             similar[pairs[part]] = products / (norms[one] * norms[other]) >= threshold
     return similar & (scopes[left] == scopes[right])
+
+
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _middle_direction(batch: pa.RecordBatch) -> bytes:
+    """The unit vector amid those of one crowd, or zeros if they cancel."""
+    _, matrix = next(_matrices(batch))
+    middle = _directions(matrix).sum(axis=0)
+    length = np.linalg.norm(middle)
+    return (middle / length if length > ROUNDING_MARGIN else np.zeros_like(middle)).tobytes()
+
+
+def _is_near_centre(threshold: float, centre: bytes, batch: pa.RecordBatch) -> np.ndarray:
+    middle, near = np.frombuffer(centre), np.zeros(len(batch), bool)
+    least_cosine = math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+    for rows, matrix in _matrices(batch):
+        if matrix.shape[1] == len(middle):
+            near[rows] = _directions(matrix) @ middle >= least_cosine
+    return near

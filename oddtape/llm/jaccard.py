@@ -31,6 +31,7 @@ from oddtape.llm.batches import (
     sized,
     to_numpy,
 )
+from oddtape.llm.cliques import ROUNDING_MARGIN, Ball
 from oddtape.llm.corpus import texts, without
 from oddtape.llm.similarity import Search, binomial_law, link_groups
 from oddtape.llm.words import mix, ngram_hashes, split_on_spaces
@@ -91,6 +92,7 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
         block_rows=settings.block_rows,
         prune=partial(_may_reach_threshold, settings.threshold, pruning_schedule(settings)),
         verify=partial(_reaches_threshold, settings),
+        ball=Ball(partial(_common_shingles, settings), partial(_is_near_centre, settings)),
     )
     return link_groups(sketches, contents, search).selectExpr(
         "id AS doc_id", "component_id AS class_id", "n_links", "id = component_id AS kept"
@@ -207,3 +209,17 @@ def _reaches_threshold(
         shared[start:stop] = row_sums(marked[theirs], sizes[partners])
         marked[own] = False
     return shared / (sizes[left] + sizes[right] - shared) >= settings.threshold
+
+
+def _common_shingles(settings: JaccardSettings, batch: pa.RecordBatch) -> bytes:
+    """The shingles that most of the texts have, which undoes each copy's own edits."""
+    shingles, _ = _shingle_sets(batch["text"], settings.shingle_words)
+    distinct, holders = np.unique(shingles, return_counts=True)
+    return distinct[2 * holders > len(batch)].tobytes()
+
+
+def _is_near_centre(settings: JaccardSettings, centre: bytes, batch: pa.RecordBatch) -> np.ndarray:
+    common = np.frombuffer(centre, np.uint64)
+    shingles, sizes = _shingle_sets(batch["text"], settings.shingle_words)
+    shared = row_sums(to_numpy(pc.is_in(pa.array(shingles), pa.array(common))), sizes)
+    return shared / (sizes + len(common) - shared) >= (1 + settings.threshold) / 2 + ROUNDING_MARGIN

@@ -1,12 +1,15 @@
 """The self-join on hash tables that the text and the vector deduplication share.
 
 1. Exact copies collapse into their smallest id, which carries their number.
-2. Items that share a bucket are dealt into tiles. A large bucket is cut into blocks, and each
-   pair of blocks is a tile, so a task's work is bounded however full the bucket is.
-3. From signatures alone, a tile picks its candidates. A pair belongs to the first table in
+2. Items of crowded buckets are measured against their crowd's centre. Those close to it form a
+   clique, whose links are certain without comparing its pairs.
+3. Items that share a bucket are dealt into tiles. A large bucket is cut into blocks, and each
+   pair of blocks is a tile, so a task's work is bounded however full the bucket is. Two blocks
+   of the bucket's largest clique need no tile.
+4. From signatures alone, a tile picks its candidates. A pair belongs to the first table in
    which it collides, so it is examined once and needs no `distinct`.
-4. Only items with a candidate fetch their content, and the tile verifies them exactly.
-5. A tile reports each item's number of links and one item it is connected to. Pairs never
+5. Only items with a candidate fetch their content, and the tile verifies them exactly.
+6. A tile reports each item's number of links and one item it is connected to. Pairs never
    become rows. Connected components finish the groups.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import join_side
-from oddtape.functions.expressions import listed
+from oddtape.functions.expressions import listed, summarize
 from oddtape.llm.batches import (
     Batches,
     bytes_of,
@@ -35,6 +38,7 @@ from oddtape.llm.batches import (
     slices,
     to_numpy,
 )
+from oddtape.llm.cliques import Ball, find_cliques
 from oddtape.llm.components import connected_components, unite
 
 # Given a batch and the rows of pairs in it, tells which pairs pass.
@@ -50,15 +54,16 @@ class Search:
     """How candidates are found and judged.
 
     A signature is `tables` codes of `code_bytes` bytes, eight at most. `prune` sees the columns
-    of the sketches, and `verify` those of the contents. A block holds about `block_rows` items,
-    or fewer if their content exceeds 2 MB. Items share a bucket only if their sketches agree in
-    the columns `within`.
+    of the sketches, and `verify` and `ball` those of the contents. A block holds about
+    `block_rows` items, or fewer if their content exceeds 2 MB; a bucket of several blocks is
+    crowded. Items share a bucket only if their sketches agree in the columns `within`.
     """
 
     tables: int
     code_bytes: int
     block_rows: int
     verify: PairTest
+    ball: Ball
     prune: PairTest | None = None
     within: tuple[str, ...] = ()
 
@@ -80,8 +85,10 @@ def link_groups(sketches: DataFrame, contents: DataFrame, search: Search) -> Dat
     """
     items = materialize(_least_row(sketches, "id", "version").drop("copies"))
     originals = materialize(_least_row(items.where("fingerprint IS NOT NULL"), "fingerprint", "id"))
-    candidates = materialize(_candidates(originals.drop("fingerprint"), search))
-    findings = materialize(_verified(candidates, contents, search))
+    members = materialize(_members_of_shared_buckets(originals, search))
+    cliques = find_cliques(_crowds(members, originals, search), contents, search.ball)
+    candidates = materialize(_candidates(_blocks(members, cliques, search), originals, search))
+    findings = materialize(_verified(candidates, contents, search).unionByName(cliques))
 
     roots = connected_components(findings.select("id", "anchor"))
     linked = findings.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
@@ -103,7 +110,8 @@ def _least_row(rows: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
-def _candidates(originals: DataFrame, search: Search) -> DataFrame:
+def _members_of_shared_buckets(originals: DataFrame, search: Search) -> DataFrame:
+    """A row per item and table, unless the item is alone there, with the bucket's totals."""
     code = f"substring(signature, table * {search.code_bytes} + 1, {search.code_bytes})"
     members = originals.selectExpr(
         "id",
@@ -114,21 +122,63 @@ def _candidates(originals: DataFrame, search: Search) -> DataFrame:
     ).selectExpr(
         "id", "load", "table", f"xxhash64({listed([*search.within, 'table', code])}) AS bucket"
     )
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum("load").alias("load"))
-        .where("size > 1")
-        .selectExpr("bucket", f"int(least(size, ceil(load / {search.block_rows}))) AS blocks")
+    buckets = summarize(
+        members, ["bucket"], "count(1) AS size", "sum(load) AS total_load", "min(id) AS first_id"
     )
+    # Spark splits a join's hot keys only if neither side comes straight from an aggregate.
+    return members.join(materialize(buckets.where("size > 1")), "bucket")
+
+
+def _crowds(members: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
+    """The items of crowded buckets. An item's `crowd` is the smallest id that it meets there."""
+    crowded = members.where(f"total_load > {search.block_rows}")
+    crowds = summarize(crowded, ["id"], "min(first_id) AS crowd")
+    return crowds.join(originals.select("id", "version", "copies", "n_bytes"), "id")
+
+
+def _blocks(members: DataFrame, cliques: DataFrame, search: Search) -> DataFrame:
+    """Each member's `clique`, its `block`, and how many of the bucket's first blocks it `faces`.
+
+    The bucket's largest clique fills the last blocks, which face only those of the other items.
+    """
+
+    def blocks_for(size: str, load: str) -> str:
+        return f"int(least({size}, ceil(({load}) / {search.block_rows})))"
+
+    anchors = cliques.select("id", "anchor")
+    shares = summarize(
+        members.join(anchors, "id"), ["bucket", "anchor"], "sum(load) AS load", "count(1) AS size"
+    )
+    largest = summarize(shares, ["bucket"], "max(struct(load, size, anchor)) AS largest")
+    size, load = "coalesce(largest.size, 0)", "coalesce(largest.load, 0)"
+    return (
+        members.join(materialize(largest), "bucket", "left")
+        .selectExpr(
+            "*",
+            f"{blocks_for(size, load)} AS tight",
+            f"{blocks_for(f'size - {size}', f'total_load - {load}')} AS loose",
+        )
+        .where("loose > 0")
+        .join(anchors, "id", "left")
+        .selectExpr("*", "anchor = largest.anchor AS is_tight", "xxhash64(id) AS lot")
+        .selectExpr(
+            "id",
+            "table",
+            "bucket",
+            "coalesce(anchor, id) AS clique",
+            "int(IF(is_tight, loose + pmod(lot, tight), pmod(lot, loose))) AS block",
+            "IF(is_tight, loose, loose + tight) AS faces",
+        )
+    )
+
+
+def _candidates(blocks: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
     tiles = (
-        members.drop("load")
-        .join(shared, "bucket")
-        .join(originals, "id")
-        .withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        blocks.join(originals.drop("fingerprint"), "id")
+        .withColumn("other", F.expr("explode(sequence(0, faces - 1))"))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
+        .drop("faces", "other")
     )
     return _by_tile(tiles).mapInArrow(
         partial(_pick_candidates, search),
@@ -186,10 +236,10 @@ def _pick_candidates(search: Search, batches: Batches) -> Batches:
         codes = np.zeros((len(batch), search.tables, 8), np.uint8)
         codes[..., : search.code_bytes] = bytes_of(batch["signature"]).reshape(*codes.shape[:2], -1)
         codes, table = codes.view(np.uint64)[..., 0], to_numpy(batch["table"])
-        found = []
+        found, clique = [], to_numpy(batch["clique"])
         for left, right in _tile_pairs(batch):
-            first_collision = (codes[left] == codes[right]).argmax(axis=1)
-            pairs = np.stack([left, right])
+            pairs = np.stack([left, right])[:, clique[left] != clique[right]]
+            first_collision = (codes[pairs[0]] == codes[pairs[1]]).argmax(axis=1)
             pairs = pairs[:, (table[pairs] == first_collision).all(axis=0)]
             found.append(pairs[:, search.prune(batch, *pairs)] if search.prune else pairs)
         left, right = np.concatenate(found, axis=1)
