@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
-from oddtape.execution.sizing import lookup
 from oddtape.functions.expressions import listed, summarize
 from oddtape.llm.batches import Batches, sized, to_numpy
-from oddtape.llm.corpus import labelled_texts, texts, without
+from oddtape.llm.corpus import labelled_texts, texts, whole_text
 from oddtape.llm.folding import TextFolder
 
 _STEM = "*"
@@ -68,16 +67,22 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     a long one is searched whole. Every row gives one row, also repeated ones and those without an
     id; other columns are ignored.
     """
-    density = F.col("density")
-    return _densities(texts(docs), lexicon).withColumn(
-        "score", density / (density + lexicon.threshold)
-    )
+    return _densities(texts(docs), lexicon).withColumn("score", _score(F.col("density"), lexicon))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Remove all rows of each id that scores 0.5 or more. Rows without an id stay."""
-    rejected = score_toxicity(docs, lexicon).where("score >= 0.5").select("doc_id")
-    return without(docs, lookup(rejected))
+    """Remove the rows that score 0.5 or more, in one scan and without a shuffle.
+
+    Each row is judged by its own text, also repeated ones and those without an id. Null and empty
+    texts stay, and so do all columns.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_clean(strings: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _weigh_batches(lexicon, (pa.record_batch({"text": part}) for part in strings)):
+            yield pa.array(_score(to_numpy(batch["density"]), lexicon) < 0.5)
+
+    return docs.where(is_clean(whole_text()))
 
 
 def learn_lexicon(
@@ -141,6 +146,10 @@ class Matcher:
                 yield word, term
 
 
+def _score(density: Column | np.ndarray, lexicon: Lexicon) -> Column | np.ndarray:
+    return density / (density + lexicon.threshold)
+
+
 def _densities(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     schema = f"{rows.drop('text').schema.toDDL()}, n_matches long, density double"
     return rows.mapInArrow(partial(_weigh_batches, lexicon), schema)

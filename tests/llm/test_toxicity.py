@@ -7,7 +7,7 @@ import pytest
 from oddtape.llm.folding import TextFolder
 from oddtape.llm.toxicity import Lexicon, Matcher, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.made_up import documents, odd_rows, prose
-from tests.support import frame, records, tuples
+from tests.support import frame, plan_of, records, tuples
 
 _LEXICON = Lexicon(
     {"slopsack": 1.0, "slop*": 0.5, "grimp": 1.0, "toad brains": 2.0, "test": 1.0},
@@ -48,6 +48,14 @@ def test_weights_are_divided_by_length(spark):
     assert {key for key, _ in rows} - {key for (key,) in tuples(kept, "doc_id")} == {1, 3}
 
 
+def test_dropping_judges_each_row_by_its_own_text_without_a_join(spark):
+    clean = [(None, "fine"), (1, "fine"), (2, None), (3, ""), (3, "")]
+    kept = drop_toxic(documents(spark, [(None, "grimp"), (1, "grimp"), *clean]), _LEXICON)
+    assert tuples(kept, "doc_id", "text") == clean
+    assert not any(step in plan_of(kept) for step in ("Exchange", "Join"))
+    assert tuples(drop_toxic(documents(spark, []), _LEXICON)) == []
+
+
 def _sprinkled(key: int, extras: list[str]) -> str:
     chance, words = random.Random(key), prose(key, 150).split()
     for extra in chance.choices(extras, k=3):
