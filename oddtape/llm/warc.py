@@ -150,7 +150,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .agg(F.min("page_id").alias("refers_to"), F.min("bytes").alias("full_bytes"))
     )
     revisits = described.where("record_type = 'revisit'")
-    resolved = revisits.join(responses, "refers_to_record", "left")
+    # Storing the responses lets Spark split the revisits of a very common payload.
+    resolved = revisits.join(materialize(responses), "refers_to_record", "left")
     others = described.where("record_type IS DISTINCT FROM 'revisit'")
     return resolved.unionByName(
         others.withColumn("full_bytes", F.col("bytes")), allowMissingColumns=True
