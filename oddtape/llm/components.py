@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("id").agg(F.min("root").alias("least"))
+    """Stored, because Spark splits no hot key of a join that reads straight from an aggregate."""
+    return materialize(links.groupBy("id").agg(F.min("root").alias("least")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
