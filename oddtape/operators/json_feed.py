@@ -1,7 +1,10 @@
 """The JSON feed: one response per ticker, with its bars in a nested array."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from oddtape.execution.scratch import materialize
+from oddtape.execution.sizing import Measured, measure
 from oddtape.functions.dates import utc_day
 from oddtape.functions.expressions import listed, summarize
 from oddtape.functions.parsing import json_number, json_whole_number, with_document
@@ -12,6 +15,8 @@ from oddtape.tables import BAR_FIELDS, TICKER_DAY
 _BARS_PATH = "$.results[0].data.historicalDataPrice"
 
 _NEWEST_FIRST = "fetched_at DESC, response_id DESC"
+# How long one night's fetch is taken to last. It affects the work, never the result.
+_NIGHT = "INTERVAL 12 HOURS"
 
 
 def parse(responses: DataFrame) -> DataFrame:
@@ -67,6 +72,26 @@ def latest_bars(responses: DataFrame, tickers: DataFrame, broadcast: bool = True
     return flatten(newest(of_listed(responses)) if broadcast else of_listed(newest(responses)))
 
 
+def latest_bars_of_log(responses: DataFrame, tickers: Measured) -> DataFrame:
+    """Like `latest_bars`, for responses that pile up night after night.
+
+    The last night's responses are parsed first. Earlier ones are searched only for the tickers
+    that it leaves without bars.
+    """
+
+    def bars_of(rows: DataFrame, wanted: Measured) -> DataFrame:
+        return latest_bars(rows, wanted.as_join_side(), wanted.is_small)
+
+    (start,) = responses.selectExpr(f"string(max(fetched_at) - {_NIGHT})").first()
+    is_recent = (F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")).eqNullSafe(True)
+    recent = materialize(bars_of(responses.where(is_recent), tickers))
+    served = tickers.as_join_side(recent.where("index = 0").select("ticker"))
+    waiting = measure(tickers.rows.join(served, "ticker", "left_anti"))
+    if not waiting.count:
+        return recent
+    return recent.unionByName(bars_of(responses.where(~is_recent), waiting))
+
+
 def audit(responses: DataFrame) -> DataFrame:
     """Each response's outcome, its number of bars and missing closes, and its date range."""
     no_close = "is_variant_null(variant_get(bar, '$.close')) OR variant_get(bar, '$.close') IS NULL"

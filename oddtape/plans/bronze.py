@@ -24,7 +24,7 @@ def ingest_json_feed(store: Store, ticker_lists: DataFrame, responses: DataFrame
     _ingest(
         store,
         listed_tickers(ticker_lists, JSON_MARKET),
-        lambda tickers: json_feed.latest_bars(responses, tickers.as_join_side(), tickers.is_small),
+        lambda tickers: json_feed.latest_bars_of_log(responses, tickers),
         tables.JSON_BARS,
         tables.MISSING_JSON_TICKERS,
     )

@@ -6,7 +6,7 @@ import pytest
 
 from oddtape import tables
 from oddtape.errors import EmptyTableError
-from oddtape.execution.sizing import lookup
+from oddtape.execution.sizing import lookup, measure
 from oddtape.operators import json_feed, universe, wide_feed
 from oddtape.plans import bronze
 from oddtape.sources.inputs import read_ticker_lists
@@ -220,3 +220,25 @@ def test_unlisted_responses_are_not_parsed_and_a_hot_ticker_shrinks_before_the_s
     plan = plan_of(json_feed.latest_bars(responses(spark, [(1, "A", NIGHT, SOUND)]), listed))
     steps = ["Exchange hashpartitioning", "Partial", "ArrowEvalPython", "[sealed", "LeftSemi"]
     assert sorted(steps, key=plan.rindex) == steps
+
+
+def test_earlier_nights_are_parsed_only_for_tickers_that_the_last_one_failed(spark, monkeypatch):
+    def answer(close: int) -> str:
+        return json_answer([{"date": epoch(day(0)), "close": close}])
+
+    def noting_ids(rows):
+        parsed.append([number for (number,) in tuples(rows, "response_id")])
+        return parse(rows)
+
+    parsed, parse, before = [], json_feed.parse, NIGHT - timedelta(days=1)
+    monkeypatch.setattr(json_feed, "parse", noting_ids)
+    rows = [(1, "A", NIGHT, answer(1)), (2, "A", before, answer(2))]
+    rows += [(3, "B", LATER, "{"), (4, "B", before, answer(4)), (5, "B", before, answer(5))]
+    rows += [(6, "C", before, answer(6)), (7, "UNLISTED", before, answer(7))]
+
+    listed = measure(tickers(spark, "A", "B", "C", "D"))
+    found = json_feed.latest_bars_of_log(responses(spark, rows), listed)
+
+    assert tuples(found, "ticker", "close") == [("A", 1), ("B", 5), ("C", 6)]
+    assert parsed == [[1, 3], [4, 5, 6]]
+    assert tuples(json_feed.latest_bars_of_log(responses(spark, []), listed)) == []
