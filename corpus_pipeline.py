@@ -4,11 +4,14 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the source folder, a
 the stage before it kept. All but the last return the columns that they were given, extra ones
 included, and an empty table stays empty. Null and empty texts pass every filter and end without
 tokens. Repeated rows leave with the near copies.
+
+The stages that run Python call `limit_arrow_batches` on the session, to save executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape.execution.scratch import materialize
+from oddtape.llm.corpus import limit_arrow_batches
 from oddtape.llm.decontamination import drop_contaminated
 from oddtape.llm.jaccard import drop_near_copies
 from oddtape.llm.pii import redact_personal_data
@@ -18,17 +21,20 @@ from oddtape.llm.toxicity import drop_toxic, learn_lexicon
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon, learned from the source folder's labelled documents, rejects."""
+    limit_arrow_batches(spark)
     labels = training_labels(spark, sf_dir, "toxic")
     return drop_toxic(docs, learn_lexicon(read_table(spark, sf_dir, "documents"), labels))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the source folder's benchmark."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, with digests of them and of their decoding."""
+    limit_arrow_batches(spark)
     return round_trip_digests(docs)
 
 

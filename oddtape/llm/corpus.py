@@ -1,10 +1,22 @@
 """The shape in which every text operator takes its input."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddtape.execution.sizing import lookup
 
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession, size: str = "2m") -> None:
+    """Have this session send texts to Python in small batches, unless it names a size itself.
+
+    Spark's default allows 64 MB, of which each task holds several copies outside the heap. The
+    setting stays in force, and changes no result.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, size)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty, and U+FFFD in place of bytes that are not UTF-8."""

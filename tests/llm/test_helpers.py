@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from oddtape.llm.batches import sized
 from oddtape.llm.components import connected_components, unite
+from oddtape.llm.corpus import ARROW_BYTES_SETTING, limit_arrow_batches
 from oddtape.llm.words import split_on_spaces
 from tests.llm.brute_force import components
-from tests.support import frame, tuples
+from tests.support import frame, session_setting, tuples
 
 _TEXTS = st.lists(st.text("ab é\n\x00中", max_size=30), min_size=1, max_size=8)
 
@@ -49,3 +50,16 @@ def test_components_of_a_shuffled_chain_a_hub_and_loops(spark):
     found = connected_components(frame(spark, "a bigint, b bigint", edges * 2 + [(None, 7)]))
     expected = components({node for edge in edges for node in edge}, edges)
     assert tuples(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+
+
+def test_arrow_batches_are_limited_unless_the_session_names_a_size(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    with session_setting(spark, ARROW_BYTES_SETTING, "9m"):
+        limit_arrow_batches(spark)
+        assert spark.conf.get(ARROW_BYTES_SETTING) == "9m"
+        spark.conf.unset(ARROW_BYTES_SETTING)
+        limit_arrow_batches(spark)
+        assert max(tuples(docs.mapInArrow(batch_sizes, "size long"))) < (3 << 20,)
