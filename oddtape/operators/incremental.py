@@ -140,6 +140,25 @@ def revise_series(
     return measure(revised.where(f"struct({listed(values)}) IS DISTINCT FROM was"))
 
 
+def merged_series(
+    stored: DataFrame, updates: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """All rows of a stored per-ticker series after `updates` that may reach most of them.
+
+    Choosing each day's version and `derive` share one shuffle and one sort. A stored version
+    beats its replay.
+    """
+    held = stored.withColumnRenamed("today_close", "close").select(updates.columns)
+    in_order = f"OVER (PARTITION BY ticker ORDER BY date, {listed(VERSION_ORDER)}, is_stored)"
+    return derive(
+        held.selectExpr("*", "true AS is_stored")
+        .unionByName(current(updates).selectExpr("*", "false AS is_stored"))
+        .selectExpr("*", f"date <=> lead(date) {in_order} AS is_replaced")
+        .where("NOT is_replaced")
+        .select(updates.columns)
+    )
+
+
 def revise_features(stored: DataFrame, own: Measured) -> Measured:
     """The feature rows that change, as `new` or `restated`, given their `own` revised series.
 

@@ -93,6 +93,10 @@ class Warehouse:
     def notes(self, table: Table) -> Notes:
         return self._required_versions(table)[-1].notes
 
+    def stored_rows(self, table: Table) -> int:
+        """The number of rows that a read opens, including those that merges have replaced."""
+        return _row_count(self._required_versions(table))
+
     def stamp(self, table: Table) -> str:
         """Names the table's present state, for `changes_since`."""
         newest = self._required_versions(table)[-1]

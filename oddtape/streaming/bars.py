@@ -17,6 +17,9 @@ from oddtape.settings import WINDOW
 from oddtape.sources.warehouse import Warehouse
 from oddtape.streaming.runtime import maintain
 
+# Smaller batches are always merged, however small the table still is.
+BULK_ROWS = 100_000
+
 
 def maintain_current_bars(
     versions: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -36,11 +39,16 @@ def maintain_self_zscores(
     warehouse: Warehouse,
     interval: str | None = None,
     window: int | None = None,
+    bulk_rows: int = BULK_ROWS,
 ) -> StreamingQuery:
     """Keep every ticker's returns and trailing z-scores current, revising them after late bars.
 
     The table also records which version each row came from, so it is the job's only state. It
     keeps the `window` with which it was started, and asking for another raises `MismatchError`.
+
+    A bar reaches its own row and the `window` + 1 after it. A batch of at least `bulk_rows` that
+    could reach every stored row, as in a backfill, rewrites the table in one pass. That costs a
+    bounded multiple of the batch, and leaves no replaced rows for later reads to sort out.
     """
     warehouse.create_if_missing(tables.LIVE_ZSCORES, {"window": str(window or WINDOW)})
     kept = int(warehouse.notes(tables.LIVE_ZSCORES).get("window", WINDOW))
@@ -49,7 +57,12 @@ def maintain_self_zscores(
     derive = partial(with_own_features, window=kept)
 
     def apply(batch: DataFrame) -> None:
-        winners = incremental.newer_bars(warehouse.read_by_month(tables.LIVE_ZSCORES), batch)
+        stored, arrived = warehouse.read_by_month(tables.LIVE_ZSCORES), batch.count()
+        if arrived >= max(bulk_rows, warehouse.stored_rows(tables.LIVE_ZSCORES) / (kept + 2)):
+            rows = incremental.merged_series(stored, batch, derive)
+            warehouse.replace(tables.LIVE_ZSCORES, rows, notes={"window": str(kept)}, by_month=True)
+            return
+        winners = incremental.newer_bars(stored, batch)
         revised = series.revise(warehouse, tables.LIVE_ZSCORES, winners, derive, context=kept + 1)
         if revised.count:
             warehouse.merge(tables.LIVE_ZSCORES, revised.rows)

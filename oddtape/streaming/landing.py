@@ -11,6 +11,9 @@ from oddtape.tables import Table
 
 REPLAY_BATCHES = 3
 
+# A batch has fewer files than there are cores, and Spark splits a file only between row groups.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def read_landing(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
@@ -31,7 +34,17 @@ def replay(
     """
     rows = read_input(spark, source, table)
     folder = scratch_path(spark, table.name)
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    layout = {
+        "maxRecordsPerFile": ceil(rows.count() / batches),
+        "parquet.block.size": _ROW_GROUP_BYTES,
+    }
+    rows.write.options(**layout).parquet(folder)
     landed = spark.read.schema(table.schema).parquet(folder)
     files = landed.select("_metadata.file_path").distinct().count()
-    return read_landing(spark, folder, table, max(files // batches, 1))
+    return read_landing(spark, folder, table, _files_per_batch(files, batches))
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """Spread leftover files over the batches, unless that leaves fewer than were asked for."""
+    rounded_up = ceil(files / batches)
+    return rounded_up if rounded_up * (batches - 1) < files else max(files // batches, 1)
