@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from oddtape.kernels.trees import LEAF, Forest, draw, grow, roll
+from oddtape.kernels.trees import LEAF, Forest, draw, grow, roll, training_scores
 
 # Four-byte entries that the lookup grids of all forests in one task may have together.
 _GRID_BUDGET = 32_000_000
@@ -57,17 +57,16 @@ class PoolTask:
         )
 
     def own_scores(self, group: pa.Table, percent: float) -> pa.Table:
-        """Grow a whole group's forest; add each row's `raw_score` and the scores' percentile.
+        """Grow a whole group's forest; add its size, each row's `raw_score` and their percentile.
 
         The group is the pool of every batch, so it has `lots`, an array with one lot per batch.
         """
-        group = group.sort_by(_TIE_ORDER)
+        size = np.full(len(group), len(group))
+        group = group.sort_by(_TIE_ORDER).append_column("training_rows", [size])
         lots = pc.list_flatten(group["lots"]).to_numpy().reshape(len(group), -1).T
         first_trees = range(0, self.trees, self.trees_per_task)
         batches = [self._deal_batch(group, *batch) for batch in zip(first_trees, lots)]
-        points = self._points(group)
-        forest = Forest(grow(points, *map(np.concatenate, zip(*batches))))
-        scores = forest.raw_scores(forest.path_lengths(points))
+        scores = training_scores(self._points(group), *map(np.concatenate, zip(*batches)))
         place = (len(scores) - 1) * Fraction(str(percent)) / 100
         below, above = np.sort(scores)[[floor(place), ceil(place)]]
         offsets = np.full(len(scores), below + (above - below) * float(place - floor(place)))

@@ -56,45 +56,101 @@ def grow(points: np.ndarray, samples: np.ndarray, dice: np.ndarray) -> Nodes:
 
     Returns the nodes in the order of depth, tree and node. Node k has the children 2k and 2k + 1.
     """
+    return _grow(points, samples, samples.shape[1], dice)[0]
+
+
+def training_scores(points: np.ndarray, samples: np.ndarray, dice: np.ndarray) -> np.ndarray:
+    """The raw scores of `points` under the forest that `grow` gives for them.
+
+    Growing already takes each sampled row to its leaf. If the other rows are few, they go along,
+    and no tree is walked a second time.
+    """
     trees, size = samples.shape
-    max_depth = _max_depth(size)
-    values = np.stack([column[samples.T.ravel()] for column in points.T])
-    rows = np.arange(samples.size)
+    if len(points) > 4 * size:
+        forest = Forest(grow(points, samples, dice))
+        return forest.raw_scores(forest.path_lengths(points))
+    rows = np.broadcast_to(np.arange(size), samples.shape)
+    if len(points) > size:
+        is_left_out = np.ones((trees, len(points)), dtype=bool)
+        np.put_along_axis(is_left_out, samples, False, axis=1)
+        rows = np.hstack([samples, np.nonzero(is_left_out)[1].reshape(trees, -1)])
+    nodes, leaves = _grow(points, rows, size, dice)
+    forest = Forest(nodes)
+    return forest.raw_scores(forest.lengths_at(rows.T.ravel(), leaves))
+
+
+def _grow(
+    points: np.ndarray, rows: np.ndarray, size: int, dice: np.ndarray
+) -> tuple[Nodes, np.ndarray]:
+    """Grow each tree on its first `size` of `rows`. Also gives the leaves of `rows.T`, flat."""
+    trees, max_depth = len(rows), _max_depth(size)
+    sampled, capacity = trees * size, trees * (2 * size - 1)
+    values, row_start = points.astype(float).ravel(), rows.T.ravel() * points.shape[1]
+    # Nodes are numbered through all levels. A leaf is its own left child and no value exceeds its
+    # NaN, so rows wait there.
+    feature, threshold = np.zeros(capacity, dtype=int), np.full(capacity, np.nan)
+    left_child = np.arange(capacity)
     tree, node = np.arange(trees), np.ones(trees, dtype=int)
-    # Each row's node within the level, from 1. Rows that have reached a leaf are parked at 0.
-    owner = np.tile(tree + 1, size)
-    levels = []
+    at, level, levels = np.tile(tree, rows.shape[1]), slice(0, trees), []
+    # Every level reuses these arrays. All places are valid; "clip" only spares `take` a copy.
+    spare, (value, limit) = np.empty_like(at), np.empty((2, len(at)))
     for depth in range(max_depth + 1):
-        feature, threshold = np.full(len(node), LEAF), np.full(len(node), np.nan)
-        if depth < max_depth:
-            feature, threshold = _choose_splits(values, owner, dice[tree, node])
-        row_count = np.bincount(owner)[1:]
-        levels.append((tree, node, np.full(len(node), depth), row_count, feature, threshold))
-        is_split = feature != LEAF
-        if not is_split.any():
+        row_count = np.bincount(at[:sampled])[level]
+        levels.append((tree, node, np.full(len(node), depth), row_count))
+        if depth == max_depth:
+            break
+        rolled = dice.reshape(-1, dice.shape[2]).take(tree * dice.shape[1] + node, axis=0)
+        # The highest die among the varying features wins. Nearly always the highest of all does,
+        # so only that feature's range is taken at first.
+        feature[level] = np.argmax(1 + rolled[:, :-1], axis=1)
+        feature.take(at, out=spare, mode="clip")
+        values.take(np.add(spare, row_start, out=spare), out=value, mode="clip")
+        low, high = (ends[level] for ends in _ranges(value[:sampled], at[:sampled], level.stop))
+        flat = np.flatnonzero(~(low < high) & (row_count > 1))
+        if len(flat):
+            is_flat = np.zeros(level.stop, dtype=bool)
+            is_flat[level][flat] = True
+            inside = np.flatnonzero(is_flat.take(at))
+            own = inside[inside < sampled]
+            owner = np.searchsorted(flat, at[own] - level.start)
+            feature[level][flat], low[flat], high[flat] = _varying_features(
+                points[row_start[own] // points.shape[1]], owner, rolled[flat, :-1]
+            )
+            value[inside] = values[row_start[inside] + feature[at[inside]]]
+        splits = np.flatnonzero(low < high)
+        if not len(splits):
             break
-        value = values.ravel()[np.append(0, feature * is_split * len(rows))[owner] + rows]
-        left_child = np.append(0, (2 * np.cumsum(is_split) - 1) * is_split)
-        owner = left_child[owner] + (value > np.append(np.nan, threshold)[owner])
-        tree, node = np.repeat(tree[is_split], 2), (2 * node[is_split, None] + [0, 1]).ravel()
-    names = ("tree", "node", "depth", "row_count", "feature", "threshold")
-    return dict(zip(names, map(np.concatenate, zip(*levels))))
-
-
-def _choose_splits(
-    values: np.ndarray, owner: np.ndarray, dice: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give each node a random feature that varies among its rows, and a threshold in its range."""
-    shape = (len(values), len(dice) + 1)
-    lows, highs = np.full(shape, np.inf), np.full(shape, -np.inf)
-    for column, low, high in zip(values, lows, highs):
-        np.minimum.at(low, owner, column)
-        np.maximum.at(high, owner, column)
-    feature = np.argmax((lows < highs).T[1:] + dice[:, :-1], axis=1)
-    low, high = (ends[feature, np.arange(1, len(dice) + 1)] for ends in (lows, highs))
-    share = dice[:, -1]
-    threshold = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
-    return np.where(low < high, feature, LEAF), np.where(low < high, threshold, np.nan)
+        low, high, share = low[splits], high[splits], rolled[splits, -1]
+        cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+        threshold[level][splits] = cut
+        left_child[level][splits] = level.stop + 2 * np.arange(len(splits))
+        goes_right = value > threshold.take(at, out=limit, mode="clip")
+        np.add(left_child.take(at, out=spare, mode="clip"), goes_right, out=at)
+        tree, node = tree[splits].repeat(2), 2 * node[splits].repeat(2)
+        node[1::2] += 1
+        level = slice(level.stop, level.stop + len(node))
+    nodes = dict(zip(("tree", "node", "depth", "row_count"), map(np.concatenate, zip(*levels))))
+    is_leaf = left_child[: level.stop] == np.arange(level.stop)
+    nodes["feature"] = np.where(is_leaf, LEAF, feature[: level.stop])
+    nodes["threshold"] = threshold[: level.stop]
+    return nodes, at
+
+
+def _ranges(values: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest of each owner's values."""
+    low, high = np.full(owners, np.inf), np.full(owners, -np.inf)
+    np.minimum.at(low, owner, values)
+    np.maximum.at(high, owner, values)
+    return low, high
+
+
+def _varying_features(
+    points: np.ndarray, owner: np.ndarray, dice: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each node a random feature that varies among its rows, if any does, and its range."""
+    lows, highs = np.stack([_ranges(column, owner, len(dice)) for column in points.T], axis=2)
+    chosen = np.arange(len(dice)), np.argmax((lows < highs) + dice, axis=1)
+    return chosen[1], lows[chosen], highs[chosen]
 
 
 class Forest:
@@ -125,6 +181,10 @@ class Forest:
         totals = np.concatenate([leaf_lengths(chunk).sum(axis=1, dtype=int) for chunk in chunks])
         return totals / self._trees * _LENGTH_UNIT
 
+    def lengths_at(self, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Like `path_lengths`, given each row number once per tree and the place of its leaf."""
+        return np.bincount(rows, self._nodes["length"].take(leaves)) / self._trees * _LENGTH_UNIT
+
     def raw_scores(self, path_lengths: np.ndarray) -> np.ndarray:
         """Scores between -1 and 0; the shorter the path, the lower. A one-row forest gives -0.5."""
         typical_length = self._nodes["length"][0] * _LENGTH_UNIT

@@ -13,7 +13,7 @@ from math import sqrt
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddtape.execution.sizing import lookup, may_broadcast, measure
@@ -26,10 +26,9 @@ _NODE_SCHEMA = "tree int, node int, depth int, row_count bigint, feature string,
 _SCORE_TYPE = "struct<mean_path_length: double, raw_score: double>"
 
 _TREES_PER_TASK = 10
+_TASKS_PER_CORE = 4
 
-# A row's lot is a uniform 64-bit number, independent between the batches of trees.
 _ROW_SEED = f"xxhash64(forest_seed, {listed(TICKER_DAY)}) AS row_seed"
-_LOT = "xxhash64(row_seed, first_tree)"
 
 # Rows that are scored together when the forests are too many to broadcast.
 _ROWS_PER_SHARD = 200_000
@@ -131,10 +130,12 @@ def score_within_tickers(rows: DataFrame, settings: ForestSettings = DEFAULT_FOR
     The scores are those of `fit(rows, ["ticker"]).score(rows)`.
     """
     task = _pool_task(["ticker"], settings)
-    size = "count(1) OVER (PARTITION BY ticker) AS training_rows"
-    lots = f"transform({_first_trees(settings)}, first_tree -> {_LOT}) AS lots"
+    first_trees = range(0, settings.trees, _TREES_PER_TASK)
+    lots = f"array({listed(map(_lot, first_trees))}) AS lots"
     groups = (
-        rows.selectExpr("*", size, _forest_seed(["ticker"], settings))
+        rows.repartition(_forest_partitions(rows.sparkSession), "ticker")
+        .sortWithinPartitions("ticker")
+        .selectExpr("*", _forest_seed(["ticker"], settings))
         .selectExpr("*", _ROW_SEED)
         .selectExpr("* EXCEPT (row_seed)", lots)
     )
@@ -143,6 +144,12 @@ def score_within_tickers(rows: DataFrame, settings: ForestSettings = DEFAULT_FOR
     return groups.groupBy("ticker").applyInArrow(lambda own: task.own_scores(own, percent), schema)
 
 
+def _forest_partitions(spark: SparkSession) -> int:
+    """Forests cost much time for few bytes, so Spark must not merge their partitions by size."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def _pools(rows: DataFrame, keys: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Per group and batch of trees, the rows with the lowest lots: enough, and not many more."""
     needed = _TREES_PER_TASK * settings.sample_size
@@ -158,12 +165,17 @@ def _pools(rows: DataFrame, keys: Sequence[str], settings: ForestSettings) -> Da
         .join(lookup(groups), list(keys))
         .selectExpr("*", _ROW_SEED)
         .selectExpr("*", f"explode({_first_trees(settings)}) AS first_tree")
-        .selectExpr("*", f"{_LOT} AS lot")
+        .selectExpr("*", f"{_lot('first_tree')} AS lot")
         .where("lot <= highest_lot")
         .drop("row_seed", "highest_lot")
     )
 
 
+def _lot(first_tree: int | str) -> str:
+    """A row's lot is a uniform 64-bit number, independent between the batches of trees."""
+    return f"xxhash64(row_seed, {first_tree})"
+
+
 def _forest_seed(keys: Sequence[str], settings: ForestSettings) -> str:
     seed = "seed" if "seed" in keys else settings.seed
     group = [key for key in keys if key != "seed"]

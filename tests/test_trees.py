@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oddtape.kernels.trees import LEAF, Forest, draw, expected_depth, grow, roll
+from oddtape.kernels.trees import LEAF, Forest, draw, expected_depth, grow, roll, training_scores
 
 VALUES = st.sampled_from([0.0, 5e-324, 1.0, np.nextafter(1, 2), -1e308, 1e308]) | st.floats(-9, 9)
 
@@ -43,6 +43,20 @@ def test_grids_give_the_same_lengths_as_walking(rows, seed):
     assert np.array_equal(by_grid, Forest(nodes).path_lengths(probes))
 
 
+@pytest.mark.parametrize("rows", [1, 2, 40, 256, 300, 1_100])
+@pytest.mark.parametrize("decimals", [0, 2])
+def test_training_rows_get_their_scores_while_the_trees_grow(rows, decimals, monkeypatch):
+    rng = np.random.default_rng(rows)
+    points = rng.standard_t(4, (rows, 3)).round(decimals)
+    samples = draw(rows, 20, 256, rng)
+    dice = roll(samples, 3, rng)
+    forest = Forest(grow(points, samples, dice))
+    walked = forest.raw_scores(forest.path_lengths(points))
+    if rows <= 1_024:
+        monkeypatch.delattr(Forest, "path_lengths")
+    assert np.array_equal(training_scores(points, samples, dice), walked)
+
+
 def test_splits_are_uniform_over_the_varying_features_and_their_ranges():
     nodes = forest_on(np.array([[0.0, 7.0, 0.0], [1.0, 7.0, 1.0]]), 0, trees=4_000)
     roots = nodes["node"] == 1
