@@ -13,8 +13,12 @@ BROADCAST_ROWS_SETTING = "spark.oddtape.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or _DEFAULT_BROADCAST_ROWS)
+
+
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
-    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or _DEFAULT_BROADCAST_ROWS)
+    return row_count <= broadcast_limit(spark)
 
 
 def join_side(rows: DataFrame, row_count: int) -> DataFrame:

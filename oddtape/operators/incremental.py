@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddtape.execution.scratch import materialize
+from oddtape.execution.probing import with_keys, without_keys
 from oddtape.execution.sizing import Measured, measure
 from oddtape.functions.dates import month_number
 from oddtape.functions.expressions import listed, summarize
@@ -32,12 +32,8 @@ def measure_dated(rows: DataFrame) -> Measured:
 def matching(stored: DataFrame, probe: Measured, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose `keys`, which include the date, occur in `probe`."""
     days = listed(f"date_from_unix_date({day})" for day in sorted(probe.metrics["days"]))
-    return (
-        _in_months(stored, probe)
-        .drop("month")
-        .where(f"date IN ({days or 'NULL'})")
-        .join(probe.as_join_side(probe.rows.select(*keys)), list(keys), "left_semi")
-    )
+    on_days = _in_months(stored, probe).drop("month").where(f"date IN ({days or 'NULL'})")
+    return with_keys(on_days, probe, keys)
 
 
 def newer_bars(stored: DataFrame, updates: DataFrame) -> Measured:
@@ -64,7 +60,8 @@ def months_in_reach(stored_calendar: DataFrame, bars: Measured, context: int) ->
     `days` includes the new bars, and `has_grown` tells whether they added any. The calendar
     shows gaps of any length and a ticker's start, so no history is searched for them.
     """
-    affected = stored_calendar.join(bars.as_join_side(bars.rows.select("ticker")), "ticker", "semi")
+    tickers = bars.as_join_side(bars.rows.select("ticker").distinct())
+    affected = stored_calendar.join(tickers, "ticker", "semi")
     touched = calendar(bars.rows).withColumnRenamed("days", "fresh")
     months = summarize(
         affected.unionByName(touched, allowMissingColumns=True),
@@ -107,16 +104,12 @@ def revise_series(
     columns = stored.drop("month").columns
     values = [name for name in columns if name not in TICKER_DAY]
     carried = [name for name in values if name in bars.rows.columns]
-    history = (
-        _in_months(stored, months)
-        .join(months.as_join_side(months.rows.select(_TICKER_MONTH)), _TICKER_MONTH, "left_semi")
-        .selectExpr(
-            *TICKER_DAY,
-            *carried,
-            "today_close AS close",
-            "false AS is_fresh",
-            f"struct({listed(values)}) AS was",
-        )
+    history = with_keys(_in_months(stored, months), months, _TICKER_MONTH).selectExpr(
+        *TICKER_DAY,
+        *carried,
+        "today_close AS close",
+        "false AS is_fresh",
+        f"struct({listed(values)}) AS was",
     )
     fresh = bars.rows.selectExpr(*TICKER_DAY, *carried, "close", "true AS is_fresh", "NULL AS was")
     # A new bar sorts right after the stored row that it replaces, and takes over its `was`.
@@ -162,12 +155,13 @@ def merged_series(
 def revise_features(stored: DataFrame, own: Measured) -> Measured:
     """The feature rows that change, as `new` or `restated`, given their `own` revised series.
 
-    A revised return reaches every peer of its day. Those market-days are read once.
+    A revised return reaches every peer of its day. Those market-days are scanned where they are
+    stored, once for their totals and once for the z-scores.
     """
     columns, days = stored.drop("month").columns, _moved_days(own)
     labelled = own.rows.selectExpr(*columns, "IF(was IS NULL, 'new', 'restated') AS change")
     unlabelled = stored.selectExpr("*", "NULL AS change")
-    peers = materialize(_rows_of_days(unlabelled, replace(own, rows=labelled), days))
+    peers = _rows_of_days(unlabelled, replace(own, rows=labelled), days)
     rescored = (
         with_peer_zscore(peers.withColumnRenamed("daily_market_zscore", "old_zscore"))
         .where("change IS NOT NULL OR daily_market_zscore IS DISTINCT FROM old_zscore")
@@ -200,7 +194,6 @@ def _moved_days(revised: Measured) -> Measured:
 
 def _rows_of_days(stored: DataFrame, revised: Measured, days: Measured) -> DataFrame:
     """All rows of the given market-days as they stand after the revisions."""
-    revised_keys = revised.as_join_side(revised.rows.select(*TICKER_DAY))
-    kept = matching(stored, days, MARKET_DAY).join(revised_keys, list(TICKER_DAY), "left_anti")
+    kept = without_keys(matching(stored, days, MARKET_DAY), revised, TICKER_DAY)
     moved = revised.rows.join(days.as_join_side(), list(MARKET_DAY), "left_semi")
     return kept.unionByName(moved.select(kept.columns))
