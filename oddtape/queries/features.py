@@ -1,11 +1,13 @@
 """Queries on returns, z-scores and the rule-based screens over them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddtape import tables
+from oddtape.execution.probing import with_columns_of
 from oddtape.execution.scratch import materialize
 from oddtape.operators import clipping, features, peers, screens, series, sketches
 from oddtape.operators.features import MODEL_COLUMNS
@@ -34,12 +36,9 @@ def incremental_features(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     gold.store_bars_and_features(warehouse, read_versions(spark, source))
     changes = gold.update_features(warehouse, read_versions(spark, source, BAR_UPDATES))
-    labels = changes.as_join_side(changes.rows.select(*TICKER_DAY, "change"))
-    return (
-        warehouse.read(STOCK_FEATURES)
-        .join(labels, list(TICKER_DAY), "left")
-        .selectExpr(*STOCK_FEATURES.columns, "coalesce(change, 'same') AS change")
-    )
+    labels = replace(changes, rows=changes.rows.select(*TICKER_DAY, "change"))
+    labelled = with_columns_of(warehouse.read(STOCK_FEATURES), labels, TICKER_DAY)
+    return labelled.selectExpr(*STOCK_FEATURES.columns, "coalesce(change, 'same') AS change")
 
 
 def features_as_of(

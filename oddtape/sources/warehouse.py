@@ -226,16 +226,18 @@ class Warehouse:
         notes: Notes,
         by_month: bool = False,
     ) -> _Version:
-        """Write a folder. Sorting each file lets Parquet's statistics skip most of it later."""
+        """Write a folder, so that a later filter skips most of it: by month, or in sorted files.
+
+        Nothing is shuffled for that. Each task writes a file for every month that it holds.
+        """
         folder, written = _new_folder(table, number, kind), Observation()
         partitions = list(table.partition_by) if kind == _FULL else []
         if by_month:
             rows, partitions = rows.selectExpr("*", _MONTH), ["month", *partitions]
-            rows = rows.hint("rebalance", "month")
-        if table.sort_by:
+        elif table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
-            self.root.path(folder), partitionBy=partitions
+            self.root.path(folder), partitionBy=partitions, compression=_COMPRESSION
         )
         return _Version(number, kind, folder, written.get["row_count"], notes)
 

@@ -60,6 +60,20 @@ def test_files_are_sorted_for_skipping(spark, warehouse):
     assert warehouse.read(table).toArrow()["v"].to_pylist() == list(range(-49, 1))
 
 
+def test_a_table_is_laid_out_by_month_without_a_shuffle(spark, warehouse):
+    table = Table("test.dated", "date date", sort_by=("date",))
+    days = spark.range(90).selectExpr("date_add(DATE '2026-01-01', int(id)) AS date")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "by month")
+    try:
+        warehouse.replace(table, days, by_month=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("by month"))
+    assert [len(job.stageIds) for job in jobs] == [1]
+    assert warehouse.read_by_month(table).where("month = 202602").count() == 28
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
