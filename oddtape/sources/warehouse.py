@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from oddtape.errors import EmptyTableError, MissingTableError
 from oddtape.execution.files import Folder
+from oddtape.execution.probing import without_keys
 from oddtape.execution.scratch import scratch_path
-from oddtape.execution.sizing import join_side
+from oddtape.execution.sizing import Measured, join_side
 from oddtape.functions.dates import month_number
 from oddtape.sources.catalog import query_tables
 from oddtape.sources.store import NO_NOTES, Notes
@@ -191,21 +192,22 @@ class Warehouse:
     ) -> DataFrame:
         """The rows of `versions` whose key no later one holds, with `_version` and `_removed`."""
         tagged_schema = f"{table.schema}, _version int, _removed boolean"
-        rows = self._scan(tagged_schema, [each for each in versions if each.kind != _FULL])
-        if with_month:
-            rows = rows.selectExpr("*", _MONTH)
-        if versions[0].kind == _FULL and versions[0].row_count:
-            full = self._scan_full(table, versions[0], with_month)
-            rows = full.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(rows)
-        later = [each for each in versions if each.row_count][1:]
-        if not later:
+        merges = [each for each in versions if each.kind != _FULL]
+        changes = Measured(self._scan(tagged_schema, merges), _row_count(merges), {})
+        rows = changes.rows.selectExpr("*", _MONTH) if with_month else changes.rows
+        if later := [each for each in merges if each.row_count][1:]:
+            later_keys = self._scan(tagged_schema, later).selectExpr(
+                *(f"{name} AS later_{name}" for name in table.key), "_version AS later_version"
+            )
+            same_key = " AND ".join(f"{name} = later_{name}" for name in table.key)
+            is_replaced = F.expr(f"{same_key} AND _version < later_version")
+            rows = rows.join(join_side(later_keys, _row_count(later)), is_replaced, "left_anti")
+        if versions[0].kind != _FULL or not versions[0].row_count:
             return rows
-        later_keys = self._scan(tagged_schema, later).selectExpr(
-            *(f"{name} AS later_{name}" for name in table.key), "_version AS later_version"
-        )
-        same_key = " AND ".join(f"{name} = later_{name}" for name in table.key)
-        is_replaced = F.expr(f"{same_key} AND _version < later_version")
-        return rows.join(join_side(later_keys, _row_count(later)), is_replaced, "left_anti")
+        full = self._scan_full(table, versions[0], with_month)
+        if changes.count:
+            full = without_keys(full, changes, table.key)
+        return full.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(rows)
 
     def _scan(self, schema: str, versions: list[_Version]) -> DataFrame:
         paths = [self.root.path(version.folder) for version in versions]
@@ -237,7 +239,7 @@ class Warehouse:
         elif table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
-            self.root.path(folder), partitionBy=partitions, compression=_COMPRESSION
+            self.root.path(folder), partitionBy=partitions
         )
         return _Version(number, kind, folder, written.get["row_count"], notes)
 

@@ -7,7 +7,7 @@ from oddtape import tables
 from oddtape.execution.probing import with_columns_of, with_keys, without_keys
 from oddtape.execution.sizing import BROADCAST_ROWS_SETTING, measure
 from oddtape.operators.incremental import matching, measure_dated
-from oddtape.tables import TICKER_DAY
+from oddtape.tables import TICKER_DAY, Table
 from tests.support import frame, session_setting, tuples
 
 
@@ -56,3 +56,11 @@ def test_a_large_delivery_shuffles_only_the_rows_that_it_may_match(spark, few_br
     delivery = measure_dated(scores(spark, 19_900, 20_100))
     count, shuffled = count_and_shuffled(matching(stored, delivery, TICKER_DAY))
     assert count == 100 and shuffled < 2_000
+
+
+def test_reading_after_a_large_merge_leaves_other_rows_in_place(spark, warehouse, few_broadcasts):
+    table = Table("test.numbers", "id bigint", ("id",))
+    warehouse.replace(table, spark.range(20_000))
+    warehouse.merge(table, spark.range(19_900, 20_100))
+    count, shuffled = count_and_shuffled(warehouse.read(table))
+    assert count == 20_100 and shuffled < 2_000
