@@ -43,6 +43,9 @@ _MONTH = f"{month_number('date')} AS month"
 # The share of changed rows from which a table is written anew in full.
 _REWRITE_SHARE = 0.25
 
+# Prices take about a quarter less space than with Spark's default, in about the same time.
+_COMPRESSION = "zstd"
+
 
 class _Version(NamedTuple):
     number: int
@@ -239,7 +242,7 @@ class Warehouse:
         elif table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
-            self.root.path(folder), partitionBy=partitions
+            self.root.path(folder), partitionBy=partitions, compression=_COMPRESSION
         )
         return _Version(number, kind, folder, written.get["row_count"], notes)
 

@@ -7,6 +7,7 @@ from oddtape import tables
 from oddtape.execution.probing import with_columns_of, with_keys, without_keys
 from oddtape.execution.sizing import BROADCAST_ROWS_SETTING, measure
 from oddtape.operators.incremental import matching, measure_dated
+from oddtape.plans import gold
 from oddtape.tables import TICKER_DAY, Table
 from tests.support import frame, session_setting, tuples
 
@@ -64,3 +65,13 @@ def test_reading_after_a_large_merge_leaves_other_rows_in_place(spark, warehouse
     warehouse.merge(table, spark.range(19_900, 20_100))
     count, shuffled = count_and_shuffled(warehouse.read(table))
     assert count == 20_100 and shuffled < 2_000
+
+
+def test_scores_are_stored_compactly_and_probed_in_place(spark, warehouse, few_broadcasts):
+    warehouse.replace(tables.SCORES, scores(spark, 0, 20_000))
+    stored = warehouse.read_by_month(tables.SCORES)
+    candidates = measure_dated(scores(spark, 19_950, 20_150))
+    count, shuffled = count_and_shuffled(gold.unscored(stored, candidates))
+    assert count == 150 and shuffled < 2_000
+    files = [path for path in stored.inputFiles() if path.endswith(".parquet")]
+    assert {path.split(".")[-2] for path in files} == {"zstd"}
