features_as_of: compare earlier and present features without a join

Symptom: features_as_of shuffled about six times its input, because it built the feature table twice and joined the two by ticker and date.
Evidence: On 0.07 GB it wrote and read 403 MB of shuffle: 238 MB for the two builds and 165 MB for the final sort-merge join.
Fix: A bar's earlier and present close are chosen in one pass and stay in one row. Only tickers with a late or corrected bar are shuffled again; the others reuse their returns and get both market z-scores from the day totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 650 s, shuffle 4.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.30 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 4391 -> 2809 s, shuffle 28.08 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 7.77 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 867 -> 629 s, shuffle 3.77 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.25 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -15,7 +15,7 @@ from oddtape.operators.series import (
     with_own_features,
     with_self_zscore,
 )
-from oddtape.operators.versions import current_closes
+from oddtape.operators.versions import closes_then_and_now
 from oddtape.settings import FEATURES, MARKETS, WINDOW
 from oddtape.tables import STOCK_FEATURES, TICKER_DAY
 
@@ -23,9 +23,15 @@ from oddtape.tables import STOCK_FEATURES, TICKER_DAY
 MODEL_COLUMNS = ("market", *TICKER_DAY, *FEATURES)
 
 
-def build_features(closes: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add the return and both z-scores to one `market` and `close` per ticker and date."""
-    return with_peer_zscore(materialize(with_own_features(closes, window)))
+def build_features(
+    closes: DataFrame, window: int = WINDOW, ready: DataFrame | None = None
+) -> DataFrame:
+    """Add the return and both z-scores to one `market` and `close` per ticker and date.
+
+    `ready` holds stored rows of further tickers, which lack only their `daily_market_zscore`.
+    """
+    own = materialize(with_own_features(closes, window))
+    return with_peer_zscore(own if ready is None else own.unionByName(ready))
 
 
 def build_adjusted_features(closes: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -81,11 +87,36 @@ def scoring_coverage(
 
 
 def features_as_of(versions: DataFrame, cutoff: datetime, window: int = WINDOW) -> DataFrame:
-    """The features as known before `cutoff` (UTC), and whether later versions restated them."""
-    known = versions.where(f"fetched_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
+    """The features as known before `cutoff` (UTC), and whether later versions restated them.
+
+    A bar's earlier and present values travel in one row, so comparing them needs no join. Only a
+    revised ticker has its own features computed twice; its peers just get two market z-scores.
+    """
+    series = ("daily_variation_pct", "self_zscore", "rolling_observation")
+    own_values = f"struct(market, today_close, {listed(series)})"
     values = f"struct({listed(c for c in STOCK_FEATURES.columns if c not in TICKER_DAY)})"
-    earlier = build_features(current_closes(known), window)
-    today = build_features(current_closes(versions), window)
-    return earlier.join(
-        today.selectExpr(*TICKER_DAY, f"{values} AS today"), list(TICKER_DAY)
-    ).selectExpr(*STOCK_FEATURES.columns, f"{values} IS DISTINCT FROM today AS restated_since")
+    closes = _with_revised_flag(closes_then_and_now(versions, cutoff))
+    today = materialize(with_own_features(closes, window))
+
+    known = today.where("known IS NOT NULL")
+    carried = ("known.market", *TICKER_DAY, f"{own_values} AS today")
+    revised = known.where("is_revised").selectExpr(*carried, "known.close")
+    kept = known.where("NOT is_revised").selectExpr(*carried, "known.close AS today_close", *series)
+    earlier = build_features(revised, window, ready=kept)
+
+    # A row without a ticker counts as a peer, but is not a bar that could be restated.
+    both = earlier.where("ticker IS NOT NULL").selectExpr(
+        *TICKER_DAY, "today.*", f"{values} AS earlier"
+    )
+    return with_peer_zscore(both, among=today).selectExpr(
+        *(name if name in TICKER_DAY else f"earlier.{name}" for name in STOCK_FEATURES.columns),
+        f"earlier IS DISTINCT FROM {values} AS restated_since",
+    )
+
+
+def _with_revised_flag(closes: DataFrame) -> DataFrame:
+    """Add `is_revised`: whether the ticker gained or changed a bar up to its last `known` one."""
+    over_ticker = "OVER (PARTITION BY ticker)"
+    first_change = f"min(IF(known <=> struct(market, close), NULL, date)) {over_ticker}"
+    last_known = f"max(IF(known IS NULL, NULL, date)) {over_ticker}"
+    return closes.selectExpr("*", f"({first_change} <= {last_known}) IS TRUE AS is_revised")

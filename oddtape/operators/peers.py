@@ -45,10 +45,11 @@ def market_day_moments(returns: DataFrame) -> DataFrame:
     return _days(with_digits(returns)).mapInArrow(moments, from_arrow_schema(MOMENTS))
 
 
-def with_peer_stats(returns: DataFrame) -> DataFrame:
+def with_peer_stats(returns: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add the peers' count, mean, population variance and deviation, and `daily_market_zscore`.
 
-    `returns` must hold whole market-days. It is scanned twice, so it should be stored.
+    `returns` must hold whole market-days. It is scanned twice, so it should be stored. If it holds
+    only some of their rows, `among` gives the whole market-days, and each is scanned once.
     """
 
     def exact_or(statistic: str, otherwise: str) -> str:
@@ -56,7 +57,8 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
             WHEN highest.digits THEN highest.{statistic} ELSE {otherwise} END"""
 
     rows = with_digits(returns)
-    days = _days(rows).mapInArrow(baselines, from_arrow_schema(BASELINES))
+    whole_days = rows if among is None else with_digits(among)
+    days = _days(whole_days).mapInArrow(baselines, from_arrow_schema(BASELINES))
     variance = "try_divide(spread, peer_count * 10000D * peer_count) * unit * unit"
     stddev = "try_divide(sqrt(spread), peer_count * 100D) * unit"
     ratio = exact_or("ratio", "try_divide(distance, sqrt(spread))")
@@ -82,9 +84,10 @@ def with_peer_stats(returns: DataFrame) -> DataFrame:
     )
 
 
-def with_peer_zscore(returns: DataFrame) -> DataFrame:
+def with_peer_zscore(returns: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add `daily_market_zscore` alone; see `with_peer_stats`."""
-    return with_peer_stats(returns).drop("peer_count", "peer_mean", "peer_variance", "peer_stddev")
+    stats = with_peer_stats(returns, among)
+    return stats.drop("peer_count", "peer_mean", "peer_variance", "peer_stddev")
 
 
 def _days(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ all versions of a bar to one task unless it has counted them.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -23,14 +24,33 @@ CLOSE_VERSION = ("market", *TICKER_DAY, "close", *VERSION_ORDER)
 _MAX_VERSIONS_PER_TASK = 20_000
 
 
-def current(versions: DataFrame) -> DataFrame:
-    """The newest version of each dated bar. Older versions never fill its nulls."""
-    return last_by(versions.where("date IS NOT NULL"), TICKER_DAY, VERSION_ORDER)
+def current(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The newest version of each dated bar. Older versions never fill its nulls.
 
+    With the columns `per`, a bar keeps its newest version for each of their values.
+    """
+    return last_by(versions.where("date IS NOT NULL"), [*TICKER_DAY, *per], VERSION_ORDER)
+
+
+def current_closes(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The market and close of each `current` bar; the other fields are not even read."""
+    return current(versions.selectExpr(*CLOSE_VERSION, *per), per).drop(*VERSION_ORDER)
 
-def current_closes(versions: DataFrame) -> DataFrame:
-    """The market and close of each current bar; the other fields are not even read."""
-    return current(versions.selectExpr(*CLOSE_VERSION)).drop(*VERSION_ORDER)
+
+def closes_then_and_now(versions: DataFrame, cutoff: datetime) -> DataFrame:
+    """The current closes, each with the market and close `known` before `cutoff` (UTC), if any."""
+    # This keeps the order of `fetched_at`, nulls included, so a bar's last row is its current one.
+    is_later = f"fetched_at >= TIMESTAMP_NTZ '{cutoff.isoformat()}' AS is_later"
+    in_order = "OVER (PARTITION BY ticker ORDER BY date, is_later)"
+    previous = f"struct(lag(market) {in_order} AS market, lag(close) {in_order} AS close)"
+    known = f"""CASE WHEN NOT is_later THEN struct(market, close)
+        WHEN date = lag(date) {in_order} AND NOT lag(is_later) {in_order} THEN {previous} END"""
+    return (
+        current_closes(versions.selectExpr("*", is_later), per=["is_later"])
+        .selectExpr("*", f"{known} AS known", f"date <=> lead(date) {in_order} AS is_replaced")
+        .where("NOT is_replaced")
+        .drop("is_later", "is_replaced")
+    )
 
 
 def merged_closes(stored: DataFrame, updates: DataFrame) -> DataFrame:
