multi_window_zscores: choose each day's close in the shuffle by ticker

Symptom: multi_window_zscores shuffled every bar twice, by ticker and date to choose its version and again by ticker for the windows.
Evidence: On 0.07 GB the two shuffles wrote and read 88 and 38 MB, and the first shrank 3.63 million versions only to 3.07 million rows.
Fix: current_closes chooses the version in the windows' own shuffle and sort. A count per hash group of tickers finds the polled ones, which are still aggregated first, so none of them fills a task. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1133 s, shuffle 1.37 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.69 GB, longest task 80 -> 78 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 6262 -> 5661 s, shuffle 8.84 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 4.12 GB, longest task 116 -> 61 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 957 -> 1020 s, shuffle 1.15 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.68 GB, longest task 60 -> 68 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -7,7 +7,8 @@ all versions of a bar to one task unless it has counted them.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from oddtape.execution.scratch import materialize
 from oddtape.execution.sizing import lookup, measure
@@ -23,6 +24,12 @@ CLOSE_VERSION = ("market", *TICKER_DAY, "close", *VERSION_ORDER)
 
 _MAX_VERSIONS_PER_TASK = 20_000
 
+# Up to here, all versions of a bar take no more room in a task than its one aggregated row.
+_MAX_VERSIONS_PER_BAR = 1.2
+
+# With this many groups, a polled ticker shares its own with few others.
+_MIN_TICKER_GROUPS = 256
+
 
 def current(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The newest version of each dated bar. Older versions never fill its nulls.
@@ -33,8 +40,48 @@ def current(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def current_closes(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The market and close of each `current` bar; the other fields are not even read."""
-    return current(versions.selectExpr(*CLOSE_VERSION, *per), per).drop(*VERSION_ORDER)
+    """The market and close of each `current` bar; the other fields are not even read.
+
+    A bar's version is chosen in the shuffle and sort by ticker that its returns need anyway. Only
+    busy tickers are aggregated before that. Counting them and setting them apart takes two more
+    scans, so `versions` should be stored.
+    """
+    dated = versions.where("date IS NOT NULL").selectExpr(*CLOSE_VERSION, *per)
+    is_busy = _busy_tickers(dated)
+    if is_busy is None:
+        return current(dated, per).drop(*VERSION_ORDER)
+    busy = current(dated.where(is_busy), per).drop(*VERSION_ORDER)
+    bar = ["date", *per]
+    order = [*bar, *VERSION_ORDER, "market", "close"]
+    in_order = f"OVER (PARTITION BY ticker ORDER BY {listed(order)})"
+    is_replaced = " AND ".join(f"{name} <=> lead({name}) {in_order}" for name in bar)
+    return (
+        dated.where(~is_busy)
+        .unionByName(busy, allowMissingColumns=True)
+        .selectExpr(*busy.columns, f"{is_replaced} AS is_replaced")
+        .where("NOT is_replaced")
+        .drop("is_replaced")
+    )
+
+
+def _busy_tickers(dated: DataFrame) -> Column | None:
+    """A filter for the tickers with many versions per bar, or None if they hold most bars.
+
+    Tickers are counted in groups by hash, so the counts do not grow with their number. No group
+    is wider than a shuffle partition, so one that is not busy cannot overload a task.
+    """
+    partitions = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = f"pmod(hash(ticker), {max(partitions, _MIN_TICKER_GROUPS)})"
+    sizes = summarize(
+        dated.selectExpr(*TICKER_DAY, f"{group} AS number"),
+        ["number"],
+        "count(1) AS versions",
+        f"approx_count_distinct(xxhash64({listed(TICKER_DAY)})) AS bars",
+    ).collect()
+    busy = [size for size in sizes if size.versions > _MAX_VERSIONS_PER_BAR * size.bars]
+    if 2 * sum(size.bars for size in busy) > sum(size.bars for size in sizes):
+        return None
+    return F.expr(group).isin(sorted(size.number for size in busy))
 
 
 def closes_then_and_now(versions: DataFrame, cutoff: datetime) -> DataFrame:
