@@ -6,7 +6,6 @@ needs before anything is shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,11 @@ from oddtape.tables import MARKET_DAY, TICKER_DAY
 _MONTH = month_number("date")
 _TICKER_MONTH = ["ticker", "month"]
 
+# A revised row that changes its market-day's totals, and one that takes a stored row out of them.
+_MOVES = """(market IS DISTINCT FROM was.market
+    OR daily_variation_pct IS DISTINCT FROM was.daily_variation_pct)"""
+_DISPLACES = f"was IS NOT NULL AND {_MOVES}"
+
 
 def measure_dated(rows: DataFrame) -> Measured:
     """Compute `rows` once, noting their distinct days and months for `matching`."""
@@ -99,7 +103,7 @@ def revise_series(
 
     `derive` computes the series' columns from `close`, looking back at most `context` rows. It is
     run on the `months` in reach. Stored columns that it does not produce keep their values. `was`
-    holds the stored row, if there is one.
+    holds the stored row, if there is one; `displaced` counts those whose market or return changes.
     """
     columns = stored.drop("month").columns
     values = [name for name in columns if name not in TICKER_DAY]
@@ -130,7 +134,8 @@ def revise_series(
     revised = derived.where(f"since_fresh <= {context:d}").selectExpr(
         *(name if name in produced else f"was.{name}" for name in columns), "was"
     )
-    return measure(revised.where(f"struct({listed(values)}) IS DISTINCT FROM was"))
+    altered = revised.where(f"struct({listed(values)}) IS DISTINCT FROM was")
+    return measure(altered, f"count_if({_DISPLACES}) AS displaced")
 
 
 def merged_series(
@@ -156,25 +161,33 @@ def revise_features(stored: DataFrame, own: Measured) -> Measured:
     """The feature rows that change, as `new` or `restated`, given their `own` revised series.
 
     A revised return reaches every peer of its day. Those market-days are scanned where they are
-    stored, once for their totals and once for the z-scores.
+    stored, once for their totals and once for the z-scores. Rows that `own` replaces are looked
+    for only among the few whose z-score changes.
     """
     columns, days = stored.drop("month").columns, _moved_days(own)
     labelled = own.rows.selectExpr(*columns, "IF(was IS NULL, 'new', 'restated') AS change")
-    unlabelled = stored.selectExpr("*", "NULL AS change")
-    peers = _rows_of_days(unlabelled, replace(own, rows=labelled), days)
-    rescored = (
-        with_peer_zscore(peers.withColumnRenamed("daily_market_zscore", "old_zscore"))
-        .where("change IS NOT NULL OR daily_market_zscore IS DISTINCT FROM old_zscore")
-        .selectExpr(*columns, "coalesce(change, 'restated') AS change")
+    rows = matching(stored, days, MARKET_DAY).unionByName(labelled, allowMissingColumns=True)
+    rescored = with_peer_zscore(
+        rows.withColumnRenamed("daily_market_zscore", "old_zscore"),
+        among=_returns_of_days(stored, own, days),
+    )
+    own_keys = own.as_join_side(own.rows.selectExpr(*TICKER_DAY, "true AS is_own"))
+    # An outer join, because Spark would move an anti join in front of the filter.
+    peers = (
+        rescored.where("change IS NULL AND daily_market_zscore IS DISTINCT FROM old_zscore")
+        .join(own_keys, list(TICKER_DAY), "left")
+        .where("is_own IS NULL")
+        .selectExpr(*columns, "'restated' AS change")
     )
+    on_moved_days = rescored.where("change IS NOT NULL").select(labelled.columns)
     on_calm_days = labelled.join(days.as_join_side(), list(MARKET_DAY), "left_anti")
-    return measure_dated(rescored.unionByName(on_calm_days))
+    return measure_dated(peers.unionByName(on_moved_days).unionByName(on_calm_days))
 
 
 def revise_moments(stored_returns: DataFrame, revised: Measured) -> DataFrame:
     """New totals for the market-days that `revised` returns move; nulls where no bar is left."""
     days = _moved_days(revised)
-    totals = market_day_moments(_rows_of_days(stored_returns, revised, days))
+    totals = market_day_moments(_returns_of_days(stored_returns, revised, days))
     return days.rows.join(days.as_join_side(totals), list(MARKET_DAY), "left")
 
 
@@ -184,16 +197,17 @@ def _in_months(stored: DataFrame, probe: Measured) -> DataFrame:
 
 def _moved_days(revised: Measured) -> Measured:
     """The market-days that gain or lose a bar, or on which a return changes."""
-    moved = revised.rows.where(
-        "market IS DISTINCT FROM was.market"
-        " OR daily_variation_pct IS DISTINCT FROM was.daily_variation_pct"
-    )
+    moved = revised.rows.where(_MOVES)
     days = moved.selectExpr("explode(array(market, was.market)) AS market", "date")
     return measure_dated(days.where("market IS NOT NULL").distinct())
 
 
-def _rows_of_days(stored: DataFrame, revised: Measured, days: Measured) -> DataFrame:
-    """All rows of the given market-days as they stand after the revisions."""
-    kept = without_keys(matching(stored, days, MARKET_DAY), revised, TICKER_DAY)
-    moved = revised.rows.join(days.as_join_side(), list(MARKET_DAY), "left_semi")
-    return kept.unionByName(moved.select(kept.columns))
+def _returns_of_days(stored: DataFrame, revised: Measured, days: Measured) -> DataFrame:
+    """All returns of the moved market-days as they stand after the revisions.
+
+    Most revised rows are new or keep their return, and are not looked for in the stored table.
+    """
+    columns = [*MARKET_DAY, "daily_variation_pct"]
+    displaced = Measured(revised.rows.where(_DISPLACES), revised.metrics["displaced"], {})
+    kept = without_keys(matching(stored, days, MARKET_DAY), displaced, TICKER_DAY)
+    return kept.select(columns).unionByName(revised.rows.where(_MOVES).select(columns))

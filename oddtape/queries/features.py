@@ -35,10 +35,14 @@ def incremental_features(spark: SparkSession, source: str) -> DataFrame:
     """The feature table after merging the updates, each row `new`, `restated` or the `same`."""
     warehouse = Warehouse.temporary(spark)
     gold.store_bars_and_features(warehouse, read_versions(spark, source))
+    # A read after the merge would look for the changed keys too, on top of the labelling.
+    before = warehouse.read(STOCK_FEATURES)
     changes = gold.update_features(warehouse, read_versions(spark, source, BAR_UPDATES))
     labels = replace(changes, rows=changes.rows.select(*TICKER_DAY, "change"))
-    labelled = with_columns_of(warehouse.read(STOCK_FEATURES), labels, TICKER_DAY)
-    return labelled.selectExpr(*STOCK_FEATURES.columns, "coalesce(change, 'same') AS change")
+    untouched = with_columns_of(before, labels, TICKER_DAY).where("change IS NULL")
+    return untouched.unionByName(changes.rows).selectExpr(
+        *STOCK_FEATURES.columns, "IF(change IS NULL OR ticker IS NULL, 'same', change) AS change"
+    )
 
 
 def features_as_of(
